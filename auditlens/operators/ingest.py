@@ -110,15 +110,19 @@ def timestamp_mismatches(ev: DataFrame, local_zone: str = timeparse.DEFAULT_LOCA
 def to_log_lines(ev: DataFrame, job: str = "regaudit-loader") -> DataFrame:
     """Log entries of stored events: stream labels, time in ns and one compact JSON line per event.
 
-    ``details`` is nested as JSON (not quoted text); null ``user_ip`` and
-    ``resource`` are left out of the line.
+    ``details`` is nested as JSON (not quoted text) when it parses, and kept
+    as a JSON string otherwise; null members are written as JSON null.
     """
+    parsed = F.try_parse_json("details")
+    as_text = F.variant_get(F.parse_json(F.to_json(F.array(F.col("details")))), "$[0]", "variant")
+    details = F.when(parsed.isNotNull() | F.col("details").isNull(), parsed).otherwise(as_text)
     record = F.struct(
         "event_id", "timestamp_raw", timecols.iso_utc_text("timestamp_utc").alias("timestamp_utc"), "timezone",
         "source_system", "source_type", "user_id", "user_ip", "action", "resource", "result",
-        F.try_parse_json("details").alias("details"))
+        details.alias("details"))
+    line = F.to_json(record, {"ignoreNullFields": "false"})
     return ev.select("source_system", "source_type", F.lit(job).alias("job"), F.col("timestamp_utc").alias("ts"),
-                     (F.unix_micros("timestamp_utc") * F.lit(1000)).alias("ts_ns"), F.to_json(record).alias("line"))
+                     (F.unix_micros("timestamp_utc") * F.lit(1000)).alias("ts_ns"), line.alias("line"))
 
 
 def write_log_streams(logs: DataFrame, path: str, mode: str = "append") -> None:
