@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
 
@@ -65,12 +66,10 @@ def string_value(key: str, details="details") -> Column:
 
 
 def number_value(key: str, details="details") -> Column:
-    """The key's value as a double when it is a JSON number, else null."""
-    v = F.try_parse_json(_c(details))
-    member = F.try_variant_get(v, json_path(key), "variant")
-    kind = F.schema_of_variant(member)
-    is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(is_number, F.try_variant_get(v, json_path(key), "double"))
+    """The key's value as a double when it is a JSON number, else null (strings, booleans, objects)."""
+    schema = T.StructType([T.StructField(key, T.DoubleType())])
+    parsed = F.from_json(_c(details), schema, {"allowNonNumericNumbers": "false"})
+    return parsed.getField(key)
 
 
 def variant_json_type(value: Column) -> Column:

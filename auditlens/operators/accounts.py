@@ -22,8 +22,8 @@ WHERE starts_with(user_id, 'svc_') GROUP BY user_id, source_type, action
 """
 
 
-def service_account_misuse(ev: DataFrame) -> DataFrame:
-    """Service-account events that look like a person's work: browsing, admin pages or exports.
+def misuse_condition():
+    """A service account browsing web pages (VIEW, SEARCH, GET), or touching admin or export resources.
 
     The two resource tests apply to every source type, so a database event on
     ``export_jobs`` qualifies too.
@@ -31,7 +31,12 @@ def service_account_misuse(ev: DataFrame) -> DataFrame:
     browsing = (F.col("source_type") == "web_app") & F.col("action").isin("VIEW", "SEARCH", "GET")
     admin = F.coalesce(F.col("resource").startswith("/admin/"), F.lit(False))
     export = F.coalesce(F.col("resource").contains("export"), F.lit(False))
-    return (ev.where(P.service_account() & (browsing | admin | export))
+    return P.service_account() & (browsing | admin | export)
+
+
+def service_account_misuse(ev: DataFrame) -> DataFrame:
+    """Service-account events that look like a person's work: browsing, admin pages or exports."""
+    return (ev.where(misuse_condition())
             .select("event_id", "timestamp_utc", "user_id", "user_ip", "source_system", "action", "resource"))
 
 

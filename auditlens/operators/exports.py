@@ -106,23 +106,26 @@ FROM i GROUP BY user_id, hour_utc, isl HAVING count(*) >= 3
 """
 
 
-def flatten_details(ev: DataFrame) -> DataFrame:
-    """Typed columns for the known details keys; a malformed whole number fails the job."""
+def flatten_details(ev: DataFrame, number_keys=(ROWS_EXPORTED, ROWS_AFFECTED, DURATION_MS),
+                    text_keys=(TICKET_ID,)) -> DataFrame:
+    """Typed columns for details keys: whole numbers (a malformed one fails the job) and strings."""
     return ev.select(
         "event_id",
-        jsonvals.whole_number(ROWS_EXPORTED).alias("rows_exported"),
-        jsonvals.whole_number(ROWS_AFFECTED).alias("rows_affected"),
-        jsonvals.whole_number(DURATION_MS).alias("duration_ms"),
-        jsonvals.string_value(TICKET_ID).alias("ticket_id"),
+        *[jsonvals.whole_number(k).alias(k) for k in number_keys],
+        *[jsonvals.string_value(k).alias(k) for k in text_keys],
     )
 
 
+def privileged_without_ticket_condition(ticket_key: str = TICKET_ID, privileged_prefix: str = "/admin/"):
+    """A resource under ``/admin/`` whose details lack a non-null top-level ticket key."""
+    privileged = F.coalesce(F.col("resource").startswith(privileged_prefix), F.lit(False))
+    return privileged & jsonvals.raw_value(ticket_key).isNull()
+
+
 def privileged_without_ticket(ev: DataFrame, ticket_key: str = TICKET_ID,
                               privileged_prefix: str = "/admin/") -> DataFrame:
     """Administrative actions (resource under ``/admin/``) whose details carry no ticket reference."""
-    privileged = F.coalesce(F.col("resource").startswith(privileged_prefix), F.lit(False))
-    no_ticket = jsonvals.raw_value(ticket_key).isNull()
-    return (ev.where(privileged & no_ticket)
+    return (ev.where(privileged_without_ticket_condition(ticket_key, privileged_prefix))
             .select("event_id", "timestamp_utc", "user_id", "action", "resource", "result"))
 
 

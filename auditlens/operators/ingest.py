@@ -51,12 +51,16 @@ def first_valid_records(raw: DataFrame) -> DataFrame:
                                                  ["batch_file", "record_no"] + RECORD_FIELDS if c != "event_id"])
 
 
+def with_time_columns(df: DataFrame, text: str = "timestamp_utc") -> DataFrame:
+    """Parse ISO ``timestamp_utc`` text (``Z`` or an offset) to an instant; add ``hour_utc`` and ISO ``dow_utc``."""
+    parsed = df.withColumn("timestamp_utc", timeparse.iso_instant(text))
+    return (parsed.withColumn("hour_utc", timecols.utc_hour("timestamp_utc"))
+            .withColumn("dow_utc", timecols.iso_weekday("timestamp_utc")))
+
+
 def to_stored_rows(records: DataFrame) -> DataFrame:
     """Shape validated records as stored events: parsed UTC time, hour, ISO weekday, ``{}`` for null details."""
-    ts = timeparse.iso_instant("timestamp_utc")
-    shaped = records.withColumn("timestamp_utc", ts).withColumn("details", F.coalesce("details", F.lit("{}")))
-    shaped = (shaped.withColumn("hour_utc", timecols.utc_hour("timestamp_utc"))
-              .withColumn("dow_utc", timecols.iso_weekday("timestamp_utc")))
+    shaped = with_time_columns(records).withColumn("details", F.coalesce("details", F.lit("{}")))
     return shaped.select(*EVENT_COLUMNS)
 
 
@@ -149,16 +153,31 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
 
 
-def load_batch(raw: DataFrame, stored: DataFrame, target_path: str, quarantine_path: str) -> Row:
+def load_report(raw: DataFrame, ev: DataFrame, logs: DataFrame) -> DataFrame:
+    """One row reconciling a load end to end: records read, rows stored, log entries and log streams."""
+    streams = logs.select("source_system", "source_type").distinct()
+    return raw.agg(F.count(F.lit(1)).alias("records_read")).select(
+        "records_read",
+        ev.agg(F.count(F.lit(1))).scalar().alias("rows_stored"),
+        logs.agg(F.count(F.lit(1))).scalar().alias("log_entries"),
+        streams.agg(F.count(F.lit(1))).scalar().alias("log_streams"))
+
+
+def load_batch(raw: DataFrame, stored: DataFrame, target_path: str, quarantine_path: str,
+               if_empty: bool = False) -> Row | None:
     """Load a raw batch: quarantine rejects, append new events to ``target_path``, report the counts.
 
     ``stored`` must include what ``target_path`` already holds. The report is
     computed before writing. Rejects are written per ``batch_file`` with
     dynamic partition overwrite, so a rerun replaces rather than repeats them;
     new events are found by anti-join against ``stored``, so a rerun - also
-    after an interrupted run - appends only what is missing.
+    after an interrupted run - appends only what is missing. With
+    ``if_empty`` the load is skipped (returning None) when ``stored`` holds any
+    row, for one-time initial loads.
     """
     spark = raw.sparkSession
+    if if_empty and not stored.isEmpty():
+        return None
     report = load_reconciliation(raw, stored).first()
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     reject_invalid_records(raw).write.mode("overwrite").partitionBy("batch_file").parquet(quarantine_path)

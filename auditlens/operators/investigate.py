@@ -34,30 +34,42 @@ def _evidence(rule: str, df: DataFrame, ts: str = "timestamp_utc") -> DataFrame:
                      F.col(ts).alias("timestamp_utc"))
 
 
-def findings(ev: DataFrame, watchlist: DataFrame) -> DataFrame:
+def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
     """One row per detection rule and flagged event, with the rule's risk grade.
 
     Group-level rules contribute the events of their flagged groups: the
     database events of each user-day without login, all events of each spike
-    day, and the exports of each recurring run's hour and days.
+    day, and the exports of each recurring run's hour and days. ``rules``
+    limits the table to some rules (default: all of ``RULE_RISK``).
     """
+    wanted = set(RULE_RISK) if rules is None else set(rules)
+    unknown = wanted - set(RULE_RISK)
+    if unknown:
+        raise ValueError(f"unknown rules: {sorted(unknown)}")
     parts = []
     bursts = logins.failed_login_bursts(ev).join(ev.select("event_id", "user_id"), "event_id")
     parts.append(_evidence("failed_login_burst", bursts))
-    parts.append(_evidence("off_hours_login", logins.off_hours_logins(ev)))
-    parts.append(_evidence("weekend_activity", ev.where(P.weekend() & P.human_account())))
-    parts.append(_evidence("leaver_activity", accounts.ex_employee_events(ev)))
-    large = ev.where(jsonvals.has_key(exports.ROWS_EXPORTED)
-                     & (jsonvals.whole_number(exports.ROWS_EXPORTED) > LARGE_EXPORT_ROWS))
-    parts.append(_evidence("large_export", large))
+    # Rules that test one event at a time share a single scan.
+    large = F.coalesce(jsonvals.has_key(exports.ROWS_EXPORTED)
+                       & (jsonvals.whole_number(exports.ROWS_EXPORTED) > LARGE_EXPORT_ROWS), F.lit(False))
+    row_rules = {
+        "off_hours_login": (F.col("action") == "LOGIN") & P.off_hours(),
+        "weekend_activity": P.weekend() & P.human_account(),
+        "leaver_activity": P.leaver_account(),
+        "large_export": large,
+        "service_misuse": accounts.misuse_condition(),
+        "no_ticket": exports.privileged_without_ticket_condition(),
+    }
+    flagged = ev.select("event_id", "user_id", "timestamp_utc", F.explode(F.array_compact(F.array(
+        *[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in row_rules.items()]))).alias("rule"))
+    risk = F.element_at(F.create_map(*[F.lit(x) for kv in RULE_RISK.items() for x in kv]), F.col("rule"))
+    parts.append(flagged.select("rule", risk.alias("risk"), "event_id", "user_id", "timestamp_utc"))
     pairs = network.rapid_ip_changes(ev)
     both = (pairs.select("user_id", F.col("event_id1").alias("event_id"), F.col("t1").alias("timestamp_utc"))
             .unionByName(pairs.select("user_id", F.col("event_id2").alias("event_id"), F.col("t2").alias("timestamp_utc")))
             .dropDuplicates(["event_id"]))
     parts.append(_evidence("rapid_ip_change", both))
-    parts.append(_evidence("service_misuse", accounts.service_account_misuse(ev)))
     parts.append(_evidence("external_watchlist", network.watchlist_events(ev, watchlist)))
-    parts.append(_evidence("no_ticket", exports.privileged_without_ticket(ev)))
     day = timecols.utc_date("timestamp_utc")
     flagged_days = access.db_without_auth(ev).select("user_id", F.col("day").alias("_day"))
     db_events = (ev.where(F.col("source_type") == access.DATABASE).withColumn("_day", day)
@@ -74,17 +86,18 @@ def findings(ev: DataFrame, watchlist: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out if rules is None else out.where(F.col("rule").isin(*wanted))
 
 
 def persons_of_interest(found: DataFrame, min_rules: int = 2) -> DataFrame:
-    """Accounts flagged by at least ``min_rules`` distinct rules, with the rules and evidence size."""
-    per_rule = found.groupBy("user_id", "rule").agg(F.count(F.lit(1)).alias("_n"))
-    rules = per_rule.groupBy("user_id").agg(F.sort_array(F.collect_list("rule")).alias("rules"),
-                                            F.count(F.lit(1)).alias("n_rules"))
-    n_events = found.select("user_id", "event_id").distinct().groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_events"))
-    return (rules.where(F.col("n_rules") >= min_rules).join(n_events, "user_id")
+    """Accounts flagged by at least ``min_rules`` distinct rules, with the rules and evidence size.
+
+    One aggregation per account: the rule set is bounded by the number of
+    rules, and distinct events are counted exactly.
+    """
+    agg = found.groupBy("user_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"),
+                                       F.countDistinct("event_id").alias("n_events"))
+    return (agg.withColumn("n_rules", F.size("rules").cast("long")).where(F.col("n_rules") >= min_rules)
             .select("user_id", "rules", "n_rules", "n_events").orderBy(F.desc("n_rules"), "user_id"))
 
 
@@ -177,15 +190,23 @@ FROM audit_events, m
 """
 
 
-def count_matching(ev: DataFrame, ip: str = "203.0.113.13") -> DataFrame:
-    """Total, matching count and percent for named conditions (overall failures, service rows, failures from one address)."""
+def default_conditions(ip: str = "203.0.113.13") -> dict:
+    """The standard counters: overall failures, service-account rows, failures from one address."""
+    return {
+        "failure": F.col("result") == "FAILURE",
+        "service_account": P.service_account(),
+        "failures_from_ip": (F.col("result") == "FAILURE") & (F.col("user_ip") == ip),
+    }
+
+
+def count_matching(ev: DataFrame, ip: str = "203.0.113.13", conditions: dict | None = None) -> DataFrame:
+    """Total, matching count and percent of all events for each named condition, in one pass."""
+    conditions = conditions or default_conditions(ip)
     agg = ev.agg(F.count(F.lit(1)).alias("total"),
-                 F.count_if(F.col("result") == "FAILURE").alias("failure"),
-                 F.count_if(P.service_account()).alias("service_account"),
-                 F.count_if((F.col("result") == "FAILURE") & (F.col("user_ip") == ip)).alias("failures_from_ip"))
+                 *[F.count_if(F.coalesce(c, F.lit(False))).alias(f"_c{i}") for i, c in enumerate(conditions.values())])
     long = agg.select("total", F.explode(F.array(
-        *[F.struct(F.lit(name).alias("condition"), F.col(name).alias("matching"))
-          for name in ("failure", "service_account", "failures_from_ip")])).alias("c"))
+        *[F.struct(F.lit(name).alias("condition"), F.col(f"_c{i}").alias("matching"))
+          for i, name in enumerate(conditions)])).alias("c"))
     return long.select(F.col("c.condition").alias("condition"), "total", F.col("c.matching").alias("matching"),
                        numeric.percent("c.matching", "total").alias("percent"))
 

@@ -118,11 +118,21 @@ FROM audit_events WHERE user_ip IS NOT NULL AND NOT coalesce({_INTERNAL_SQL}, fa
 """
 
 
+def watchlist_key(text="user_ip") -> "F.Column":
+    """Comparison key of an address: IPv6 text in canonical form, anything else as written.
+
+    IPv4 text is valid only in canonical dotted decimal (no leading zeros), and
+    text that is not an address compares as itself, so only IPv6 needs work.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.contains(":") & (ipaddr.ip_family(t) == "v6"), ipaddr.ip_key(t)).otherwise(t)
+
+
 def watchlist_events(ev: DataFrame, watchlist: DataFrame,
                      max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Events whose address equals a listed one, compared as addresses (case and zero compression ignored)."""
-    keys = watchlist.select(ipaddr.ip_key("user_ip").alias("_ip_key")).where(F.col("_ip_key").isNotNull()).distinct()
-    keyed = ev.withColumn("_ip_key", ipaddr.ip_key("user_ip"))
+    keys = watchlist.select(watchlist_key("user_ip").alias("_ip_key")).where(F.col("_ip_key").isNotNull()).distinct()
+    keyed = ev.withColumn("_ip_key", watchlist_key("user_ip"))
     return (keyed.join(joins.bounded_broadcast(keys, max_broadcast_rows), "_ip_key", "left_semi")
             .select("event_id", "timestamp_utc", "user_id", "user_ip", "action", "result", "resource"))
 
@@ -135,25 +145,35 @@ def prepared_ranges(ranges: DataFrame) -> DataFrame:
             .where(F.col("family").isNotNull()))
 
 
-def classify_ips(ev: DataFrame, ranges: DataFrame, max_inline_ranges: int = 512) -> DataFrame:
-    """Label each event's address with its most specific known network.
+def with_network(ev: DataFrame, ranges: DataFrame, max_inline_ranges: int = 512) -> DataFrame:
+    """Add ``cidr``, ``category`` and ``location`` of each event's most specific known network.
 
     The longest prefix of the same family wins; equal lengths go to the lower
-    CIDR text. A small network table (checked) becomes one conditional
-    expression evaluated in the scan, with no join or shuffle at all. A larger
-    one is matched by an equi-join on (family, prefix length, prefix bits) over
-    the distinct addresses, then joined back to the events.
+    CIDR text. A small network table (checked by a bounded fetch) becomes one
+    conditional expression evaluated in the scan, with no join or shuffle at
+    all. A larger one is matched by an equi-join on (family, prefix length,
+    prefix bits) over the distinct addresses, then joined back on the address.
     """
-    base = ev.select("event_id", "user_ip")
     fetched = ranges.select("cidr", "category", "location").limit(max_inline_ranges + 1).collect()
     if len(fetched) <= max_inline_ranges:
-        addressed = base.select("event_id", "user_ip", ipaddr.ipv4_number("user_ip").alias("_v4"),
-                                F.when(F.col("user_ip").contains(":"), ipaddr.ip_bits("user_ip")).alias("_v6"))
-        labelled = addressed.withColumn("_net", _inline_network_label(fetched))
+        # The address is parsed once per row inside a one-element generator, so a
+        # filter on the label that the optimizer pushes down re-reads the parsed
+        # columns instead of re-parsing the address in every branch.
+        parsed = F.inline(F.array(F.struct(
+            ipaddr.ipv4_number("user_ip").alias("_v4"),
+            F.when(F.col("user_ip").contains(":"), ipaddr.ip_bits("user_ip")).alias("_v6"))))
+        addressed = ev.select("*", parsed)
+        labelled = addressed.withColumn("_net", _inline_network_label(fetched)).drop("_v4", "_v6")
     else:
-        labelled = base.join(_best_networks(ev, prepared_ranges(ranges)), "user_ip", "left")
-    return labelled.select("event_id", "user_ip", F.col("_net.cidr").alias("cidr"),
-                           F.col("_net.category").alias("category"), F.col("_net.location").alias("location"))
+        labelled = ev.join(_best_networks(ev, prepared_ranges(ranges)), "user_ip", "left")
+    return labelled.withColumns({"cidr": F.col("_net.cidr"), "category": F.col("_net.category"),
+                                 "location": F.col("_net.location")}).drop("_net")
+
+
+def classify_ips(ev: DataFrame, ranges: DataFrame, max_inline_ranges: int = 512) -> DataFrame:
+    """Label each event's address with its most specific known network: CIDR, category and location."""
+    return with_network(ev.select("event_id", "user_ip"), ranges, max_inline_ranges).select(
+        "event_id", "user_ip", "cidr", "category", "location")
 
 
 def _parse_network(cidr):
@@ -208,17 +228,16 @@ def _best_networks(ev: DataFrame, prepared: DataFrame) -> DataFrame:
 
 def activity_by_location(ev: DataFrame, ranges: DataFrame) -> DataFrame:
     """Map dataset: events and distinct addresses per location (null for unknown) and account."""
-    located = classify_ips(ev, ranges).select("event_id", "location")
-    joined = ev.select("event_id", "user_id", "user_ip").join(located, "event_id")
-    return joined.groupBy("location", "user_id").agg(F.count(F.lit(1)).alias("events"),
-                                                     F.countDistinct("user_ip").alias("distinct_ips"))
+    located = with_network(ev.select("user_id", "user_ip"), ranges)
+    return located.groupBy("location", "user_id").agg(F.count(F.lit(1)).alias("events"),
+                                                      F.countDistinct("user_ip").alias("distinct_ips"))
 
 
 def location_changes(ev: DataFrame, ranges: DataFrame, max_gap_s: int = 3600,
                      bucket_s: int = 6 * 3600) -> DataFrame:
     """Consecutive events of an account from different known locations less than ``max_gap_s`` apart."""
-    located = (classify_ips(ev, ranges).where(F.col("location").isNotNull()).select("event_id", "location")
-               .join(ev.select("event_id", "user_id", "timestamp_utc"), "event_id"))
+    located = (with_network(ev.select("event_id", "user_id", "timestamp_utc", "user_ip"), ranges)
+               .where(F.col("location").isNotNull()).select("event_id", "user_id", "timestamp_utc", "location"))
     pairs = _next_event_pairs(located, "location", max_gap_s, bucket_s)
     return pairs.select("user_id", "event_id1", "t1", F.col("v1").alias("location1"), "event_id2", "t2",
                         F.col("v2").alias("location2"),
