@@ -295,3 +295,24 @@ def test_classify_longest_prefix_and_families(spark):
     want = {"10.0.0.5": "10.0.0.0/28", "10.0.0.16": "10.0.0.0/8", "2001:db8::1": "2001:db8::/32",
             "8.8.8.8": "0.0.0.0/0", "unknown": None, None: None}
     assert inline == want and joined == want
+
+
+def test_generic_parameters(spark, tmp_path):
+    lines = log_df(spark, [("db-0", T0, '{"user_id": "a", "details": {"client": {"ip": "1.2.3.4"}}}'), ("db-0", T0, "x")])
+    got = logs.extract_fields(lines, fields=["user_id", "details_client_ip"]).collect()
+    assert sorted(((r.user_id, r.details_client_ip, r.parse_error) for r in got), key=repr) == sorted([
+        ("a", "1.2.3.4", False), (None, None, True)], key=repr)
+    ev = events(spark, [{"result": "FAILURE"}, {"result": "SUCCESS"}, {"result": "ERROR"}])
+    counted = investigate.count_matching(ev, conditions={"errors": F.col("result") == "ERROR"}).collect()
+    assert [(r.condition, r.total, r.matching, r.percent) for r in counted] == [("errors", 3, 1, 33.33)]
+    with pytest.raises(ValueError):
+        investigate.findings(ev, spark.createDataFrame([], "user_ip string"), rules=["nope"])
+    only = investigate.findings(ev, spark.createDataFrame([], "user_ip string"), rules=["off_hours_login"])
+    assert set(r.rule for r in only.collect()) <= {"off_hours_login"}
+    flat = exports.flatten_details(events(spark, [{"details": '{"n": "5", "t": "x"}'}]), ["n"], ["t"]).first()
+    assert (flat.n, flat.t) == (5, "x")
+    raw = raw_df(spark, [{"event_id": "A"}])
+    stored = events(spark, [{"event_id": "S"}])
+    assert ingest.load_batch(raw, stored, str(tmp_path / "t"), str(tmp_path / "q"), if_empty=True) is None
+    report = ingest.load_report(raw, stored, lines).first()
+    assert tuple(report) == (1, 1, 2, 1)
