@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions import ipaddr, timecols, timeparse
+from auditlens.operators import joins
 from auditlens.sources.tables import EVENT_COLUMNS, RECORD_FIELDS
 
 # Fields a record cannot lack, in the order they are checked.
@@ -64,11 +65,30 @@ def to_stored_rows(records: DataFrame) -> DataFrame:
     return shaped.select(*EVENT_COLUMNS)
 
 
-def new_events(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+# A batch with up to this many distinct ids is probed against the stored table by
+# broadcasting its ids, so the stored table is scanned but never shuffled.
+MAX_BROADCAST_IDS = 5_000_000
+
+
+def already_stored(ids: DataFrame, stored: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The ids of ``ids`` (distinct) that ``stored`` holds.
+
+    A batch is small next to the stored table: when its distinct ids are
+    proven few, they are broadcast and the stored ids stream past them (a
+    broadcast semi-join, no shuffle of the stored table). Otherwise both sides
+    are shuffled on ``event_id``.
+    """
+    probe = joins.bounded_broadcast(ids, max_broadcast_ids)
+    return stored.select("event_id").join(probe, "event_id", "left_semi").distinct()
+
+
+def new_events(raw: DataFrame, stored: DataFrame | None = None,
+               max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Rows a load of ``raw`` adds to ``stored``: first valid record per new id, in the stored schema."""
     firsts = first_valid_records(raw)
     if stored is not None:
-        firsts = firsts.join(stored.select("event_id"), "event_id", "left_anti")
+        found = already_stored(firsts.select("event_id"), stored, max_broadcast_ids)
+        firsts = firsts.join(found, "event_id", "left_anti")
     return to_stored_rows(firsts)
 
 
@@ -80,8 +100,9 @@ def load_reconciliation(raw: DataFrame, stored: DataFrame) -> DataFrame:
     checked = rejection_reason(raw)
     read = checked.agg(F.count(F.lit(1)).alias("records_read"),
                        F.count_if(F.col("reason").isNotNull()).alias("records_rejected"))
-    ids = (checked.where(F.col("reason").isNull()).groupBy("event_id").agg(F.count(F.lit(1)).alias("_copies"))
-           .join(stored.select("event_id").distinct().withColumn("_stored", F.lit(True)), "event_id", "left"))
+    copies = checked.where(F.col("reason").isNull()).groupBy("event_id").agg(F.count(F.lit(1)).alias("_copies"))
+    found = already_stored(copies.select("event_id"), stored).withColumn("_stored", F.lit(True))
+    ids = copies.join(found, "event_id", "left")
     per_id = ids.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("records_repeated"),
                      F.count_if(F.col("_stored").isNotNull()).alias("records_already_stored"),
                      F.count_if(F.col("_stored").isNull()).alias("rows_added"))
