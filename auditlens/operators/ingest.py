@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions import ipaddr, timecols, timeparse
-from auditlens.operators import joins
 from auditlens.sources.tables import EVENT_COLUMNS, RECORD_FIELDS
 
 # Fields a record cannot lack, in the order they are checked.
@@ -65,29 +64,23 @@ def to_stored_rows(records: DataFrame) -> DataFrame:
     return shaped.select(*EVENT_COLUMNS)
 
 
-# A batch with up to this many distinct ids is probed against the stored table by
-# broadcasting its ids, so the stored table is scanned but never shuffled.
-MAX_BROADCAST_IDS = 5_000_000
-
-
-def already_stored(ids: DataFrame, stored: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+def already_stored(ids: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids of ``ids`` (distinct) that ``stored`` holds.
 
-    A batch is small next to the stored table: when its distinct ids are
-    proven few, they are broadcast and the stored ids stream past them (a
-    broadcast semi-join, no shuffle of the stored table). Otherwise both sides
-    are shuffled on ``event_id``.
+    A batch is small next to the stored table, so the join is a semi-join of
+    the stored ids against the batch's ids: once the batch side has been
+    computed, adaptive execution sees its real size and broadcasts it when
+    small, and the stored table is then scanned but never shuffled. Counting
+    the batch up front instead would compute it twice.
     """
-    probe = joins.bounded_broadcast(ids, max_broadcast_ids)
-    return stored.select("event_id").join(probe, "event_id", "left_semi").distinct()
+    return stored.select("event_id").join(ids, "event_id", "left_semi").distinct()
 
 
-def new_events(raw: DataFrame, stored: DataFrame | None = None,
-               max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+def new_events(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Rows a load of ``raw`` adds to ``stored``: first valid record per new id, in the stored schema."""
     firsts = first_valid_records(raw)
     if stored is not None:
-        found = already_stored(firsts.select("event_id"), stored, max_broadcast_ids)
+        found = already_stored(firsts.select("event_id"), stored)
         firsts = firsts.join(found, "event_id", "left_anti")
     return to_stored_rows(firsts)
 
@@ -107,13 +100,13 @@ def load_reconciliation(raw: DataFrame, stored: DataFrame) -> DataFrame:
                      F.count_if(F.col("_stored").isNotNull()).alias("records_already_stored"),
                      F.count_if(F.col("_stored").isNull()).alias("rows_added"))
     stored_rows = stored.agg(F.count(F.lit(1))).scalar()
-    added = per_id.select("rows_added").scalar()
+    ids_summary = per_id.select(F.struct("records_repeated", "records_already_stored", "rows_added")).scalar()
     return read.select(
         "records_read", "records_rejected",
-        per_id.select("records_repeated").scalar().alias("records_repeated"),
-        per_id.select("records_already_stored").scalar().alias("records_already_stored"),
-        added.alias("rows_added"),
-        (stored_rows + added).cast("long").alias("rows_stored"))
+        ids_summary.getField("records_repeated").alias("records_repeated"),
+        ids_summary.getField("records_already_stored").alias("records_already_stored"),
+        ids_summary.getField("rows_added").alias("rows_added"),
+        (stored_rows + ids_summary.getField("rows_added")).cast("long").alias("rows_stored"))
 
 
 def normalize_timestamps(raw: DataFrame, local_zone: str = timeparse.DEFAULT_LOCAL_ZONE) -> DataFrame:
