@@ -79,6 +79,39 @@ def failed_login_bursts(ev: DataFrame, window_s: int = 600, min_failures: int =
     return count_spread_failures(spread, window_s, min_failures)
 
 
+def failed_then_success(ev: DataFrame, window_s: int = 600, min_failures: int = 3,
+                        bucket_s: int = 3600) -> DataFrame:
+    """Successful logins preceded by at least ``min_failures`` failed logins of the same account.
+
+    Failures count when they fall in ``[t - window_s, t]`` of the success at
+    ``t`` (both ends included), from any address: guessing that finally worked.
+    Work is spread over (account, time bucket) as for bursts.
+    """
+    relevant = ev.where(P.failed_login() | P.successful_login()).select(
+        "event_id", "user_id", "user_ip", "timestamp_utc", P.failed_login().alias("_failed"))
+    spread = ordering.with_time_buckets(relevant, "timestamp_utc", bucket_s, carry_s=window_s, direction="forward")
+    micros = timecols.epoch_micros("timestamp_utc")
+    w = Window.partitionBy("user_id", "_bucket").orderBy(micros)
+    fails = F.sum(F.col("_failed").cast("long"))
+    upto_t = fails.over(w.rangeBetween(Window.unboundedPreceding, 0))
+    before = F.coalesce(fails.over(w.rangeBetween(Window.unboundedPreceding,
+                                                  -(window_s * timecols.MICROS_PER_SECOND) - 1)), F.lit(0))
+    counted = spread.withColumn("failures_before", (upto_t - before).cast("long"))
+    return (counted.where(F.col("_home") & ~F.col("_failed") & (F.col("failures_before") >= min_failures))
+            .select("event_id", "user_id", "user_ip", "timestamp_utc", "failures_before"))
+
+
+FAILED_THEN_SUCCESS_SQL = """
+WITH f AS (SELECT user_id, timestamp_utc FROM audit_events WHERE action = 'LOGIN' AND result = 'FAILURE'),
+s AS (SELECT event_id, user_id, user_ip, timestamp_utc FROM audit_events
+      WHERE source_type = 'authentication' AND action = 'LOGIN' AND result = 'SUCCESS')
+SELECT s.event_id, s.user_id, s.user_ip, s.timestamp_utc, count(*) AS failures_before
+FROM s JOIN f ON f.user_id = s.user_id
+ AND f.timestamp_utc BETWEEN s.timestamp_utc - INTERVAL 600 SECOND AND s.timestamp_utc
+GROUP BY s.event_id, s.user_id, s.user_ip, s.timestamp_utc HAVING count(*) >= 3
+"""
+
+
 FAILED_LOGIN_BURSTS_SQL = """
 WITH f AS (SELECT event_id, user_ip, timestamp_utc FROM audit_events WHERE action = 'LOGIN' AND result = 'FAILURE')
 SELECT a.event_id, a.user_ip, a.timestamp_utc, count(*) AS window_failures

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.operators import (access, accounts, exports, ingest, investigate, logins, logs, network, profile,
-                                 sketches)
+                                 sessions, sketches)
 from auditlens.plans import dashboard
 from auditlens.session import prepare_session
 from auditlens.sources import tables as T
@@ -52,6 +52,8 @@ def off_hours_logins(spark, data_dir): return logins.off_hours_logins(_ev(spark,
 def off_hours_users(spark, data_dir): return logins.off_hours_users(_ev(spark, data_dir))
 def weekend_events(spark, data_dir): return logins.weekend_events(_ev(spark, data_dir))
 def weekend_users(spark, data_dir): return logins.weekend_users(_ev(spark, data_dir))
+def failed_then_success(spark, data_dir): return logins.failed_then_success(_ev(spark, data_dir))
+def account_sessions(spark, data_dir): return sessions.account_sessions(_ev(spark, data_dir))
 
 
 # Data movement

@@ -512,3 +512,36 @@ def test_publish_log_streams_round_trip(spark, name):
                 assert obj["details"] == json.loads(e.details)
             except ValueError:
                 assert obj["details"] == e.details
+
+
+def sessions_brute(ev, gap_s=1800):
+    out = []
+    for user, g in ev.groupby("user_id", sort=False):
+        recs = g.sort_values(["timestamp_utc", "event_id"]).to_dict("records")
+        current = []
+        for r in recs:
+            if current and (r["timestamp_utc"] - current[-1]["timestamp_utc"]).total_seconds() > gap_s:
+                out.append((user, current))
+                current = []
+            current.append(r)
+        if current:
+            out.append((user, current))
+    rows = []
+    for user, recs in out:
+        start, end = recs[0]["timestamp_utc"].to_pydatetime(), recs[-1]["timestamp_utc"].to_pydatetime()
+        rows.append((user, start, end, int((end - start).total_seconds()), len(recs),
+                     len({r["user_ip"] for r in recs if r["user_ip"] is not None}),
+                     sum(1 for r in recs if r["hour_utc"] < 6 or r["hour_utc"] > 18)))
+    return rows
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_account_sessions(spark, name):
+    from auditlens.operators import sessions
+    from auditlens.sources import tables
+
+    path = folder(name)
+    want = norm_rows(sessions_brute(table(path, "audit_events")))
+    ev = tables.audit_events(spark, path)
+    for bucket_s in (86_400, 900):
+        assert norm_rows(spark_rows(sessions.account_sessions(ev, bucket_s=bucket_s))) == want

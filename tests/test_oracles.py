@@ -21,6 +21,7 @@ CASES = [
     ("failed_logins_by_ip", logins.FAILED_LOGINS_BY_IP_SQL),
     ("failed_logins_by_user", logins.FAILED_LOGINS_BY_USER_SQL),
     ("failed_login_bursts", logins.FAILED_LOGIN_BURSTS_SQL),
+    ("failed_then_success", logins.FAILED_THEN_SUCCESS_SQL),
     ("off_hours_logins", logins.OFF_HOURS_LOGINS_SQL),
     ("off_hours_users", logins.OFF_HOURS_USERS_SQL),
     ("weekend_events", logins.WEEKEND_EVENTS_SQL),
@@ -82,3 +83,18 @@ def test_matches_sql(spark, name, sql, folder):
     cols = [d[0] for d in con.description]
     assert got.columns == cols
     assert norm_rows(spark_rows(got)) == norm_rows(want)
+
+
+@pytest.mark.parametrize("threshold", [1, 2])
+def test_failed_then_success_thresholds(spark, threshold):
+    from conftest import data_root
+    import os
+
+    from auditlens.sources import tables
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    got = logins.failed_then_success(tables.audit_events(spark, data_dir), min_failures=threshold)
+    want = duck(data_dir).execute(logins.FAILED_THEN_SUCCESS_SQL.replace(">= 3", f">= {threshold}")).fetchall()
+    assert norm_rows(spark_rows(got)) == norm_rows(want)
+    if threshold == 1:
+        assert want
