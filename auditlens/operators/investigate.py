@@ -47,8 +47,9 @@ def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
     if unknown:
         raise ValueError(f"unknown rules: {sorted(unknown)}")
     parts = []
-    bursts = logins.failed_login_bursts(ev).join(ev.select("event_id", "user_id"), "event_id")
-    parts.append(_evidence("failed_login_burst", bursts))
+    if "failed_login_burst" in wanted:
+        bursts = logins.failed_login_bursts(ev).join(ev.select("event_id", "user_id"), "event_id")
+        parts.append(_evidence("failed_login_burst", bursts))
     # Rules that test one event at a time share a single scan.
     large = F.coalesce(jsonvals.has_key(exports.ROWS_EXPORTED)
                        & (jsonvals.whole_number(exports.ROWS_EXPORTED) > LARGE_EXPORT_ROWS), F.lit(False))
@@ -60,33 +61,44 @@ def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
         "service_misuse": accounts.misuse_condition(),
         "no_ticket": exports.privileged_without_ticket_condition(),
     }
-    flagged = ev.select("event_id", "user_id", "timestamp_utc", F.explode(F.array_compact(F.array(
-        *[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in row_rules.items()]))).alias("rule"))
-    risk = F.element_at(F.create_map(*[F.lit(x) for kv in RULE_RISK.items() for x in kv]), F.col("rule"))
-    parts.append(flagged.select("rule", risk.alias("risk"), "event_id", "user_id", "timestamp_utc"))
-    pairs = network.rapid_ip_changes(ev)
-    both = (pairs.select("user_id", F.col("event_id1").alias("event_id"), F.col("t1").alias("timestamp_utc"))
-            .unionByName(pairs.select("user_id", F.col("event_id2").alias("event_id"), F.col("t2").alias("timestamp_utc")))
-            .dropDuplicates(["event_id"]))
-    parts.append(_evidence("rapid_ip_change", both))
-    parts.append(_evidence("external_watchlist", network.watchlist_events(ev, watchlist)))
+    row_rules = {rule: cond for rule, cond in row_rules.items() if rule in wanted}
+    if row_rules:
+        labels = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in row_rules.items()])
+        flagged = ev.select("event_id", "user_id", "timestamp_utc", F.explode(F.array_compact(labels)).alias("rule"))
+        risk = F.element_at(F.create_map(*[F.lit(x) for kv in RULE_RISK.items() for x in kv]), F.col("rule"))
+        parts.append(flagged.select("rule", risk.alias("risk"), "event_id", "user_id", "timestamp_utc"))
+    if "rapid_ip_change" in wanted:
+        pairs = network.rapid_ip_changes(ev)
+        both = (pairs.select("user_id", F.col("event_id1").alias("event_id"), F.col("t1").alias("timestamp_utc"))
+                .unionByName(pairs.select("user_id", F.col("event_id2").alias("event_id"),
+                                          F.col("t2").alias("timestamp_utc")))
+                .dropDuplicates(["event_id"]))
+        parts.append(_evidence("rapid_ip_change", both))
+    if "external_watchlist" in wanted:
+        parts.append(_evidence("external_watchlist", network.watchlist_events(ev, watchlist)))
     day = timecols.utc_date("timestamp_utc")
-    flagged_days = access.db_without_auth(ev).select("user_id", F.col("day").alias("_day"))
-    db_events = (ev.where(F.col("source_type") == access.DATABASE).withColumn("_day", day)
-                 .join(flagged_days, ["user_id", "_day"], "left_semi"))
-    parts.append(_evidence("db_without_auth", db_events))
-    spike_days = access.dormant_then_active(ev).select("user_id", F.col("day").alias("_day"))
-    spike_events = ev.withColumn("_day", day).join(spike_days, ["user_id", "_day"], "left_semi")
-    parts.append(_evidence("dormant_spike", spike_events))
-    runs = exports.export_runs(ev).select("user_id", F.col("hour_utc").alias("_hour"), "first_day", "last_day")
-    exp = exports.exports(ev).select("event_id", "user_id", "timestamp_utc", "hour_utc", "day")
-    run_events = exp.join(runs, (exp.user_id == runs.user_id) & (exp.hour_utc == runs._hour)
-                          & exp.day.between(runs.first_day, runs.last_day), "left_semi")
-    parts.append(_evidence("recurring_export", run_events))
+    if "db_without_auth" in wanted:
+        flagged_days = access.db_without_auth(ev).select("user_id", F.col("day").alias("_day"))
+        db_events = (ev.where(F.col("source_type") == access.DATABASE).withColumn("_day", day)
+                     .join(flagged_days, ["user_id", "_day"], "left_semi"))
+        parts.append(_evidence("db_without_auth", db_events))
+    if "dormant_spike" in wanted:
+        spike_days = access.dormant_then_active(ev).select("user_id", F.col("day").alias("_day"))
+        spike_events = ev.withColumn("_day", day).join(spike_days, ["user_id", "_day"], "left_semi")
+        parts.append(_evidence("dormant_spike", spike_events))
+    if "recurring_export" in wanted:
+        runs = exports.export_runs(ev).select("user_id", F.col("hour_utc").alias("_hour"), "first_day", "last_day")
+        exp = exports.exports(ev).select("event_id", "user_id", "timestamp_utc", "hour_utc", "day")
+        run_events = exp.join(runs, (exp.user_id == runs.user_id) & (exp.hour_utc == runs._hour)
+                              & exp.day.between(runs.first_day, runs.last_day), "left_semi")
+        parts.append(_evidence("recurring_export", run_events))
+    if not parts:
+        return ev.sparkSession.createDataFrame(
+            [], "rule string, risk string, event_id string, user_id string, timestamp_utc timestamp")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out if rules is None else out.where(F.col("rule").isin(*wanted))
+    return out
 
 
 def persons_of_interest(found: DataFrame, min_rules: int = 2) -> DataFrame:

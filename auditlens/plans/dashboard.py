@@ -138,6 +138,15 @@ def external_ip_panel(scoped: DataFrame, internal_networks=ipaddr.DEFAULT_INTERN
     return network.external_ip_events(scoped, internal_networks).drop("resource")
 
 
+EXTERNAL_IP_PANEL_SQL = """
+SELECT event_id, timestamp_utc, user_id, user_ip, source_system, action, result FROM audit_events
+WHERE timestamp_utc BETWEEN TIMESTAMPTZ '2026-03-01 00:00:00+00' AND TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  AND user_ip IS NOT NULL
+  AND NOT coalesce(regexp_full_match(user_ip, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}')
+                   AND (starts_with(user_ip, '10.') OR starts_with(user_ip, '192.168.')), false)
+"""
+
+
 def failed_login_panel(scoped: DataFrame) -> DataFrame:
     """Failed logins per source address in scope, every group, null addresses as one row."""
     return (scoped.where(P.failed_login()).groupBy("user_ip").agg(

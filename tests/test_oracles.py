@@ -60,6 +60,7 @@ CASES = [
     ("off_hours_panel", dashboard.OFF_HOURS_PANEL_SQL),
     ("top_data_movements", dashboard.TOP_DATA_MOVEMENTS_SQL),
     ("failed_login_panel", dashboard.FAILED_LOGIN_PANEL_SQL),
+    ("external_ip_panel", dashboard.EXTERNAL_IP_PANEL_SQL),
     ("select_streams", logs.SELECT_STREAMS_SQL),
     ("match_streams", logs.MATCH_STREAMS_SQL),
     ("line_contains", logs.LINE_CONTAINS_SQL),
