@@ -160,11 +160,19 @@ def write_events(events: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("event_date").parquet(path))
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read an event table written by :func:`write_events` (the ``event_date`` folders are dropped)."""
+def read_stored(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:
+    """Read an event table written by :func:`write_events`.
+
+    With ``with_date`` the ``event_date`` partition column is kept, so date
+    filters prune folders; otherwise the stored schema is returned.
+    """
+    from pyspark.sql import types as T
+
     from auditlens.sources.tables import EVENT_SCHEMA
 
-    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
+    schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
+    df = spark.read.schema(schema).parquet(path)
+    return df if with_date else df.select(*EVENT_COLUMNS)
 
 
 def load_report(raw: DataFrame, ev: DataFrame, logs: DataFrame) -> DataFrame:

@@ -23,8 +23,17 @@ APRIL_START = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def scope(ev: DataFrame, start=MARCH_START, end=APRIL_START, systems=None) -> DataFrame:
-    """Events with ``start <= timestamp_utc <= end`` from the selected systems."""
+    """Events with ``start <= timestamp_utc <= end`` from the selected systems.
+
+    On a table partitioned by ``event_date`` (as the library writes it) the
+    matching date range is added too, so whole date folders are pruned;
+    Spark cannot infer that predicate from the timestamp on its own.
+    """
     cond = F.col("timestamp_utc").between(F.lit(start), F.lit(end))
+    if "event_date" in ev.columns:
+        first_day = F.to_date(F.lit(start.astimezone(dt.timezone.utc).date().isoformat()))
+        last_day = F.to_date(F.lit(end.astimezone(dt.timezone.utc).date().isoformat()))
+        cond = cond & F.col("event_date").between(first_day, last_day)
     if systems is not None:
         systems = list(systems)
         cond = cond & (F.col("source_system").isin(*systems) if systems else F.lit(False))
@@ -194,9 +203,20 @@ def dashboard_snapshot(ev: DataFrame, logs: DataFrame, start=MARCH_START, end=AP
 
 def refresh_dashboard(ev: DataFrame, logs: DataFrame, out_dir: str, start=MARCH_START, end=APRIL_START,
                       systems=None) -> dict[str, str]:
-    """Write every dataset for one scope below ``out_dir`` (one Parquet folder per panel, replaced)."""
+    """Write every dataset for one scope below ``out_dir`` (one Parquet folder per panel, replaced).
+
+    The scoped events are checkpointed once to the shared checkpoint folder,
+    so the event table is scanned once rather than once per panel.
+    """
+    from auditlens.session import checkpoint_root
+
+    checkpoint_root(ev.sparkSession)
+    needed = ["event_id", "timestamp_utc", "source_system", "user_id", "user_ip", "action", "resource", "result",
+              "details", "hour_utc"]
+    scoped = scope(ev, start, end, systems).select(*needed).checkpoint()
+    datasets = panels(scoped, logs, start, end, None)
     written = {}
-    for name, df in panels(ev, logs, start, end, systems).items():
+    for name, df in datasets.items():
         path = os.path.join(out_dir, name)
         df.write.mode("overwrite").parquet(path)
         written[name] = path
