@@ -20,6 +20,16 @@ REQUIRED_FIELDS = ["event_id", "timestamp_raw", "timestamp_utc", "timezone", "so
                    "user_id", "action", "result"]
 
 
+def conform_events(raw: DataFrame) -> DataFrame:
+    """Keep the twelve record fields (plus file and position when present); absent fields become null.
+
+    Unknown fields are dropped. ``details`` stays null here; storing turns it into ``{}``.
+    """
+    keep = [c for c in ("batch_file", "record_no") if c in raw.columns]
+    fields = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in RECORD_FIELDS]
+    return raw.select(*keep, *fields)
+
+
 def rejection_reason(df: DataFrame) -> DataFrame:
     """Add ``reason``: the first failing check of a raw record, null when it is valid."""
     reason = F.lit(None).cast("string")
@@ -37,6 +47,19 @@ def reject_invalid_records(raw: DataFrame) -> DataFrame:
             .select("batch_file", "record_no", "event_id", "reason"))
 
 
+class InvalidRecords(ValueError):
+    """Raised by a strict validation when a batch holds invalid records."""
+
+
+def validate_events(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """The rejects of a batch with their reasons; with ``strict``, fail instead when there is any."""
+    rejects = reject_invalid_records(raw)
+    if strict and not rejects.isEmpty():
+        first = rejects.first()
+        raise InvalidRecords(f"invalid record {first.batch_file}#{first.record_no}: {first.reason}")
+    return rejects
+
+
 def first_valid_records(raw: DataFrame) -> DataFrame:
     """The first valid record per ``event_id`` in input order, plus how many valid copies the id had.
 
@@ -154,10 +177,25 @@ def write_log_streams(logs: DataFrame, path: str, mode: str = "append") -> None:
      .write.mode(mode).partitionBy("source_system", "source_type").parquet(path))
 
 
-def write_events(events: DataFrame, path: str) -> None:
-    """Append stored events, partitioned by UTC date so time-scoped reads prune folders."""
+def write_events(events: DataFrame, path: str, if_empty: bool = False) -> bool:
+    """Append stored events, partitioned by UTC date so time-scoped reads prune folders.
+
+    With ``if_empty`` nothing is written when ``path`` already holds a table;
+    returns whether rows were written.
+    """
+    if if_empty and table_exists(events.sparkSession, path):
+        return False
     (events.withColumn("event_date", timecols.utc_date("timestamp_utc"))
      .write.mode("append").partitionBy("event_date").parquet(path))
+    return True
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and holds anything (a table written at least once)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
 
 
 def read_stored(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:

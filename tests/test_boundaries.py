@@ -316,3 +316,17 @@ def test_generic_parameters(spark, tmp_path):
     assert ingest.load_batch(raw, stored, str(tmp_path / "t"), str(tmp_path / "q"), if_empty=True) is None
     report = ingest.load_report(raw, stored, lines).first()
     assert tuple(report) == (1, 1, 2, 1)
+
+
+def test_conform_and_strict_validation(spark, tmp_path):
+    raw = raw_df(spark, [{"event_id": "A"}, {"event_id": "B", "user_ip": "unknown"}])
+    conformed = ingest.conform_events(raw.drop("resource"))
+    assert "resource" in conformed.columns and conformed.where(F.col("resource").isNotNull()).count() == 0
+    assert [r.reason for r in ingest.validate_events(raw).collect()] == ["bad_user_ip"]
+    with pytest.raises(ingest.InvalidRecords, match="bad_user_ip"):
+        ingest.validate_events(raw, strict=True)
+    ev = events(spark, [{"event_id": "S"}])
+    target = str(tmp_path / "t")
+    assert ingest.write_events(ev, target, if_empty=True)
+    assert not ingest.write_events(ev, target, if_empty=True)
+    assert ingest.read_stored(spark, target).count() == 1
