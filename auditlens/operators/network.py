@@ -130,9 +130,15 @@ def watchlist_key(text="user_ip") -> "F.Column":
 
 def watchlist_events(ev: DataFrame, watchlist: DataFrame,
                      max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Events whose address equals a listed one, compared as addresses (case and zero compression ignored)."""
-    keys = watchlist.select(watchlist_key("user_ip").alias("_ip_key")).where(F.col("_ip_key").isNotNull()).distinct()
-    keyed = ev.withColumn("_ip_key", watchlist_key("user_ip"))
+    """Events whose address equals a listed one, compared as addresses (case and zero compression ignored).
+
+    Keys are ``=`` plus the comparison key, and the empty text for a null
+    address, which no listed address can produce. The key is never null, so
+    the join adds no null filter that would compute it a second time.
+    """
+    key = lambda c: F.coalesce(F.concat(F.lit("="), watchlist_key(c)), F.lit(""))
+    keys = watchlist.where(F.col("user_ip").isNotNull()).select(key("user_ip").alias("_ip_key")).distinct()
+    keyed = ev.withColumn("_ip_key", key("user_ip"))
     return (keyed.join(joins.bounded_broadcast(keys, max_broadcast_rows), "_ip_key", "left_semi")
             .select("event_id", "timestamp_utc", "user_id", "user_ip", "action", "result", "resource"))
 
