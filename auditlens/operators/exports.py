@@ -55,6 +55,46 @@ def exports(ev: DataFrame) -> DataFrame:
             .withColumn("day", timecols.utc_date("timestamp_utc")))
 
 
+def export_from_new_address(ev: DataFrame) -> DataFrame:
+    """Exports made from an address the account had never used in any earlier event.
+
+    "Earlier" is a strictly earlier timestamp, over the whole table. An
+    account's very first activity is not reported (there is no history for the
+    address to be new against), nor are exports with no account or address.
+    The whole table is reduced once to the first use of each (account,
+    address) pair - a partial aggregation, so a busy account is combined
+    before the shuffle - and each account's first activity is the least first
+    use over its pairs, taken with a window over that small table so the
+    events are scanned and aggregated only once.
+    """
+    first_use = (ev.where(F.col("user_id").isNotNull())
+                 .groupBy("user_id", "user_ip").agg(F.min("timestamp_utc").alias("first_use"))
+                 .withColumn("account_first_seen", F.min("first_use").over(Window.partitionBy("user_id"))))
+    ex = (exports(ev).where(F.col("user_id").isNotNull() & F.col("user_ip").isNotNull())
+          .select("event_id", "user_id", "user_ip", "timestamp_utc", "resource",
+                  F.col("rows_exported_n").alias("rows_exported")))
+    return (ex.join(first_use.where(F.col("user_ip").isNotNull()), ["user_id", "user_ip"])
+            .where((F.col("timestamp_utc") == F.col("first_use"))
+                   & (F.col("timestamp_utc") > F.col("account_first_seen")))
+            .select("event_id", "user_id", "user_ip", "timestamp_utc", "resource", "rows_exported",
+                    "account_first_seen"))
+
+
+EXPORT_FROM_NEW_ADDRESS_SQL = """
+WITH x AS (
+  SELECT event_id, user_id, user_ip, timestamp_utc, resource,
+         CAST(json_extract_string(details, '$.rows_exported') AS BIGINT) AS rows_exported
+  FROM audit_events
+  WHERE json_valid(details) AND json_type(details) = 'OBJECT' AND list_contains(json_keys(details), 'rows_exported')
+    AND user_id IS NOT NULL AND user_ip IS NOT NULL)
+SELECT x.*, (SELECT min(a.timestamp_utc) FROM audit_events a WHERE a.user_id = x.user_id) AS account_first_seen
+FROM x
+WHERE NOT EXISTS (SELECT 1 FROM audit_events p
+                  WHERE p.user_id = x.user_id AND p.user_ip = x.user_ip AND p.timestamp_utc < x.timestamp_utc)
+  AND EXISTS (SELECT 1 FROM audit_events p WHERE p.user_id = x.user_id AND p.timestamp_utc < x.timestamp_utc)
+"""
+
+
 def daily_exports(ev: DataFrame, limit: int = 20) -> DataFrame:
     """Exports per account and UTC day, by total rows (nulls last): repeated bulk extraction."""
     agg = exports(ev).groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("exports"),

@@ -112,6 +112,59 @@ GROUP BY s.event_id, s.user_id, s.user_ip, s.timestamp_utc HAVING count(*) >= 3
 """
 
 
+def burst_then_breach(ev: DataFrame, window_s: int = 600, min_failures: int = 5,
+                      bucket_s: int = 3600) -> DataFrame:
+    """Successful logins from an address under brute force, by one of the accounts it targeted.
+
+    A success at ``t`` from address ``a`` by account ``u`` is reported when at
+    least ``min_failures`` failed logins came from ``a`` in ``[t - window_s,
+    t]`` (both ends included, as for bursts) and at least one of them was for
+    ``u``: the attack reached an account that then signed in from the same
+    place. Logins with no address, and successes with no account, are left
+    out. Rows are spread over (address, time bucket) partitions; one
+    repartition on that key serves both the per-address and the per-account
+    window, so the data is shuffled once.
+    """
+    fail, ok = P.failed_login(), P.successful_login()
+    relevant = (ev.where(F.col("user_ip").isNotNull() & (fail | (ok & F.col("user_id").isNotNull())))
+                .select("event_id", "user_id", "user_ip", "timestamp_utc", fail.alias("_failed")))
+    spread = (ordering.with_time_buckets(relevant, "timestamp_utc", bucket_s, carry_s=window_s,
+                                         direction="forward")
+              .where(F.col("_home") | F.col("_failed"))
+              .repartition("user_ip", "_bucket"))
+    micros = timecols.epoch_micros("timestamp_utc")
+    lookback = -(window_s * timecols.MICROS_PER_SECOND) - 1
+    fails = F.sum(F.col("_failed").cast("long"))
+
+    def in_window(w):
+        upto_t = fails.over(w.rangeBetween(Window.unboundedPreceding, 0))
+        before = F.coalesce(fails.over(w.rangeBetween(Window.unboundedPreceding, lookback)), F.lit(0))
+        return (upto_t - before).cast("long")
+
+    by_ip = Window.partitionBy("user_ip", "_bucket").orderBy(micros)
+    by_account = Window.partitionBy("user_ip", "_bucket", "user_id").orderBy(micros)
+    counted = (spread.withColumn("window_failures", in_window(by_ip))
+               .withColumn("account_failures", in_window(by_account)))
+    return (counted.where(F.col("_home") & ~F.col("_failed") & (F.col("window_failures") >= min_failures)
+                          & (F.col("account_failures") >= 1))
+            .select("event_id", "user_id", "user_ip", "timestamp_utc", "window_failures", "account_failures"))
+
+
+BURST_THEN_BREACH_SQL = """
+WITH f AS (SELECT user_id, user_ip, timestamp_utc FROM audit_events
+           WHERE action = 'LOGIN' AND result = 'FAILURE' AND user_ip IS NOT NULL),
+s AS (SELECT event_id, user_id, user_ip, timestamp_utc FROM audit_events
+      WHERE source_type = 'authentication' AND action = 'LOGIN' AND result = 'SUCCESS'
+        AND user_ip IS NOT NULL AND user_id IS NOT NULL)
+SELECT s.event_id, s.user_id, s.user_ip, s.timestamp_utc, count(*) AS window_failures,
+       count(*) FILTER (WHERE f.user_id = s.user_id) AS account_failures
+FROM s JOIN f ON f.user_ip = s.user_ip
+ AND f.timestamp_utc BETWEEN s.timestamp_utc - INTERVAL 600 SECOND AND s.timestamp_utc
+GROUP BY s.event_id, s.user_id, s.user_ip, s.timestamp_utc
+HAVING count(*) >= 5 AND count(*) FILTER (WHERE f.user_id = s.user_id) >= 1
+"""
+
+
 FAILED_LOGIN_BURSTS_SQL = """
 WITH f AS (SELECT event_id, user_ip, timestamp_utc FROM audit_events WHERE action = 'LOGIN' AND result = 'FAILURE')
 SELECT a.event_id, a.user_ip, a.timestamp_utc, count(*) AS window_failures

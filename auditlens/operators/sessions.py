@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions import predicates as P
 from auditlens.functions import timecols
+from auditlens.operators import joins
 
 
 def session_starts(ev: DataFrame, gap_s: int = 1800, bucket_s: int = 86_400) -> DataFrame:
@@ -59,3 +60,21 @@ def account_sessions(ev: DataFrame, gap_s: int = 1800, bucket_s: int = 86_400) -
     return agg.select("user_id", "session_start", "session_end",
                       timecols.seconds_between("session_end", "session_start").alias("duration_seconds"),
                       "events", "distinct_ips", "off_hours_events")
+
+
+def off_hours_sessions_by_role(ev: DataFrame, directory: DataFrame, gap_s: int = 1800,
+                               bucket_s: int = 86_400,
+                               max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Sessions with any off-hours event, with the account's directory category, department and role.
+
+    An administrator working at night stands out next to service accounts
+    doing their scheduled work. Accounts missing from the directory get the
+    category ``unknown``; a name listed twice takes its least entry. The
+    directory is broadcast only when its size has been checked.
+    """
+    night = account_sessions(ev, gap_s, bucket_s).where(F.col("off_hours_events") > 0)
+    d = directory.groupBy("user_id").agg(F.min(F.struct("category", "department", "role")).alias("_d")).select(
+        "user_id", "_d.category", "_d.department", "_d.role")
+    joined = night.join(joins.bounded_broadcast(d, max_broadcast_rows), "user_id", "left")
+    return joined.select("user_id", F.coalesce("category", F.lit("unknown")).alias("category"), "department",
+                         "role", "session_start", "session_end", "duration_seconds", "events", "off_hours_events")

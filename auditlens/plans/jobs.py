@@ -54,6 +54,10 @@ def weekend_events(spark, data_dir): return logins.weekend_events(_ev(spark, dat
 def weekend_users(spark, data_dir): return logins.weekend_users(_ev(spark, data_dir))
 def failed_then_success(spark, data_dir): return logins.failed_then_success(_ev(spark, data_dir))
 def account_sessions(spark, data_dir): return sessions.account_sessions(_ev(spark, data_dir))
+def off_hours_sessions_by_role(spark, data_dir):
+    return sessions.off_hours_sessions_by_role(_ev(spark, data_dir), T.staff_directory(spark, data_dir))
+def export_from_new_address(spark, data_dir): return exports.export_from_new_address(_ev(spark, data_dir))
+def burst_then_breach(spark, data_dir): return logins.burst_then_breach(_ev(spark, data_dir))
 
 
 # Data movement

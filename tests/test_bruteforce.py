@@ -545,3 +545,27 @@ def test_account_sessions(spark, name):
     ev = tables.audit_events(spark, path)
     for bucket_s in (86_400, 900):
         assert norm_rows(spark_rows(sessions.account_sessions(ev, bucket_s=bucket_s))) == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_off_hours_sessions_by_role(spark, name):
+    from auditlens.operators import sessions
+    from auditlens.sources import tables
+
+    path = folder(name)
+    directory = {}
+    for r in table(path, "staff_directory").to_dict("records"):
+        entry = (r["category"], r["department"], r["role"])
+        key = tuple((x is not None, x) for x in entry)
+        if r["user_id"] not in directory or key < directory[r["user_id"]][0]:
+            directory[r["user_id"]] = (key, entry)
+    want = []
+    for user, start, end, secs, n, ips, night in sessions_brute(table(path, "audit_events")):
+        if night > 0:
+            category, department, role = directory.get(user, (None, (None, None, None)))[1]
+            want.append((user, category or "unknown", department, role, start, end, secs, n, night))
+    ev = tables.audit_events(spark, path)
+    got = sessions.off_hours_sessions_by_role(ev, tables.staff_directory(spark, path))
+    assert got.columns == ["user_id", "category", "department", "role", "session_start", "session_end",
+                           "duration_seconds", "events", "off_hours_events"]
+    assert want and norm_rows(spark_rows(got)) == norm_rows(want)

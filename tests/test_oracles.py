@@ -22,6 +22,8 @@ CASES = [
     ("failed_logins_by_user", logins.FAILED_LOGINS_BY_USER_SQL),
     ("failed_login_bursts", logins.FAILED_LOGIN_BURSTS_SQL),
     ("failed_then_success", logins.FAILED_THEN_SUCCESS_SQL),
+    ("burst_then_breach", logins.BURST_THEN_BREACH_SQL),
+    ("export_from_new_address", exports.EXPORT_FROM_NEW_ADDRESS_SQL),
     ("off_hours_logins", logins.OFF_HOURS_LOGINS_SQL),
     ("off_hours_users", logins.OFF_HOURS_USERS_SQL),
     ("weekend_events", logins.WEEKEND_EVENTS_SQL),
@@ -99,3 +101,20 @@ def test_failed_then_success_thresholds(spark, threshold):
     assert norm_rows(spark_rows(got)) == norm_rows(want)
     if threshold == 1:
         assert want
+
+
+@pytest.mark.parametrize("window_s,threshold", [(600, 1), (600, 2), (259_200, 2)])
+def test_burst_then_breach_thresholds(spark, window_s, threshold):
+    from conftest import data_root
+    import os
+
+    from auditlens.sources import tables
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    got = logins.burst_then_breach(tables.audit_events(spark, data_dir), window_s=window_s, min_failures=threshold)
+    sql = (logins.BURST_THEN_BREACH_SQL.replace("count(*) >= 5", f"count(*) >= {threshold}")
+           .replace("INTERVAL 600 SECOND", f"INTERVAL {window_s} SECOND"))
+    want = duck(data_dir).execute(sql).fetchall()
+    assert norm_rows(spark_rows(got)) == norm_rows(want)
+    if window_s > 600:
+        assert want

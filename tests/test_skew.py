@@ -102,3 +102,30 @@ def test_hot_account_pairs_and_sessions_are_exact(spark, skewed):
     assert norm_rows(spark_rows(network.rapid_ip_changes(ev))) == norm_rows(want_pairs)
     got = sessions.account_sessions(ev, bucket_s=3600).select("user_id", "session_start", "session_end", "events")
     assert norm_rows(spark_rows(got)) == norm_rows(want_sessions)
+
+
+def test_breach_after_burst_on_hot_address_is_exact(spark, skewed):
+    rows, _ = skewed
+    # Made-up sign-ins from the attacked address: some by accounts it targeted,
+    # some by an account it never tried, and one with no account.
+    rng = random.Random(11)
+    extra = []
+    for i in range(400):
+        ts = START + dt.timedelta(seconds=rng.randrange(10_000 * 7))
+        user = None if i == 0 else ("bystander" if i % 5 == 0 else f"victim{rng.randrange(50)}")
+        extra.append((f"S{i:07d}", ts, ts.isoformat(), "UTC", "auth-0", "authentication", user, HOT_IP, "LOGIN",
+                      None, "SUCCESS", "{}", ts.hour, ts.isoweekday()))
+    all_rows = rows + extra
+    ev = spark.createDataFrame(all_rows, EVENT_SCHEMA)
+    fails = [(r[1], r[6]) for r in rows if r[7] == HOT_IP and r[8] == "LOGIN" and r[10] == "FAILURE"]
+    want = []
+    for r in extra:
+        if r[6] is None:
+            continue
+        window = [u for t, u in fails if r[1] - dt.timedelta(seconds=600) <= t <= r[1]]
+        mine = sum(1 for u in window if u == r[6])
+        if len(window) >= 5 and mine >= 1:
+            want.append((r[0], r[6], HOT_IP, r[1], len(window), mine))
+    assert want and any(r[1] != "bystander" for r in want)
+    got = logins.burst_then_breach(ev)
+    assert norm_rows(spark_rows(got)) == norm_rows(want)
