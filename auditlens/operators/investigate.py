@@ -48,7 +48,7 @@ def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
         raise ValueError(f"unknown rules: {sorted(unknown)}")
     parts = []
     if "failed_login_burst" in wanted:
-        bursts = logins.failed_login_bursts(ev).join(ev.select("event_id", "user_id"), "event_id")
+        bursts = logins.failed_login_bursts(ev, keep=("user_id",))
         parts.append(_evidence("failed_login_burst", bursts))
     # Rules that test one event at a time share a single scan.
     large = F.coalesce(jsonvals.has_key(exports.ROWS_EXPORTED)

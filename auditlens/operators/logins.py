@@ -43,8 +43,9 @@ GROUP BY user_id ORDER BY failed_logins DESC, user_id LIMIT 20
 """
 
 
-def failed_logins(ev: DataFrame) -> DataFrame:
-    return ev.where(P.failed_login()).select("event_id", "user_ip", "timestamp_utc")
+def failed_logins(ev: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Failed logins with id, address and time, plus the ``keep`` columns."""
+    return ev.where(P.failed_login()).select("event_id", "user_ip", "timestamp_utc", *keep)
 
 
 def spread_failures(fails: DataFrame, window_s: int = 600, bucket_s: int = 3600) -> DataFrame:
@@ -52,8 +53,9 @@ def spread_failures(fails: DataFrame, window_s: int = 600, bucket_s: int = 3600)
     return ordering.with_time_buckets(fails, "timestamp_utc", bucket_s, carry_s=window_s, direction="forward")
 
 
-def count_spread_failures(spread: DataFrame, window_s: int = 600, min_failures: int = 5) -> DataFrame:
-    """Window counts for the home rows of complete (address, bucket) partitions."""
+def count_spread_failures(spread: DataFrame, window_s: int = 600, min_failures: int = 5,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Window counts for the home rows of complete (address, bucket) partitions, plus the ``keep`` columns."""
     micros = timecols.epoch_micros("timestamp_utc")
     w = Window.partitionBy("user_ip", "_bucket").orderBy(micros)
     upto_t = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, 0))
@@ -61,11 +63,11 @@ def count_spread_failures(spread: DataFrame, window_s: int = 600, min_failures:
                                                           -(window_s * timecols.MICROS_PER_SECOND) - 1))
     counted = spread.withColumn("window_failures", (upto_t - before_window).cast("long"))
     return (counted.where(F.col("_home") & (F.col("window_failures") >= min_failures))
-            .select("event_id", "user_ip", "timestamp_utc", "window_failures"))
+            .select("event_id", "user_ip", "timestamp_utc", "window_failures", *keep))
 
 
 def failed_login_bursts(ev: DataFrame, window_s: int = 600, min_failures: int = 5,
-                        bucket_s: int = 3600) -> DataFrame:
+                        bucket_s: int = 3600, keep: tuple[str, ...] = ()) -> DataFrame:
     """Failed logins with at least ``min_failures`` from the same address in ``[t - window_s, t]``.
 
     Both ends of the window count, as do all failures at exactly ``t``; null
@@ -73,10 +75,12 @@ def failed_login_bursts(ev: DataFrame, window_s: int = 600, min_failures: int =
     of all failures, so rows are spread over ``(address, time bucket)``
     partitions, each bucket also receiving the last ``window_s`` of the
     previous one. Within a partition the count is the difference of two
-    growing frames, which Spark evaluates in one pass.
+    growing frames, which Spark evaluates in one pass. ``keep`` names further
+    event columns to carry to the output (such as the account), which saves
+    joining the result back to the events.
     """
-    spread = spread_failures(failed_logins(ev), window_s, bucket_s)
-    return count_spread_failures(spread, window_s, min_failures)
+    spread = spread_failures(failed_logins(ev, keep), window_s, bucket_s)
+    return count_spread_failures(spread, window_s, min_failures, keep)
 
 
 def failed_then_success(ev: DataFrame, window_s: int = 600, min_failures: int = 3,
