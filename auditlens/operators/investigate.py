@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions import ipaddr, jsonvals, numeric, timecols
 from auditlens.functions import predicates as P
-from auditlens.operators import access, accounts, exports, logins, network, ordering
+from auditlens.operators import access, accounts, exports, joins, logins, network, ordering
 
 # Risk grade of each detection rule in the evidence table.
 RULE_RISK = {
@@ -39,7 +39,10 @@ def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
 
     Group-level rules contribute the events of their flagged groups: the
     database events of each user-day without login, all events of each spike
-    day, and the exports of each recurring run's hour and days. ``rules``
+    day, and the exports of each recurring run's hour and days. Flagged
+    user-days are few next to the events, so when their count is proven small
+    they are broadcast and the events are filtered where they are read,
+    without shuffling the event table; beyond the bound it is a shuffle join. ``rules``
     limits the table to some rules (default: all of ``RULE_RISK``).
     """
     wanted = set(RULE_RISK) if rules is None else set(rules)
@@ -80,11 +83,12 @@ def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
     if "db_without_auth" in wanted:
         flagged_days = access.db_without_auth(ev).select("user_id", F.col("day").alias("_day"))
         db_events = (ev.where(F.col("source_type") == access.DATABASE).withColumn("_day", day)
-                     .join(flagged_days, ["user_id", "_day"], "left_semi"))
+                     .join(joins.bounded_broadcast(flagged_days), ["user_id", "_day"], "left_semi"))
         parts.append(_evidence("db_without_auth", db_events))
     if "dormant_spike" in wanted:
         spike_days = access.dormant_then_active(ev).select("user_id", F.col("day").alias("_day"))
-        spike_events = ev.withColumn("_day", day).join(spike_days, ["user_id", "_day"], "left_semi")
+        spike_events = ev.withColumn("_day", day).join(joins.bounded_broadcast(spike_days), ["user_id", "_day"],
+                                                       "left_semi")
         parts.append(_evidence("dormant_spike", spike_events))
     if "recurring_export" in wanted:
         runs = exports.export_runs(ev).select("user_id", F.col("hour_utc").alias("_hour"), "first_day", "last_day")
