@@ -39,11 +39,12 @@ def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
 
     Group-level rules contribute the events of their flagged groups: the
     database events of each user-day without login, all events of each spike
-    day, and the exports of each recurring run's hour and days. Flagged
-    user-days are few next to the events, so when their count is proven small
-    they are broadcast and the events are filtered where they are read,
-    without shuffling the event table; beyond the bound it is a shuffle join. ``rules``
-    limits the table to some rules (default: all of ``RULE_RISK``).
+    day, and the exports of each recurring run's hour and days. The flagged
+    user-days of both day rules form one small table; when its count is
+    proven small it is broadcast and the events are matched where they are
+    read, in one scan and without shuffling the event table. Beyond the bound
+    it is a shuffle join. ``rules`` limits the table to some rules (default:
+    all of ``RULE_RISK``).
     """
     wanted = set(RULE_RISK) if rules is None else set(rules)
     unknown = wanted - set(RULE_RISK)
@@ -65,10 +66,10 @@ def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
         "no_ticket": exports.privileged_without_ticket_condition(),
     }
     row_rules = {rule: cond for rule, cond in row_rules.items() if rule in wanted}
+    risk = F.element_at(F.create_map(*[F.lit(x) for kv in RULE_RISK.items() for x in kv]), F.col("rule"))
     if row_rules:
         labels = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in row_rules.items()])
         flagged = ev.select("event_id", "user_id", "timestamp_utc", F.explode(F.array_compact(labels)).alias("rule"))
-        risk = F.element_at(F.create_map(*[F.lit(x) for kv in RULE_RISK.items() for x in kv]), F.col("rule"))
         parts.append(flagged.select("rule", risk.alias("risk"), "event_id", "user_id", "timestamp_utc"))
     if "rapid_ip_change" in wanted:
         pairs = network.rapid_ip_changes(ev)
@@ -80,16 +81,17 @@ def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
     if "external_watchlist" in wanted:
         parts.append(_evidence("external_watchlist", network.watchlist_events(ev, watchlist)))
     day = timecols.utc_date("timestamp_utc")
+    day_rules = []
     if "db_without_auth" in wanted:
-        flagged_days = access.db_without_auth(ev).select("user_id", F.col("day").alias("_day"))
-        db_events = (ev.where(F.col("source_type") == access.DATABASE).withColumn("_day", day)
-                     .join(joins.bounded_broadcast(flagged_days), ["user_id", "_day"], "left_semi"))
-        parts.append(_evidence("db_without_auth", db_events))
+        day_rules.append(access.db_without_auth(ev).select("user_id", "day", F.lit("db_without_auth").alias("rule")))
     if "dormant_spike" in wanted:
-        spike_days = access.dormant_then_active(ev).select("user_id", F.col("day").alias("_day"))
-        spike_events = ev.withColumn("_day", day).join(joins.bounded_broadcast(spike_days), ["user_id", "_day"],
-                                                       "left_semi")
-        parts.append(_evidence("dormant_spike", spike_events))
+        day_rules.append(access.dormant_then_active(ev).select("user_id", "day", F.lit("dormant_spike").alias("rule")))
+    if day_rules:
+        flags = day_rules[0] if len(day_rules) == 1 else day_rules[0].unionByName(day_rules[1])
+        flags = flags.withColumnRenamed("day", "_day")
+        day_events = (ev.withColumn("_day", day).join(joins.bounded_broadcast(flags), ["user_id", "_day"])
+                      .where((F.col("rule") != "db_without_auth") | (F.col("source_type") == access.DATABASE)))
+        parts.append(day_events.select("rule", risk.alias("risk"), "event_id", "user_id", "timestamp_utc"))
     if "recurring_export" in wanted:
         runs = exports.export_runs(ev).select("user_id", F.col("hour_utc").alias("_hour"), "first_day", "last_day")
         exp = exports.exports(ev).select("event_id", "user_id", "timestamp_utc", "hour_utc", "day")
