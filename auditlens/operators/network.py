@@ -258,18 +258,29 @@ def shared_ip_account_groups(ev: DataFrame, internal_networks=INTERNAL, max_roun
     the least label of its addresses, until nothing changes. Only (account,
     address) edges are shuffled - never pairs of accounts - and each round's
     labels are checkpointed to the shared checkpoint folder to cut lineage.
+
+    Edges are stored partitioned by account and labels come out of an
+    aggregation by account, so joining them needs no shuffle; each account's
+    previous label rides along in the same aggregation, so whether anything
+    changed is read from the checkpointed labels alone, without another join.
+    A round costs three shuffles: to addresses, to addresses again for the
+    join, and back to accounts.
     """
-    edges = ev.where(_external(internal_networks)).select("user_id", "user_ip").distinct()
-    checkpoint_root(ev.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
+    spark = ev.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = (ev.where(_external(internal_networks)).select("user_id", "user_ip").distinct()
+             .repartition(parts, "user_id").checkpoint())
+    labels = (edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
+              .repartition(parts, "user_id").checkpoint())
     for _ in range(max_rounds):
-        ip_label = edges.join(labels, "user_id").groupBy("user_ip").agg(F.min("label").alias("label"))
-        new_labels = edges.join(ip_label, "user_ip").groupBy("user_id").agg(F.min("label").alias("label"))
-        new_labels = new_labels.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "user_id")
-                   .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = new_labels
+        with_label = edges.join(labels, "user_id")
+        ip_label = with_label.groupBy("user_ip").agg(F.min("label").alias("ip_label"))
+        new_labels = (with_label.join(ip_label, "user_ip").groupBy("user_id")
+                      .agg(F.min("ip_label").alias("label"), F.min("label").alias("_old"))
+                      .repartition(parts, "user_id").checkpoint())
+        changed = new_labels.where(F.col("label") < F.col("_old")).limit(1).count()
+        labels = new_labels.select("user_id", "label")
         if changed == 0:
             break
     else:
