@@ -16,32 +16,38 @@ def session_starts(ev: DataFrame, gap_s: int = 1800, bucket_s: int = 86_400) ->
     An account's events are ordered by time, then id; a session opens at the
     first event and at every event more than ``gap_s`` after the previous one.
     A monitoring account can be active without pause for its whole history, so
-    nothing is ordered per account as a whole: events are ordered within
-    (account, time bucket), and what a bucket needs from earlier ones - the
-    previous event's time and the latest session start - comes from running
-    windows over the small per-(account, bucket) table.
+    nothing is ordered per account as a whole: one windowed pass over
+    (account, time bucket) finds the session starts inside each bucket, a
+    small per-(account, bucket) table carries across buckets whether a
+    bucket's first event opens a session and the latest start before it, and
+    the two meet again on (account, bucket). Both branches read the same
+    shuffle of the events. Events with no account are left out.
     """
     step = F.lit(bucket_s * timecols.MICROS_PER_SECOND)
+    gap = F.lit(gap_s * timecols.MICROS_PER_SECOND)
     e = ev.withColumn("_bucket", F.floor(F.unix_micros("timestamp_utc") / step))
     in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("timestamp_utc", "event_id")
+    prev = F.lag("timestamp_utc").over(in_bucket)
+    marked = (e.withColumn("_prev", prev)
+              .withColumn("_internal", F.when(F.unix_micros("timestamp_utc") - F.unix_micros("_prev") > gap,
+                                              F.col("timestamp_utc")))
+              .withColumn("_latest", F.max("_internal").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
     by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
-    last_per_bucket = e.groupBy("user_id", "_bucket").agg(F.max("timestamp_utc").alias("_last"))
-    before = last_per_bucket.select("user_id", "_bucket", F.lag("_last").over(by_bucket).alias("_prev_bucket_last"))
-    gap = F.lit(gap_s * timecols.MICROS_PER_SECOND)
-    prev = F.coalesce(F.lag("timestamp_utc").over(in_bucket), F.col("_prev_bucket_last"))
-    marked = (e.join(before, ["user_id", "_bucket"], "left")
-              .withColumn("_prev", prev)
-              .withColumn("_start", F.when(F.col("_prev").isNull()
-                                           | (F.unix_micros("timestamp_utc") - F.unix_micros("_prev") > gap),
-                                           F.col("timestamp_utc"))))
-    latest = F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    starts_per_bucket = marked.groupBy("user_id", "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    earlier = starts_per_bucket.select(
-        "user_id", "_bucket",
-        F.max("_bucket_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_start"))
-    return (marked.withColumn("_latest", latest).join(earlier, ["user_id", "_bucket"], "left")
-            .withColumn("session_start", F.coalesce("_latest", "_earlier_start"))
-            .drop("_bucket", "_prev_bucket_last", "_prev", "_start", "_latest", "_earlier_start"))
+    per_bucket = marked.groupBy("user_id", "_bucket").agg(F.min("timestamp_utc").alias("_first"),
+                                                          F.max("timestamp_utc").alias("_last"),
+                                                          F.max("_internal").alias("_last_internal"))
+    prev_last = F.lag("_last").over(by_bucket)
+    carry = (per_bucket
+             .withColumn("_first_start", F.when(prev_last.isNull()
+                                                | (F.unix_micros("_first") - F.unix_micros(prev_last) > gap),
+                                                F.col("_first")))
+             .withColumn("_bucket_start", F.greatest("_first_start", "_last_internal"))
+             .withColumn("_earlier_start",
+                         F.max("_bucket_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+             .select("user_id", "_bucket", "_first_start", "_earlier_start"))
+    return (marked.join(carry, ["user_id", "_bucket"])
+            .withColumn("session_start", F.coalesce("_latest", "_first_start", "_earlier_start"))
+            .drop("_bucket", "_prev", "_internal", "_latest", "_first_start", "_earlier_start"))
 
 
 def account_sessions(ev: DataFrame, gap_s: int = 1800, bucket_s: int = 86_400) -> DataFrame:
