@@ -132,6 +132,34 @@ WHERE d.terminated_on IS NOT NULL AND CAST(e.timestamp_utc AT TIME ZONE 'UTC' AS
 """
 
 
+def admin_actions_by_non_admins(ev: DataFrame, directory: DataFrame, privileged_prefix: str = "/admin/",
+                                admin_role: str = "admin",
+                                max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Administrative actions (resource under ``/admin/``) by accounts the directory does not list as admins.
+
+    Privilege misuse or a stale grant: a standard employee, a leaver, a
+    service account or an account missing from the directory working on
+    administrative resources. Accounts missing from the directory get the
+    category ``unknown`` and no role; a name listed twice takes its least
+    entry. The directory is broadcast only when its size has been checked.
+    """
+    d = _directory_by_user(directory, ["category", "role"])
+    admin = ev.where(F.col("resource").startswith(privileged_prefix)).select(
+        "event_id", "timestamp_utc", "user_id", "action", "resource", "result")
+    joined = admin.join(joins.bounded_broadcast(d, max_broadcast_rows), "user_id", "left")
+    return (joined.where(F.col("role").isNull() | (F.col("role") != admin_role))
+            .select("event_id", "timestamp_utc", "user_id", F.coalesce("category", F.lit("unknown")).alias("category"),
+                    "role", "action", "resource", "result"))
+
+
+ADMIN_ACTIONS_BY_NON_ADMINS_SQL = """
+SELECT e.event_id, e.timestamp_utc, e.user_id, coalesce(d.category, 'unknown') AS category, d.role,
+       e.action, e.resource, e.result
+FROM audit_events e LEFT JOIN staff_directory d ON e.user_id = d.user_id
+WHERE starts_with(e.resource, '/admin/') AND (d.role IS NULL OR d.role <> 'admin')
+"""
+
+
 def user_profile(ev: DataFrame, top: int = 3) -> DataFrame:
     """Per account: total events, the ``top`` most common actions, off-hours and weekend counts.
 

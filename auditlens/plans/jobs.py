@@ -107,6 +107,8 @@ def enrich_users(spark, data_dir):
     return accounts.enrich_users(_ev(spark, data_dir), T.staff_directory(spark, data_dir))
 
 
+def admin_actions_by_non_admins(spark, data_dir):
+    return accounts.admin_actions_by_non_admins(_ev(spark, data_dir), T.staff_directory(spark, data_dir))
 def post_termination_activity(spark, data_dir):
     return accounts.post_termination_activity(_ev(spark, data_dir), T.staff_directory(spark, data_dir))
 

@@ -330,3 +330,30 @@ def test_conform_and_strict_validation(spark, tmp_path):
     assert ingest.write_events(ev, target, if_empty=True)
     assert not ingest.write_events(ev, target, if_empty=True)
     assert ingest.read_stored(spark, target).count() == 1
+
+
+def test_admin_actions_by_non_admins_edges(spark):
+    from auditlens.sources.tables import DIRECTORY_SCHEMA
+
+    ev = events(spark, [
+        {"user_id": "boss", "resource": "/admin/users", "action": "UPDATE"},
+        {"user_id": "clerk", "resource": "/admin/users", "action": "UPDATE"},
+        {"user_id": "twice", "resource": "/admin/roles", "action": "READ"},
+        {"user_id": "svc_backup", "resource": "/admin/backup", "action": "EXPORT"},
+        {"user_id": "stranger", "resource": "/admin/keys", "action": "READ"},
+        {"user_id": "clerk", "resource": "/administrator", "action": "READ"},
+        {"user_id": "clerk", "resource": None, "action": "READ"},
+        {"user_id": "clerk", "resource": "/api/admin/", "action": "READ"},
+    ])
+    directory = spark.createDataFrame([
+        ("boss", "B", "employee", "IT", "admin", None),
+        ("clerk", "C", "employee", "Registry", "standard", None),
+        # Listed twice: the least entry (admin before standard) decides.
+        ("twice", "T", "employee", "IT", "standard", None),
+        ("twice", "T", "employee", "IT", "admin", None),
+        ("svc_backup", "S", "service", None, None, None),
+    ], DIRECTORY_SCHEMA)
+    got = {(r.event_id, r.user_id, r.category, r.role)
+           for r in accounts.admin_actions_by_non_admins(ev, directory).collect()}
+    assert got == {("E0001", "clerk", "employee", "standard"), ("E0003", "svc_backup", "service", None),
+                   ("E0004", "stranger", "unknown", None)}

@@ -39,6 +39,7 @@ CASES = [
     ("ex_employee_events", accounts.EX_EMPLOYEE_EVENTS_SQL),
     ("ex_employee_summary", accounts.EX_EMPLOYEE_SUMMARY_SQL),
     ("enrich_users", accounts.ENRICH_USERS_SQL),
+    ("admin_actions_by_non_admins", accounts.ADMIN_ACTIONS_BY_NON_ADMINS_SQL),
     ("post_termination_activity", accounts.POST_TERMINATION_ACTIVITY_SQL),
     ("db_without_auth", access.DB_WITHOUT_AUTH_SQL),
     ("deletes_without_auth", access.DELETES_WITHOUT_AUTH_SQL),
