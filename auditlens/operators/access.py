@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions import numeric, timecols
 from auditlens.functions import predicates as P
+from auditlens.operators import joins
 
 DATABASE = "database"
 
@@ -138,3 +139,47 @@ SELECT user_id, day, events,
        ((200 * events * n + s) // (2 * s)) / 100.0 AS spike_ratio
 FROM w WHERE n > 0 AND events * n > 5 * s
 """
+
+
+def new_address_after_absence(ev: DataFrame, min_absence_days: int = 14,
+                              max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Events of an account, on its first UTC day back after an absence, from an address it never used before.
+
+    A return day is an active day at least ``min_absence_days`` after the
+    account's previous active day (``days_absent``). An event is from a new
+    address when no earlier event of the account (strictly earlier timestamp)
+    came from it; events with no address or account are left out. A dormant
+    account that comes back from an unfamiliar place is a classic sign of a
+    taken-over account.
+
+    The events are reduced twice with partial aggregations - to active days
+    per account and to the first use of each (account, address) pair - and
+    the few first uses that fall on return days are broadcast, after a row
+    count proves them small, to pick the matching events where they are read.
+    """
+    acct = ev.where(F.col("user_id").isNotNull())
+    days = acct.select("user_id", timecols.utc_date("timestamp_utc").alias("day")).distinct()
+    prev_day = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    back = (days.withColumn("days_absent", F.datediff("day", prev_day))
+            .where(F.col("days_absent") >= min_absence_days))
+    first_use = (acct.where(F.col("user_ip").isNotNull())
+                 .groupBy("user_id", "user_ip").agg(F.min("timestamp_utc").alias("timestamp_utc"))
+                 .withColumn("day", timecols.utc_date("timestamp_utc")))
+    hits = first_use.join(back, ["user_id", "day"]).select("user_id", "user_ip", "timestamp_utc", "days_absent")
+    matched = acct.join(joins.bounded_broadcast(hits, max_broadcast_rows), ["user_id", "user_ip", "timestamp_utc"])
+    return matched.select("event_id", "user_id", "user_ip", "timestamp_utc", "action", "resource", "days_absent")
+
+
+NEW_ADDRESS_AFTER_ABSENCE_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(timestamp_utc AT TIME ZONE 'UTC' AS DATE) AS day
+              FROM audit_events WHERE user_id IS NOT NULL),
+back AS (SELECT user_id, day, days_absent FROM (
+           SELECT user_id, day,
+                  CAST(date_diff('day', lag(day) OVER (PARTITION BY user_id ORDER BY day), day) AS INTEGER) AS days_absent
+           FROM days) WHERE days_absent >= 14)
+SELECT e.event_id, e.user_id, e.user_ip, e.timestamp_utc, e.action, e.resource, b.days_absent
+FROM audit_events e JOIN back b
+  ON e.user_id = b.user_id AND CAST(e.timestamp_utc AT TIME ZONE 'UTC' AS DATE) = b.day
+WHERE e.user_ip IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM audit_events p WHERE p.user_id = e.user_id AND p.user_ip = e.user_ip AND p.timestamp_utc < e.timestamp_utc)
+"""

@@ -57,6 +57,7 @@ def account_sessions(spark, data_dir): return sessions.account_sessions(_ev(spar
 def off_hours_sessions_by_role(spark, data_dir):
     return sessions.off_hours_sessions_by_role(_ev(spark, data_dir), T.staff_directory(spark, data_dir))
 def export_from_new_address(spark, data_dir): return exports.export_from_new_address(_ev(spark, data_dir))
+def new_address_after_absence(spark, data_dir): return access.new_address_after_absence(_ev(spark, data_dir))
 def burst_then_breach(spark, data_dir): return logins.burst_then_breach(_ev(spark, data_dir))
 
 

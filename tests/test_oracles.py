@@ -45,6 +45,7 @@ CASES = [
     ("deletes_without_auth", access.DELETES_WITHOUT_AUTH_SQL),
     ("db_without_recent_auth", access.DB_WITHOUT_RECENT_AUTH_SQL),
     ("dormant_then_active", access.DORMANT_THEN_ACTIVE_SQL),
+    ("new_address_after_absence", access.NEW_ADDRESS_AFTER_ABSENCE_SQL),
     ("multi_ip_users", network.MULTI_IP_USERS_SQL),
     ("rapid_ip_changes", network.RAPID_IP_CHANGES_SQL),
     ("ip_fingerprint", network.IP_FINGERPRINT_SQL),
@@ -119,3 +120,16 @@ def test_burst_then_breach_thresholds(spark, window_s, threshold):
     assert norm_rows(spark_rows(got)) == norm_rows(want)
     if window_s > 600:
         assert want
+
+
+@pytest.mark.parametrize("days", [1, 3])
+def test_new_address_after_absence_thresholds(spark, days):
+    from conftest import data_root
+    import os
+
+    from auditlens.sources import tables
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    got = access.new_address_after_absence(tables.audit_events(spark, data_dir), min_absence_days=days)
+    want = duck(data_dir).execute(access.NEW_ADDRESS_AFTER_ABSENCE_SQL.replace(">= 14", f">= {days}")).fetchall()
+    assert want and norm_rows(spark_rows(got)) == norm_rows(want)
