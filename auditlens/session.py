@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution with skew
 # handling, and no web UI.
@@ -71,3 +72,23 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set up for use.
+
+    That is the folder ``spark.checkpoint.dir`` names. Only a local session may
+    run without the setting; it then gets a temporary folder of its own.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured and spark.sparkContext.getCheckpointDir():
+        return configured
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    return ensure_checkpoint_dir(spark, configured or tempfile.mkdtemp(prefix="checkpoint-"))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the session's checkpoint folder, with its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
