@@ -9,6 +9,7 @@ from collections import defaultdict
 from functools import cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +23,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Texts whose pieces are encoded together, and pieces whose ids a task remembers for later texts.
-TOGETHER = 2000
-REMEMBERED = 400_000
+# Bytes of text whose pieces are encoded together, and pieces whose ids a task remembers for later texts.
+TOGETHER = 3_000_000
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,11 +39,11 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.byte = [ranks[bytes([b])] for b in range(256)]
-        self.of_pair = {(ranks[t[:i]], ranks[t[i:]]): rank for t, rank in ranks.items()
+        self.of_pair = {ranks[t[:i]] << 32 | ranks[t[i:]]: rank for t, rank in ranks.items()
                         for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
 
-    def encode(self, pieces: list[bytes]) -> list[list[int]]:
-        """Ids of every piece, by replaying the merges over all pieces together.
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of every piece as packed 32-bit numbers, by replaying the merges over all pieces together.
 
         The pieces lie behind one another in one array of tokens. An inverted
         index maps each merge to the positions where its pair stands. Merges
@@ -61,7 +62,7 @@ class Merges:
         after = list(range(1, len(tokens) + 1))
         before = list(range(-1, len(tokens) - 1))
         index: dict[int, list[int]] = defaultdict(list)
-        due = [of_pair.get(pair, -1) for pair in zip(tokens, tokens[1:])] + [-1]
+        due = [of_pair.get(a << 32 | b, -1) for a, b in zip(tokens, tokens[1:])] + [-1]
         for at, rank in enumerate(due):
             if rank >= 0:
                 index[rank].append(at)
@@ -77,7 +78,7 @@ class Merges:
                 tokens[at], tokens[gone], due[gone] = rank, -2, -1
                 right = after[at] = after[gone]
                 before[right] = at
-                new = due[at] = of_pair.get((rank, tokens[right]), -1)
+                new = due[at] = of_pair.get(rank << 32 | tokens[right], -1)
                 lowest = rank
                 if new >= 0:
                     if new not in index:
@@ -86,7 +87,7 @@ class Merges:
                     lowest = min(lowest, new)
                 left = before[at]
                 if left >= 0:
-                    new = due[left] = of_pair.get((tokens[left], rank), -1)
+                    new = due[left] = of_pair.get(tokens[left] << 32 | rank, -1)
                     if new >= 0:
                         if new not in index:
                             heapq.heappush(ranks, new)
@@ -97,11 +98,11 @@ class Merges:
                         heapq.heappush(ranks, rank)
                     index[rank].extend(places[n + 1:])
                     break
-        start, found = 0, []
-        for end in ends:
-            found.append([t for t in tokens[start:end - 1] if t >= 0])
-            start = end
-        return found
+        left_over = np.array(tokens, np.int32)
+        kept = left_over >= 0
+        stops = 4 * np.cumsum(kept)[np.array(ends, np.int64) - 1]
+        packed = left_over[kept].tobytes()
+        return [packed[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
 
 
 @cache
@@ -123,16 +124,16 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     def compute(column: pa.Array) -> pa.Array:
         merges, split = _merges(table), regex.compile(PIECES).findall
         ids, ends = [], [0]
-        for start in range(0, len(column), TOGETHER):
-            pieces = [split(t.as_py() or "") for t in column[start:start + TOGETHER]]
+        for part in texts.portions(column, column, TOGETHER):
+            pieces = [split(t.as_py() or "") for t in part]
             if len(known) > REMEMBERED:
                 known.clear()
             new = list(set(chain.from_iterable(pieces)) - known.keys())
             known.update(zip(new, merges.encode([p.encode("utf-8", "surrogatepass") for p in new])))
             for own in pieces:
-                ids.append(pa.array(list(chain.from_iterable(map(known.__getitem__, own))), pa.int32()))
-                ends.append(ends[-1] + len(ids[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays([pa.array([], pa.int32()), *ids]))
+                ids.append(b"".join(map(known.__getitem__, own)))
+                ends.append(ends[-1] + len(ids[-1]) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return compute.asNondeterministic()(text)  # computed once though used often
 

@@ -45,6 +45,20 @@ class Units(dict):
         return Units, ([w for w, u in sorted(self.items(), key=lambda x: x[1]) if 0 < u <= OWN],)
 
 
+class Codes(dict):
+    """Numbers for look-up tables: a common word's place in the list of them, else the list's length plus the word's unit."""
+
+    def __init__(self, common: dict[str, int], units: Units):
+        super().__init__(common)
+        self.common, self.units = common, units
+
+    def __missing__(self, word: str) -> int:
+        return len(self.common) + self.units[word]
+
+    def __reduce__(self):
+        return Codes, (self.common, self.units)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -219,7 +233,7 @@ def unit_totals(counts: DataFrame, units: Units) -> dict[int, tuple[int, int]]:
     return {unit: (n, v) for unit, n, v in rows}  # a row per unit
 
 
-def score_texts(docs: DataFrame, train: DataFrame, known: int = 100_000, fit_on: int = 1200) -> DataFrame:
+def score_texts(docs: DataFrame, train: DataFrame, known: int = 1_000_000, fit_on: int = 1200) -> DataFrame:
     """Log10-likelihood of each text of ``docs`` (``id, text``) under models of ``train`` (``id, text``).
 
     Returns ``id, n_tokens, n_known, train_tokens, base_score, score``.
@@ -227,18 +241,22 @@ def score_texts(docs: DataFrame, train: DataFrame, known: int = 100_000, fit_on:
     recurrent model's probability of each token's unit, given all before it,
     times the word's smoothed frequency inside its unit. All of ``train`` is
     counted; the network is fitted on at most about ``fit_on`` of its texts.
-    Counts of the ``known`` most frequent words go to every task; other words,
-    none of which makes up more than 1 / ``known`` of all, are joined with the
-    whole table of counts. Null counts as an empty text, which is an end token.
+    Counts of words that make up more than 1 / ``known`` of all tokens, fewer
+    than ``known`` words, go to every task; the other words, none of which is
+    frequent enough to fill a task, are joined with the table of counts. Null counts as an empty text, which is an end token.
     """
     counts = checkpointed(word_counts(train))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = {r.word: r.n for r in counts.orderBy(F.desc("n"), "word").limit(known).collect()}
-    units = Units([w for w in top if w != END])
-    inside = unit_totals(counts, units)
-    scale = {u: np.log10(n + 0.5 * (v + 1)) for u, (n, v) in inside.items()}
-    frequent = {w: float(np.log10(n + 0.5)) for w, n in top.items()}
-    single = set(range(units.own))
+    common = counts.where(F.col("n") * known > F.lit(total)).collect()  # fewer than ``known`` rows
+    common.sort(key=lambda r: (-r.n, r.word))
+    units = Units([r.word for r in common if r.word != END])
+    codes = Codes({r.word: i for i, r in enumerate(common)}, units)
+    scale = np.full(CLASSES * MEMBERS, np.log10(0.5))
+    for unit, (n, v) in unit_totals(counts, units).items():
+        scale[unit] = np.log10(n + 0.5 * (v + 1))
+    unit_of = np.array([*(units[r.word] for r in common), *range(CLASSES * MEMBERS)], np.int64)
+    base_of = np.array([*(np.log10(r.n + 0.5) for r in common), *[0.0] * CLASSES * MEMBERS])
+    within_of = np.where(unit_of <= OWN, 0.0, base_of - scale[unit_of])  # a word with its own unit is certain there
 
     def to_units(batches):
         for batch in batches:
@@ -251,18 +269,17 @@ def score_texts(docs: DataFrame, train: DataFrame, known: int = 100_000, fit_on:
 
     def score(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                own, rare, base, within, seen = [], [], [], [], []
+            for part in texts.portions(batch, batch.column(1), 8_000_000):
+                own, rare, seen, base, within = [], [], [], [], []
                 for text in part.column(1):
                     tokens = words(text.as_py())
-                    numbers = [units[w] for w in tokens]
-                    own.append(np.array(numbers, np.int64))
-                    rare.append([w for w in tokens if w not in frequent])
-                    base.append(sum(frequent[w] for w in tokens if w in frequent))
-                    seen.append(len(tokens) - len(rare[-1]))
-                    within.append(sum((frequent.get(w, 0.0) - scale.get(u, np.log10(0.5)))
-                                      for w, u in zip(tokens, numbers) if u not in single))
+                    code = np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens))
+                    unknown = np.flatnonzero(code >= len(common)).tolist()
+                    own.append(unit_of[code])
+                    rare.append([tokens[i] for i in unknown])
+                    seen.append(len(tokens) - len(unknown))
+                    base.append(base_of[code].sum())
+                    within.append(within_of[code].sum())
                 value = log_likelihood(model, own) / np.log(10)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(u) for u in own], pa.int64()), pa.array(seen, pa.int64()),

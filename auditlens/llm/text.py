@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +54,16 @@ def keep_ids(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     wanted = ids.select(F.col(column).alias("_wanted_id"))
     found = docs.join(wanted, docs[key].eqNullSafe(wanted["_wanted_id"]), "left_semi")
     return found.dropDuplicates([key])
+
+
+def portions(rows: pa.RecordBatch | pa.Array, texts: pa.Array, most_bytes: int) -> Iterator:
+    """``rows`` in slices whose ``texts`` have about ``most_bytes`` together; a longer text is a slice of its own."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        size = text.as_buffer().size if text.is_valid else 0
+        if held + size > most_bytes and i > start:
+            yield rows.slice(start, i - start)
+            start, held = i, 0
+        held += size
+    if len(texts) > start:
+        yield rows.slice(start)
