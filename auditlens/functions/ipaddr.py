@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 DEFAULT_INTERNAL_NETWORKS = ("10.0.0.0/8", "192.168.0.0/16")
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 _H = "[0-9a-fA-F]{1,4}"
 # Pure hex IPv6 forms (RFC 4291 text), one alternative per position of "::".
 IPV6_HEX_PATTERN = (
@@ -39,9 +39,9 @@ IPV6_HEX_PATTERN = (
         rf"({_H}:){{1,2}}(:{_H}){{1,5}}",
         rf"{_H}:(:{_H}){{1,6}}",
         rf":((:{_H}){{1,7}}|:)",
-    ]) + ")$"
+    ]) + r")\z"
 )
-_EMBEDDED_V4 = rf"^(.*:){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+_EMBEDDED_V4 = rf"^(.*:){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def _c(c) -> Column:
@@ -50,8 +50,8 @@ def _c(c) -> Column:
 
 def _v4_to_hex(col: Column) -> Column:
     """Replace a trailing dotted IPv4 inside IPv6 text by two hex groups."""
-    head = F.regexp_extract(col, r"^(.*:)[0-9.]+$", 1)
-    quad = F.split(F.regexp_extract(col, r"^.*:([0-9.]+)$", 1), r"\.")
+    head = F.regexp_extract(col, r"^(.*:)[0-9.]+\z", 1)
+    quad = F.split(F.regexp_extract(col, r"^.*:([0-9.]+)\z", 1), r"\.")
     byte = lambda i: F.lpad(F.conv(quad.getItem(i), 10, 16), 2, "0")
     return F.concat(head, byte(0), byte(1), F.lit(":"), byte(2), byte(3))
 
@@ -170,7 +170,7 @@ def cidr_parts(cidr) -> tuple[Column, Column, Column]:
     length_text = F.when(c.contains("/"), F.substring_index(c, "/", -1))
     fam = ip_family(addr)
     max_len = F.when(fam == "v4", F.lit(32)).when(fam == "v6", F.lit(128))
-    length = F.when(length_text.rlike(r"^[0-9]{1,3}$"), length_text.cast("int")).otherwise(max_len)
+    length = F.when(c.contains("/"), F.when(length_text.rlike(r"^[0-9]{1,3}\z"), length_text.cast("int"))).otherwise(max_len)
     valid = fam.isNotNull() & (length <= max_len) & (length >= 0)
     bits = ip_bits(addr)
     return (F.when(valid, fam), F.when(valid, length), F.when(valid, F.substring(bits, 1, length)))

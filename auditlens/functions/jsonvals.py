@@ -16,13 +16,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def single(text) -> Column:
+    """The text if it is exactly one JSON value, else null: readers stop after the first value and ignore the rest."""
+    t = _c(text)
+    return F.when(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, t)
+
+
 def json_path(key: str) -> str:
     """A JSONPath selecting one top-level member by exact name."""
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")
@@ -31,7 +37,7 @@ def json_path(key: str) -> str:
 
 def top_level_keys(details="details") -> Column:
     """Array of top-level keys, null when the text is not a JSON object."""
-    return F.json_object_keys(_c(details))
+    return F.json_object_keys(single(details))
 
 
 def has_key(key: str, details="details") -> Column:
@@ -40,7 +46,7 @@ def has_key(key: str, details="details") -> Column:
 
 def raw_value(key: str, details="details") -> Column:
     """The key's value as text (strings unquoted, nested values as JSON), null for JSON null."""
-    return F.get_json_object(_c(details), json_path(key))
+    return F.get_json_object(single(details), json_path(key))
 
 
 def whole_number(key: str, details="details") -> Column:
@@ -68,7 +74,7 @@ def string_value(key: str, details="details") -> Column:
 def number_value(key: str, details="details") -> Column:
     """The key's value as a double when it is a JSON number, else null (strings, booleans, objects)."""
     schema = T.StructType([T.StructField(key, T.DoubleType())])
-    parsed = F.from_json(_c(details), schema, {"allowNonNumericNumbers": "false"})
+    parsed = F.from_json(single(details), schema, {"allowNonNumericNumbers": "false"})
     return parsed.getField(key)
 
 

@@ -180,10 +180,11 @@ def write_log_streams(logs: DataFrame, path: str, mode: str = "append") -> None:
 def write_events(events: DataFrame, path: str, if_empty: bool = False) -> bool:
     """Append stored events, partitioned by UTC date so time-scoped reads prune folders.
 
-    With ``if_empty`` nothing is written when ``path`` already holds a table;
+    With ``if_empty`` nothing is written when ``path`` already holds a row;
     returns whether rows were written.
     """
-    if if_empty and table_exists(events.sparkSession, path):
+    spark = events.sparkSession
+    if if_empty and table_exists(spark, path) and not read_stored(spark, path).isEmpty():
         return False
     (events.withColumn("event_date", timecols.utc_date("timestamp_utc"))
      .write.mode("append").partitionBy("event_date").parquet(path))
@@ -235,11 +236,9 @@ def load_batch(raw: DataFrame, stored: DataFrame, target_path: str, quarantine_p
     ``if_empty`` the load is skipped (returning None) when ``stored`` holds any
     row, for one-time initial loads.
     """
-    spark = raw.sparkSession
     if if_empty and not stored.isEmpty():
         return None
     report = load_reconciliation(raw, stored).first()
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    reject_invalid_records(raw).write.mode("overwrite").partitionBy("batch_file").parquet(quarantine_path)
+    reject_invalid_records(raw).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_file").parquet(quarantine_path)
     write_events(new_events(raw, stored), target_path)
     return report

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions import ipaddr, timecols
 from auditlens.operators import joins, ordering
-from auditlens.session import checkpoint_root
+from auditlens.session import checkpoint_root, checkpointed
 
 INTERNAL = ipaddr.DEFAULT_INTERNAL_NETWORKS
 
@@ -144,92 +144,47 @@ def watchlist_events(ev: DataFrame, watchlist: DataFrame,
 
 
 def prepared_ranges(ranges: DataFrame) -> DataFrame:
-    """Valid networks with family, prefix length and prefix bits."""
+    """One row per valid network, that of the lowest CIDR text: family, prefix length, prefix bits and label."""
     fam, length, prefix = ipaddr.cidr_parts("cidr")
-    return (ranges.select("cidr", "category", "location", fam.alias("family"), length.alias("prefix_len"),
-                          prefix.alias("prefix"))
-            .where(F.col("family").isNotNull()))
+    net = F.struct("cidr", "category", "location")
+    return (ranges.select(fam.alias("family"), length.alias("prefix_len"), prefix.alias("prefix"), net.alias("net"))
+            .where(F.col("family").isNotNull() & F.col("prefix_len").isNotNull())
+            .groupBy("family", "prefix_len", "prefix").agg(F.min("net").alias("net")))
 
 
-def with_network(ev: DataFrame, ranges: DataFrame, max_inline_ranges: int = 512) -> DataFrame:
+def with_network(ev: DataFrame, ranges: DataFrame, max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``cidr``, ``category`` and ``location`` of each event's most specific known network.
 
-    The longest prefix of the same family wins; equal lengths go to the lower
-    CIDR text. A small network table (checked by a bounded fetch) becomes one
-    conditional expression evaluated in the scan, with no join or shuffle at
-    all. A larger one is matched by an equi-join on (family, prefix length,
-    prefix bits) over the distinct addresses, then joined back on the address.
+    The longest prefix of the same family wins; equal networks go to the lower
+    CIDR text, and text that is not a network matches nothing. Events are
+    joined once per prefix length that occurs (at most 162), on the address's
+    leading bits, with the networks broadcast where their number allows it.
     """
-    fetched = ranges.select("cidr", "category", "location").limit(max_inline_ranges + 1).collect()
-    if len(fetched) <= max_inline_ranges:
-        # The address is parsed once per row inside a one-element generator, so a
-        # filter on the label that the optimizer pushes down re-reads the parsed
-        # columns instead of re-parsing the address in every branch.
-        parsed = F.inline(F.array(F.struct(
-            ipaddr.ipv4_number("user_ip").alias("_v4"),
-            F.when(F.col("user_ip").contains(":"), ipaddr.ip_bits("user_ip")).alias("_v6"))))
-        addressed = ev.select("*", parsed)
-        labelled = addressed.withColumn("_net", _inline_network_label(fetched)).drop("_v4", "_v6")
-    else:
-        labelled = ev.join(_best_networks(ev, prepared_ranges(ranges)), "user_ip", "left")
-    return labelled.withColumns({"cidr": F.col("_net.cidr"), "category": F.col("_net.category"),
-                                 "location": F.col("_net.location")}).drop("_net")
+    networks = checkpointed(prepared_ranges(ranges))
+    lengths = sorted(((r.prefix_len, r.family) for r in networks.select("prefix_len", "family").distinct().collect()), reverse=True)
+    small = joins.fits(ranges, max_broadcast_rows)
+    # The address is parsed once per row inside a one-element generator.
+    parsed = F.inline(F.array(F.struct(
+        ipaddr.ipv4_number("user_ip").alias("_v4"), F.when(F.col("user_ip").contains(":"), ipaddr.ip_bits("user_ip")).alias("_v6"))))
+    labelled, found = ev.select("*", parsed), []
+    for length, family in lengths:
+        own = networks.where((F.col("family") == family) & (F.col("prefix_len") == length))
+        if family == "v4":
+            key, bits = F.shiftright("_v4", 32 - length), F.coalesce(F.conv("prefix", 2, 10).cast("long"), F.lit(0).cast("long"))
+        else:
+            key, bits = F.substring("_v6", 1, length), F.col("prefix")
+        name = f"_{family}_{length}"
+        own = own.select(bits.alias(f"{name}_key"), F.col("net").alias(name))
+        labelled = labelled.join(F.broadcast(own) if small else own, key == F.col(f"{name}_key"), "left").drop(f"{name}_key")
+        found.append(F.col(name))
+    nothing = F.lit(None).cast("struct<cidr:string,category:string,location:string>")
+    labelled = labelled.withColumn("_net", F.coalesce(*found, nothing))
+    return labelled.select(*ev.columns, "_net.cidr", "_net.category", "_net.location")
 
 
-def classify_ips(ev: DataFrame, ranges: DataFrame, max_inline_ranges: int = 512) -> DataFrame:
+def classify_ips(ev: DataFrame, ranges: DataFrame) -> DataFrame:
     """Label each event's address with its most specific known network: CIDR, category and location."""
-    return with_network(ev.select("event_id", "user_ip"), ranges, max_inline_ranges).select(
-        "event_id", "user_ip", "cidr", "category", "location")
-
-
-def _parse_network(cidr):
-    """(family, prefix length, network number) of CIDR text, or None when it is not a network."""
-    import ipaddress
-
-    if cidr is None or cidr != cidr.strip():
-        return None
-    try:
-        net = ipaddress.ip_network(cidr, strict=False)
-    except ValueError:
-        return None
-    return ("v4" if net.version == 4 else "v6", net.prefixlen, int(net.network_address))
-
-
-def _inline_network_label(rows) -> "F.Column":
-    """One conditional expression over ``_v4``/``_v6`` choosing the most specific of a few known networks.
-
-    IPv4 networks compare the address number shifted by the host bits; IPv6
-    networks compare prefix bits, computed only for IPv6 text.
-    """
-    parsed = [(p, r) for r in rows if (p := _parse_network(r["cidr"])) is not None]
-    parsed.sort(key=lambda pr: (-pr[0][1], pr[1]["cidr"]))
-    v4, v6 = F.col("_v4"), F.col("_v6")
-    label = F.lit(None).cast("struct<cidr:string,category:string,location:string>")
-    for (family, length, number), r in reversed(parsed):
-        if family == "v4":
-            hit = F.shiftright(v4, 32 - length) == F.lit(number >> (32 - length))
-        else:
-            prefix = format(number, "0128b")[:length]
-            hit = F.substring(v6, 1, length) == F.lit(prefix) if length else v6.isNotNull()
-        value = F.struct(F.lit(r["cidr"]).alias("cidr"), F.lit(r["category"]).cast("string").alias("category"),
-                         F.lit(r["location"]).cast("string").alias("location"))
-        label = F.when(hit, value).otherwise(label)
-    return label
-
-
-def _best_networks(ev: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Most specific network per distinct address by equi-join on prefix bits."""
-    lengths = prepared.groupBy("family").agg(F.sort_array(F.collect_set("prefix_len")).alias("lens"))
-    addrs = (ev.select("user_ip").where(F.col("user_ip").isNotNull()).distinct()
-             .select("user_ip", ipaddr.ip_family("user_ip").alias("family"), ipaddr.ip_bits("user_ip").alias("bits"))
-             .where(F.col("family").isNotNull()))
-    probes = (addrs.join(F.broadcast(lengths), "family")
-              .select("user_ip", "family", F.explode("lens").alias("prefix_len"), "bits")
-              .withColumn("prefix", F.expr("substring(bits, 1, prefix_len)")))
-    matched = probes.join(prepared, ["family", "prefix_len", "prefix"])
-    rank = F.struct((-F.col("prefix_len")).alias("l"), F.col("cidr").alias("c"))
-    net = F.struct("cidr", "category", "location")
-    return matched.groupBy("user_ip").agg(F.min_by(net, rank).alias("_net"))
+    return with_network(ev.select("event_id", "user_ip"), ranges)
 
 
 def activity_by_location(ev: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -3,17 +3,20 @@
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the tables
 as ``<name>.parquet`` (see :mod:`auditlens.sources.tables`), and uses the
 analysis' default parameters. Nothing is computed until the caller acts on
-the result.
+the result, except for size checks, bounded fetches and the jobs that write: those
+store their result below the session's checkpoint folder and return what was written.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.operators import (access, accounts, exports, ingest, investigate, logins, logs, network, profile,
                                  sessions, sketches)
 from auditlens.plans import dashboard
-from auditlens.session import prepare_session
+from auditlens.session import prepare_session, scratch_path, shared_root
 from auditlens.sources import tables as T
 
 
@@ -149,9 +152,24 @@ def heavy_hitter_ips(spark, data_dir): return sketches.heavy_hitter_ips(_ev(spar
 def reject_invalid_records(spark, data_dir): return ingest.reject_invalid_records(_raw(spark, data_dir))
 def normalize_timestamps(spark, data_dir): return ingest.normalize_timestamps(_raw(spark, data_dir))
 def timestamp_mismatches(spark, data_dir): return ingest.timestamp_mismatches(_ev(spark, data_dir))
-def load_audit_batch(spark, data_dir): return ingest.new_events(_raw(spark, data_dir), _ev(spark, data_dir))
 def load_reconciliation(spark, data_dir): return ingest.load_reconciliation(_raw(spark, data_dir), _ev(spark, data_dir))
-def publish_log_streams(spark, data_dir): return ingest.to_log_lines(_ev(spark, data_dir))
+
+
+def load_audit_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw batch into a fresh table, with its rejects beside it, and return the rows it added."""
+    shared_root(spark)
+    folder = scratch_path(spark, "load")
+    events = os.path.join(folder, "events")
+    ingest.load_batch(_raw(spark, data_dir), _ev(spark, data_dir), events, os.path.join(folder, "rejected"))
+    return ingest.read_stored(spark, events)
+
+
+def publish_log_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored events as log streams and return the written entries."""
+    shared_root(spark)
+    folder = scratch_path(spark, "log-streams")
+    ingest.write_log_streams(ingest.to_log_lines(_ev(spark, data_dir)), folder)
+    return spark.read.schema(T.LOG_SCHEMA).parquet(folder).select(*T.LOG_COLUMNS)
 
 
 # Dashboard

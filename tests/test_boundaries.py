@@ -291,7 +291,7 @@ def test_classify_longest_prefix_and_families(spark):
                                     ("2001:db8::/32", "test6", None), ("0.0.0.0/0", "any4", "world")],
                                    "cidr string, category string, location string")
     inline = {r.user_ip: r.cidr for r in network.classify_ips(ev, ranges).collect()}
-    joined = {r.user_ip: r.cidr for r in network.classify_ips(ev, ranges, max_inline_ranges=1).collect()}
+    joined = {r.user_ip: r.cidr for r in network.with_network(ev, ranges, max_broadcast_rows=1).collect()}
     want = {"10.0.0.5": "10.0.0.0/28", "10.0.0.16": "10.0.0.0/8", "2001:db8::1": "2001:db8::/32",
             "8.8.8.8": "0.0.0.0/0", "unknown": None, None: None}
     assert inline == want and joined == want
@@ -357,3 +357,33 @@ def test_admin_actions_by_non_admins_edges(spark):
            for r in accounts.admin_actions_by_non_admins(ev, directory).collect()}
     assert got == {("E0001", "clerk", "employee", "standard"), ("E0003", "svc_backup", "service", None),
                    ("E0004", "stranger", "unknown", None)}
+
+
+def test_networks_by_number_of_ranges(spark):
+    """Labels do not depend on how many networks are known; text that is no network matches nothing."""
+    ev = spark.createDataFrame([("a", "10.0.0.5"), ("b", "10.9.0.1"), ("c", "10.0.0.5\n"), ("d", None), ("e", "2001:db8::1")],
+                               "event_id string, user_ip string")
+    known = [("10.0.0.0/8", "internal"), ("10.0.0.0/24", "server"), ("10.0.0.5/x", "bad"), ("10.0.0.0/255.0.0.0", "bad"),
+             ("2001:db8::/32", "v6")]
+    for more in (0, 600, 5000):
+        rows = [(c, k, None) for c, k in known] + [(f"172.{i // 256}.{i % 256}.0/24", "other", None) for i in range(more)]
+        ranges = spark.createDataFrame(rows, "cidr string, category string, location string")
+        found = {r.event_id: r.category for r in network.classify_ips(ev, ranges).collect()}
+        assert found == {"a": "server", "b": "internal", "c": None, "d": None, "e": "v6"}
+
+
+def test_lines_must_be_one_json_object(spark):
+    lines = ['{"a": "1"}', '{"a": "1"} oops', '{"a": "1"}{"b": "2"}', "plain", "[1]"]
+    entries = spark.createDataFrame([("s", "t", l) for l in lines], "source_system string, source_type string, line string") \
+        .withColumn("ts", F.current_timestamp())
+    assert [r.parse_error for r in logs.extract_fields(entries, ["a"]).collect()] == [False, True, True, True, True]
+    assert logs.where_fields(entries, a="1").count() == 1
+
+
+def test_trailing_counts_at_any_step(spark):
+    seconds = [1, 600, 999, 1000, 1001, 3300, 3599, 3600, 7200]
+    entries = spark.createDataFrame([("s", dt.datetime.fromtimestamp(x, dt.timezone.utc)) for x in seconds], "source_system string, ts timestamp")
+    for length, step in ((3600, 1000), (300, 3600), (3600, 3600)):
+        want = {t: n for t in range(0, 20_000, step) if (n := sum(t - length < x <= t for x in seconds))}
+        got = {int(r.t.timestamp()): r.entries for r in logs.trailing_counts(entries, length, step).collect()}
+        assert got == want

@@ -15,7 +15,7 @@ import pytest
 
 from auditlens.plans import jobs
 
-from conftest import data_root, norm_rows, spark_rows
+from audit_tables import data_root, norm_rows, spark_rows
 
 FOLDERS = ["sf0.01", "odd"]
 

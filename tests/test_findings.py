@@ -12,7 +12,7 @@ from auditlens.functions import predicates as P
 from auditlens.operators import access, accounts, exports, investigate, logins, network
 from auditlens.sources import tables
 
-from conftest import data_root
+from audit_tables import data_root
 
 
 @pytest.fixture(scope="module")

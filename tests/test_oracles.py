@@ -7,7 +7,7 @@ import pytest
 from auditlens.operators import access, accounts, exports, investigate, logins, logs, network, profile
 from auditlens.plans import dashboard, jobs
 
-from conftest import duck, norm_rows, spark_rows
+from audit_tables import duck, norm_rows, spark_rows
 
 CASES = [
     ("events_by_source", profile.EVENTS_BY_SOURCE_SQL),
@@ -76,7 +76,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, name, sql, folder):
-    from conftest import data_root
+    from audit_tables import data_root
     import os
 
     data_dir = os.path.join(data_root(), folder)
@@ -92,7 +92,7 @@ def test_matches_sql(spark, name, sql, folder):
 
 @pytest.mark.parametrize("threshold", [1, 2])
 def test_failed_then_success_thresholds(spark, threshold):
-    from conftest import data_root
+    from audit_tables import data_root
     import os
 
     from auditlens.sources import tables
@@ -107,7 +107,7 @@ def test_failed_then_success_thresholds(spark, threshold):
 
 @pytest.mark.parametrize("window_s,threshold", [(600, 1), (600, 2), (259_200, 2)])
 def test_burst_then_breach_thresholds(spark, window_s, threshold):
-    from conftest import data_root
+    from audit_tables import data_root
     import os
 
     from auditlens.sources import tables
@@ -124,7 +124,7 @@ def test_burst_then_breach_thresholds(spark, window_s, threshold):
 
 @pytest.mark.parametrize("days", [1, 3])
 def test_new_address_after_absence_thresholds(spark, days):
-    from conftest import data_root
+    from audit_tables import data_root
     import os
 
     from auditlens.sources import tables

@@ -9,7 +9,7 @@ import pytest
 
 from auditlens.plans import jobs
 
-from conftest import data_root
+from audit_tables import data_root
 
 # The heavy-hitter sketch runs Arrow batches through pandas on purpose.
 PYTHON_ALLOWED = {"heavy_hitter_ips"}
@@ -53,7 +53,8 @@ def test_scope_pushes_time_and_system_filters(spark):
     assert "EqualTo(source_system,DC-CORE-01)" in plan or "In(source_system, [DC-CORE-01])" in plan
 
 
-def test_small_networks_need_no_join(spark):
+def test_small_networks_do_not_shuffle_events(spark):
     df = jobs.classify_ips(spark, os.path.join(data_root(), "sf0.001"))
     plan = plan_text(df)
-    assert "Join" not in plan and "Exchange" not in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "Exchange hashpartitioning" not in plan

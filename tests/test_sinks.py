@@ -12,7 +12,7 @@ from auditlens.operators import ingest
 from auditlens.plans import dashboard, jobs
 from auditlens.sources import tables
 
-from conftest import data_root, norm_rows, spark_rows
+from audit_tables import data_root, norm_rows, spark_rows
 
 
 def test_log_streams_round_trip_and_order(spark, tmp_path):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from auditlens.operators import logins, network, sessions
 from auditlens.sources.tables import EVENT_SCHEMA
 
-from conftest import norm_rows, spark_rows
+from audit_tables import norm_rows, spark_rows
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 HOT_IP = "203.0.113.66"
