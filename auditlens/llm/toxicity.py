@@ -97,7 +97,7 @@ def fit_words(rows: list[list[int]], toxic: np.ndarray, size: int, changes: dict
     return weight[:-1], float(weight[-1])
 
 
-def learn_toxicity(labelled: DataFrame, terms: tuple[str, ...] = IDENTITY_TERMS, features: int = 4000, most: int = 30_000,
+def learn_toxicity(labelled: DataFrame, terms: tuple[str, ...] = IDENTITY_TERMS, features: int = 4000, most: int = 50_000,
                    penalty: float = 1.0) -> WordModel:
     """Learn from ``labelled`` (``id``, ``text``, ``toxic`` 0 or 1).
 
@@ -138,12 +138,20 @@ def toxicity(text: Column, model: WordModel) -> Column:
     return compute(text)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 40_000) -> DataFrame:
+    """``id, text, toxic`` of at most about ``most`` documents (``doc_id, text``) that ``labels`` (``doc_id, toxic``) covers.
+
+    The bound lets the labels go to the documents, so no text is shuffled.
+    """
+    chosen = texts.bounded_sample(labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()), "doc_id", most)
+    return (docs.join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int").alias("toxic"))), "doc_id")
+            .select(F.col("doc_id").alias("id"), "text", "toxic"))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its toxicity; learned from the labelled documents outside the held-out third."""
     docs = texts.documents(spark, data_dir).select("doc_id", "text")
-    labels = texts.read_table(spark, data_dir, "labels").where(F.col("toxic").isin(0, 1) & (texts.remainder("doc_id", 3) != 1))
-    labelled = (docs.join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
-                .select(F.col("doc_id").alias("id"), "text", "toxic"))
+    labels = texts.read_table(spark, data_dir, "labels").where(texts.remainder("doc_id", 3) != 1)
     scored = docs.select("doc_id", (texts.remainder("doc_id", 3) == 1).alias("held_out"),
-                         toxicity(F.col("text"), learn_toxicity(labelled)).alias("score"))
+                         toxicity(F.col("text"), learn_toxicity(labelled_texts(docs, labels))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
