@@ -232,15 +232,17 @@ def count_matching(ev: DataFrame, ip: str = "203.0.113.13", conditions: dict | N
 def flag_events(ev: DataFrame) -> DataFrame:
     """Every event with failure, off-hours and repeated-address flags.
 
-    Address counts are aggregated first (partial per task), then joined back;
-    adaptive execution splits the join if one address dominates.
+    An address is repeated unless it was seen once, so the counts keep the one
+    event of every such address, and events are matched by id. Ids are unique:
+    an address that dominates the table never gathers in one task.
     """
-    repeated = (ev.where(F.col("user_ip").isNotNull()).groupBy("user_ip").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select("user_ip", F.lit(True).alias("_rep")))
-    joined = ev.select("event_id", "result", "hour_utc", "user_ip").join(repeated, "user_ip", "left")
+    single = (ev.where(F.col("user_ip").isNotNull()).groupBy("user_ip")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("event_id").alias("event_id"))
+              .where(F.col("_n") == 1).select("event_id", F.lit(True).alias("_once")))
+    joined = ev.select("event_id", "result", "hour_utc", "user_ip").join(single, "event_id", "left")
     return joined.select("event_id", F.coalesce(F.col("result") == "FAILURE", F.lit(False)).alias("is_failure"),
                          F.coalesce(P.off_hours(), F.lit(False)).alias("is_off_hours"),
-                         F.coalesce("_rep", F.lit(False)).alias("is_repeated_ip"))
+                         (F.col("user_ip").isNotNull() & F.col("_once").isNull()).alias("is_repeated_ip"))
 
 
 FLAG_EVENTS_SQL = """

@@ -152,17 +152,15 @@ def prepared_ranges(ranges: DataFrame) -> DataFrame:
             .groupBy("family", "prefix_len", "prefix").agg(F.min("net").alias("net")))
 
 
-def with_network(ev: DataFrame, ranges: DataFrame, max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Add ``cidr``, ``category`` and ``location`` of each event's most specific known network.
+def _containing_networks(ev: DataFrame, prepared: DataFrame, small: bool) -> tuple[DataFrame, list]:
+    """Add one column per prefix length with ``net`` of the network of that length that holds the address.
 
-    The longest prefix of the same family wins; equal networks go to the lower
-    CIDR text, and text that is not a network matches nothing. Events are
-    joined once per prefix length that occurs (at most 162), on the address's
-    leading bits, with the networks broadcast where their number allows it.
+    ``prepared`` has one row per network. Returns the events and the columns,
+    longest prefix first. Events are joined once per prefix length that occurs
+    (at most 162), on the address's leading bits; ``small`` networks are broadcast.
     """
-    networks = checkpointed(prepared_ranges(ranges))
+    networks = checkpointed(prepared)
     lengths = sorted(((r.prefix_len, r.family) for r in networks.select("prefix_len", "family").distinct().collect()), reverse=True)
-    small = joins.fits(ranges, max_broadcast_rows)
     # The address is parsed once per row inside a one-element generator.
     parsed = F.inline(F.array(F.struct(
         ipaddr.ipv4_number("user_ip").alias("_v4"), F.when(F.col("user_ip").contains(":"), ipaddr.ip_bits("user_ip")).alias("_v6"))))
@@ -177,6 +175,17 @@ def with_network(ev: DataFrame, ranges: DataFrame, max_broadcast_rows: int = joi
         own = own.select(bits.alias(f"{name}_key"), F.col("net").alias(name))
         labelled = labelled.join(F.broadcast(own) if small else own, key == F.col(f"{name}_key"), "left").drop(f"{name}_key")
         found.append(F.col(name))
+    return labelled, found
+
+
+def with_network(ev: DataFrame, ranges: DataFrame, max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Add ``cidr``, ``category`` and ``location`` of each event's most specific known network.
+
+    The longest prefix of the same family wins; equal networks go to the lower
+    CIDR text, and text that is not a network matches nothing. The networks
+    are broadcast where their number allows it.
+    """
+    labelled, found = _containing_networks(ev, prepared_ranges(ranges), joins.fits(ranges, max_broadcast_rows))
     nothing = F.lit(None).cast("struct<cidr:string,category:string,location:string>")
     labelled = labelled.withColumn("_net", F.coalesce(*found, nothing))
     return labelled.select(*ev.columns, "_net.cidr", "_net.category", "_net.location")
@@ -187,6 +196,30 @@ def classify_ips(ev: DataFrame, ranges: DataFrame) -> DataFrame:
     return with_network(ev.select("event_id", "user_ip"), ranges)
 
 
+def network_at_event_time(ev: DataFrame, assignments: DataFrame,
+                          max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Label each event's address with the network assignment that was valid on the event's UTC day.
+
+    Both ends of a period count, and one without an end still lasts. The
+    longest prefix with a valid assignment wins, then the latest start, then
+    the lower CIDR text. A network carries all of its periods, latest first, so
+    an event meets each network once however often it was assigned anew.
+    """
+    fam, length, prefix = ipaddr.cidr_parts("cidr")
+    # Ascending order of the negated start puts the latest assignment first.
+    period = F.struct((-F.unix_date("valid_from")).alias("_latest_first"), "cidr", "valid_from", "valid_to", "category", "location")
+    prepared = (assignments.select(fam.alias("family"), length.alias("prefix_len"), prefix.alias("prefix"), period.alias("_period"))
+                .where(F.col("family").isNotNull() & F.col("prefix_len").isNotNull())
+                .groupBy("family", "prefix_len", "prefix").agg(F.sort_array(F.collect_set("_period")).alias("net")))
+    dated = ev.select("event_id", "user_ip", timecols.utc_date("timestamp_utc").alias("_day"))
+    labelled, found = _containing_networks(dated, prepared, joins.fits(assignments, max_broadcast_rows))
+    valid = lambda p: (p.valid_from <= F.col("_day")) & (p.valid_to.isNull() | (p.valid_to >= F.col("_day")))
+    current = [F.get(F.filter(periods, valid), 0) for periods in found]
+    nothing = F.lit(None).cast("struct<_latest_first:int,cidr:string,valid_from:date,valid_to:date,category:string,location:string>")
+    return labelled.withColumn("_net", F.coalesce(*current, nothing)).select(
+        "event_id", "user_ip", "_net.cidr", "_net.valid_from", "_net.category", "_net.location")
+
+
 def activity_by_location(ev: DataFrame, ranges: DataFrame) -> DataFrame:
     """Map dataset: events and distinct addresses per location (null for unknown) and account."""
     located = with_network(ev.select("user_id", "user_ip"), ranges)

@@ -10,16 +10,21 @@ store their result below the session's checkpoint folder and return what was wri
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.operators import (access, accounts, exports, ingest, investigate, logins, logs, network, profile,
-                                 sessions, sketches)
+from auditlens.operators import (access, accounts, exports, ingest, investigate, logins, logs, network, packets, profile,
+                                 reviews, sessions, sketches, trail)
 from auditlens.plans import dashboard
 from auditlens.session import prepare_session, scratch_path, shared_root
 from auditlens.sources import tables as T
 
 
+# Names the environment variable with the secret behind the tokens of review packets.
+REVIEW_SECRET_ENV = "REVIEW_SECRET"
+
+
 def _ev(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     return T.audit_events(spark, data_dir)
@@ -86,6 +91,10 @@ def watchlist_events(spark, data_dir):
     return network.watchlist_events(_ev(spark, data_dir), T.ip_watchlist(spark, data_dir))
 
 
+def network_at_event_time(spark, data_dir):
+    return network.network_at_event_time(_ev(spark, data_dir), T.ip_assignments(spark, data_dir))
+
+
 def classify_ips(spark, data_dir):
     return network.classify_ips(_ev(spark, data_dir), T.ip_ranges(spark, data_dir))
 
@@ -117,6 +126,14 @@ def post_termination_activity(spark, data_dir):
     return accounts.post_termination_activity(_ev(spark, data_dir), T.staff_directory(spark, data_dir))
 
 
+def account_review(spark, data_dir):
+    return reviews.account_review(_ev(spark, data_dir), T.staff_directory(spark, data_dir))
+
+
+def team_outliers(spark, data_dir):
+    return reviews.team_outliers(_ev(spark, data_dir), T.staff_teams(spark, data_dir))
+
+
 # Access without authentication, dormancy
 def db_without_auth(spark, data_dir): return access.db_without_auth(_ev(spark, data_dir))
 def deletes_without_auth(spark, data_dir): return access.deletes_without_auth(_ev(spark, data_dir))
@@ -142,6 +159,20 @@ def flag_events(spark, data_dir): return investigate.flag_events(_ev(spark, data
 def filter_events(spark, data_dir): return investigate.filter_events(_ev(spark, data_dir))
 
 
+def review_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all events as packets for outside review and return them.
+
+    Tokens stay the same between runs that share the secret in ``REVIEW_SECRET``;
+    without it every run has its own.
+    """
+    configured = os.environ.get(REVIEW_SECRET_ENV)
+    secret = configured.encode() if configured else secrets.token_bytes(32)
+    shared_root(spark)
+    folder = scratch_path(spark, "review-packets")
+    packets.write_packets(packets.review_packets(_ev(spark, data_dir), secret), folder)
+    return packets.read_packets(spark, folder)
+
+
 # Estimates
 def approx_distinct_users_daily(spark, data_dir): return sketches.approx_distinct_users_daily(_ev(spark, data_dir))
 def duration_percentiles(spark, data_dir): return sketches.duration_percentiles(_ev(spark, data_dir))
@@ -155,6 +186,15 @@ def timestamp_mismatches(spark, data_dir): return ingest.timestamp_mismatches(_e
 def load_reconciliation(spark, data_dir): return ingest.load_reconciliation(_raw(spark, data_dir), _ev(spark, data_dir))
 
 
+def audit_trail_gaps(spark, data_dir): return trail.audit_trail_gaps(_ev(spark, data_dir), _raw(spark, data_dir))
+
+
+def restore_events_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the event table from the log streams in a fresh folder, unreadable lines beside it, and return it."""
+    shared_root(spark)
+    return trail.restore_events(_logs(spark, data_dir), scratch_path(spark, "restored-events"))
+
+
 def load_audit_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw batch into a fresh table, with its rejects beside it, and return the rows it added."""
     shared_root(spark)

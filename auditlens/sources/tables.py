@@ -11,6 +11,8 @@ Tables:
 * ``staff_directory`` - accounts known to HR and IT.
 * ``ip_ranges`` - known networks in CIDR text with category and location.
 * ``ip_watchlist`` - addresses under watch.
+* ``ip_assignments`` - networks with the period in which each assignment was valid.
+* ``staff_teams`` - the team and manager of accounts.
 """
 
 from __future__ import annotations
@@ -73,6 +75,12 @@ RANGES_SCHEMA = T.StructType([T.StructField("cidr", S), T.StructField("category"
 WATCHLIST_SCHEMA = T.StructType([T.StructField("user_ip", S), T.StructField("listed_on", T.DateType()),
                                  T.StructField("note", S)])
 
+ASSIGNMENTS_SCHEMA = T.StructType([T.StructField("cidr", S), T.StructField("category", S),
+                                   T.StructField("location", S), T.StructField("valid_from", T.DateType()),
+                                   T.StructField("valid_to", T.DateType())])
+
+TEAMS_SCHEMA = T.StructType([T.StructField("user_id", S), T.StructField("team", S), T.StructField("manager_id", S)])
+
 SCHEMAS = {
     "audit_events": EVENT_SCHEMA,
     "audit_raw": RAW_SCHEMA,
@@ -80,6 +88,8 @@ SCHEMAS = {
     "staff_directory": DIRECTORY_SCHEMA,
     "ip_ranges": RANGES_SCHEMA,
     "ip_watchlist": WATCHLIST_SCHEMA,
+    "ip_assignments": ASSIGNMENTS_SCHEMA,
+    "staff_teams": TEAMS_SCHEMA,
 }
 
 
@@ -116,6 +126,14 @@ def ip_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ip_watchlist")
 
 
+def ip_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ip_assignments")
+
+
+def staff_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "staff_teams")
+
+
 def read_event_files(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
     """Read source event files: a JSON array per file, or JSON Lines when ``lines``.
 

@@ -19,7 +19,8 @@ def data_root() -> str:
     return root
 
 
-TABLES = ["audit_events", "audit_raw", "log_lines", "staff_directory", "ip_ranges", "ip_watchlist"]
+TABLES = ["audit_events", "audit_raw", "log_lines", "staff_directory", "ip_ranges", "ip_watchlist", "ip_assignments",
+          "staff_teams"]
 
 
 def duck(data_dir: str):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from auditlens.operators import access, accounts, exports, investigate, logins, logs, network, profile
+from auditlens.operators import access, accounts, exports, investigate, logins, logs, network, profile, reviews, trail
 from auditlens.plans import dashboard, jobs
 
 from audit_tables import duck, norm_rows, spark_rows
@@ -70,6 +70,9 @@ CASES = [
     ("line_contains", logs.LINE_CONTAINS_SQL),
     ("count_over_time", logs.COUNT_OVER_TIME_SQL),
     ("latest_logs", logs.LATEST_LOGS_SQL),
+    ("account_review", reviews.ACCOUNT_REVIEW_SQL),
+    ("team_outliers", reviews.TEAM_OUTLIERS_SQL),
+    ("audit_trail_gaps", trail.AUDIT_TRAIL_GAPS_SQL),
 ]
 
 
