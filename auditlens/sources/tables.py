@@ -148,11 +148,25 @@ def read_event_files(spark: SparkSession, path: str, lines: bool = False) -> Dat
     if not lines:
         reader = reader.option("multiLine", True)
     df = reader.json(path)
-    df = df.withColumn("batch_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-    # Position within a file: monotonically_increasing_id is ordered within a task,
-    # and each file that is not split is read by one task.
+    placed = df.select("*", F.col("_metadata.file_name").alias("batch_file"), F.col("_metadata.file_block_start").alias("_block"))
+    return number_records(placed)
+
+
+def number_records(df: DataFrame) -> DataFrame:
+    """Number the records of each ``batch_file`` from 0 in file order, given the start ``_block`` of each one's split.
+
+    Call it on rows as they were read. Records are numbered inside their
+    split, and a split starts where the counts of the earlier ones end, so a
+    large file stays spread over many tasks.
+    """
     from pyspark.sql import Window
-    pos = F.monotonically_increasing_id()
-    df = df.withColumn("_pos", pos)
-    w = Window.partitionBy("batch_file").orderBy("_pos")
-    return df.withColumn("record_no", F.row_number().over(w) - 1).select(RAW_SCHEMA.fieldNames())
+    from pyspark.sql import functions as F
+
+    # Ids rise within a task, and a split is read by one task.
+    read = df.withColumn("_pos", F.monotonically_increasing_id())
+    inside = F.row_number().over(Window.partitionBy("batch_file", "_block").orderBy("_pos")) - 1
+    earlier = Window.partitionBy("batch_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = df.groupBy("batch_file", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        "batch_file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    numbered = read.withColumn("_inside", inside).join(starts, ["batch_file", "_block"])
+    return numbered.withColumn("record_no", (F.col("_start") + F.col("_inside")).cast("long")).select(RAW_SCHEMA.fieldNames())
