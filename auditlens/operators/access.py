@@ -60,7 +60,7 @@ WHERE e.source_type = 'database' AND e.action = 'DELETE' AND NOT EXISTS (
 """
 
 
-def db_without_recent_auth(ev: DataFrame, lookback_s: int = 7200, bucket_s: int = 86_400) -> DataFrame:
+def db_without_recent_auth(ev: DataFrame, lookback_s: int = 7200, bucket_s: int = 600) -> DataFrame:
     """Database events with no successful login by the account in ``[t - lookback_s, t]``, with the last login.
 
     An as-of lookup computed in two levels so that a very active account does

@@ -14,7 +14,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.operators import (access, accounts, exports, ingest, investigate, logins, logs, network, packets, profile,
+from auditlens.operators import (access, accounts, exports, incidents as grouping, ingest, investigate, logins, logs, network, packets, profile,
                                  reviews, sessions, sketches, trail)
 from auditlens.plans import dashboard
 from auditlens.session import prepare_session, scratch_path, shared_root
@@ -150,6 +150,10 @@ def persons_of_interest(spark, data_dir):
     return investigate.persons_of_interest(findings(spark, data_dir))
 
 
+def incidents(spark, data_dir):
+    return grouping.incidents(findings(spark, data_dir), _ev(spark, data_dir))
+
+
 def timeline(spark, data_dir): return investigate.timeline(_ev(spark, data_dir))
 def user_result_crosstab(spark, data_dir): return investigate.user_result_crosstab(_ev(spark, data_dir))
 def crosstab_counts(spark, data_dir): return investigate.crosstab(_ev(spark, data_dir), "user_id", "source_system")
