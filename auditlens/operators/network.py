@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions import ipaddr, timecols
-from auditlens.operators import joins, ordering
-from auditlens.session import checkpoint_root, checkpointed
+from auditlens.operators import graph, joins
+from auditlens.session import checkpointed
 
 INTERNAL = ipaddr.DEFAULT_INTERNAL_NETWORKS
 
@@ -29,22 +29,27 @@ FROM audit_events WHERE user_ip IS NOT NULL GROUP BY user_id HAVING count(DISTIN
 def _next_event_pairs(df: DataFrame, value: str, max_gap_s: int, bucket_s: int) -> DataFrame:
     """Pair each event of an account with its next one (by time, then id) when the gap is below ``max_gap_s``.
 
-    Returns ``user_id, event_id1, t1, v1, event_id2, t2, v2, gap_us`` for pairs whose ``value`` differs.
+    Events are ordered within (account, time bucket). The last event of a
+    bucket is followed by the first of the account's next one, which the small
+    table of each bucket's first and last event tells. Returns ``user_id,
+    event_id1, t1, v1, event_id2, t2, v2, gap_us`` for pairs whose ``value`` differs.
     """
-    spread = ordering.with_time_buckets(df, "timestamp_utc", bucket_s, carry_s=max_gap_s, direction="backward")
-    w = Window.partitionBy("user_id", "_bucket").orderBy("timestamp_utc", "event_id")
-    nxt = F.lead(F.struct(F.col("event_id").alias("e"), F.col("timestamp_utc").alias("t"),
-                          F.col(value).alias("v"))).over(w)
-    paired = spread.withColumn("_next", nxt).where(F.col("_home") & F.col("_next").isNotNull())
-    gap_us = F.unix_micros(F.col("_next.t")) - F.unix_micros(F.col("timestamp_utc"))
-    return (paired.withColumn("gap_us", gap_us)
-            .where((F.col("gap_us") < max_gap_s * timecols.MICROS_PER_SECOND) & (F.col(value) != F.col("_next.v")))
-            .select("user_id", F.col("event_id").alias("event_id1"), F.col("timestamp_utc").alias("t1"),
-                    F.col(value).alias("v1"), F.col("_next.e").alias("event_id2"), F.col("_next.t").alias("t2"),
+    event = F.struct(F.col("timestamp_utc").alias("t"), F.col("event_id").alias("e"), F.col(value).alias("v"))
+    bucket = F.floor(F.unix_micros("timestamp_utc") / F.lit(bucket_s * timecols.MICROS_PER_SECOND))
+    placed = df.select("user_id", bucket.alias("_bucket"), event.alias("_event")).repartition("user_id", "_bucket")
+    inside = Window.partitionBy("user_id", "_bucket").orderBy("_event")
+    across = Window.partitionBy("user_id").orderBy("_bucket")
+    ends = placed.groupBy("user_id", "_bucket").agg(F.min("_event").alias("_first"), F.max("_event").alias("_event"))
+    pairs = (placed.select("user_id", "_event", F.lead("_event").over(inside).alias("_next"))
+             .unionByName(ends.select("user_id", "_event", F.lead("_first").over(across).alias("_next"))))
+    return (pairs.withColumn("gap_us", F.unix_micros("_next.t") - F.unix_micros("_event.t"))
+            .where((F.col("gap_us") < max_gap_s * timecols.MICROS_PER_SECOND) & (F.col("_event.v") != F.col("_next.v")))
+            .select("user_id", F.col("_event.e").alias("event_id1"), F.col("_event.t").alias("t1"),
+                    F.col("_event.v").alias("v1"), F.col("_next.e").alias("event_id2"), F.col("_next.t").alias("t2"),
                     F.col("_next.v").alias("v2"), "gap_us"))
 
 
-def rapid_ip_changes(ev: DataFrame, max_gap_s: int = 3600, bucket_s: int = 6 * 3600) -> DataFrame:
+def rapid_ip_changes(ev: DataFrame, max_gap_s: int = 3600, bucket_s: int = 600) -> DataFrame:
     """Consecutive events of an account from different addresses less than ``max_gap_s`` apart.
 
     Null-address events are dropped first, so they never break a pair.
@@ -228,7 +233,7 @@ def activity_by_location(ev: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def location_changes(ev: DataFrame, ranges: DataFrame, max_gap_s: int = 3600,
-                     bucket_s: int = 6 * 3600) -> DataFrame:
+                     bucket_s: int = 600) -> DataFrame:
     """Consecutive events of an account from different known locations less than ``max_gap_s`` apart."""
     located = (with_network(ev.select("event_id", "user_id", "timestamp_utc", "user_ip"), ranges)
                .where(F.col("location").isNotNull()).select("event_id", "user_id", "timestamp_utc", "location"))
@@ -238,47 +243,24 @@ def location_changes(ev: DataFrame, ranges: DataFrame, max_gap_s: int = 3600,
                         F.floor(F.col("gap_us") / F.lit(timecols.MICROS_PER_SECOND)).cast("long").alias("gap_seconds"))
 
 
-def shared_ip_account_groups(ev: DataFrame, internal_networks=INTERNAL, max_rounds: int = 10_000) -> DataFrame:
+def shared_ip_account_groups(ev: DataFrame, internal_networks=INTERNAL) -> DataFrame:
     """Accounts linked, directly or through others, by using the same external addresses.
 
-    Connected components of the account-address graph by alternating min-label
-    propagation: an address takes the least label of its accounts, an account
-    the least label of its addresses, until nothing changes. Only (account,
-    address) edges are shuffled - never pairs of accounts - and each round's
-    labels are checkpointed to the shared checkpoint folder to cut lineage.
-
-    Edges are stored partitioned by account and labels come out of an
-    aggregation by account, so joining them needs no shuffle; each account's
-    previous label rides along in the same aggregation, so whether anything
-    changed is read from the checkpointed labels alone, without another join.
-    A round costs three shuffles: to addresses, to addresses again for the
-    join, and back to accounts.
+    Connected components of the account-address graph, so accounts are never
+    paired. A group is named for its least account. Group totals are stored
+    before they are joined back: adaptive execution may then split the join at
+    a group that holds most accounts.
     """
-    spark = ev.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (ev.where(_external(internal_networks)).select("user_id", "user_ip").distinct()
-             .repartition(parts, "user_id").checkpoint())
-    labels = (edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
-              .repartition(parts, "user_id").checkpoint())
-    for _ in range(max_rounds):
-        with_label = edges.join(labels, "user_id")
-        ip_label = with_label.groupBy("user_ip").agg(F.min("label").alias("ip_label"))
-        new_labels = (with_label.join(ip_label, "user_ip").groupBy("user_id")
-                      .agg(F.min("ip_label").alias("label"), F.min("label").alias("_old"))
-                      .repartition(parts, "user_id").checkpoint())
-        changed = new_labels.where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = new_labels.select("user_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("account groups did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    ip_users = edges.groupBy("user_ip").agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("user_id"))
-    shared = (ip_users.where(F.col("n") >= 2).join(labels, "user_id")
-              .groupBy("label").agg(F.count(F.lit(1)).alias("shared_ips")))
-    out = (labels.join(sizes, "label").where(F.col("group_size") >= 2)
-           .join(shared, "label", "left")
-           .select("user_id", F.col("label").alias("group_id"), "group_size",
-                   F.coalesce("shared_ips", F.lit(0)).cast("long").alias("shared_ips")))
-    return out
+    edges = checkpointed(ev.where(_external(internal_networks)).select("user_id", "user_ip").distinct())
+    # Account nodes sort before address nodes, so the least node of a component is an account.
+    account, address = F.concat(F.lit("a"), "user_id"), F.concat(F.lit("b"), "user_ip")
+    nodes = checkpointed(graph.connected_components(edges.select(account.alias("a"), address.alias("b"))))
+    users = F.count(F.lit(1)).alias("_users")
+    used = edges.groupBy("user_ip").agg(users).select(address.alias("node"), "_users")
+    is_account = F.col("node").startswith("a")
+    totals = checkpointed(nodes.join(used, "node", "left").groupBy("component").agg(
+        F.count_if(is_account).alias("group_size"), F.count_if(F.col("_users") >= 2).alias("shared_ips"))
+        .where(F.col("group_size") >= 2))
+    return nodes.where(is_account).join(totals, "component").select(
+        F.expr("substring(node, 2)").alias("user_id"), F.expr("substring(component, 2)").alias("group_id"),
+        "group_size", "shared_ips")
