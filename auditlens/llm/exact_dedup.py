@@ -92,8 +92,13 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, the one with the least id; columns as given."""
-    return texts.keep_ids(docs, exact_groups(docs, id_col, text_col).where("kept").select("id"), id_col)
+    """``docs`` with one row of each group of equal texts, the one with the least id; columns as given.
+
+    Different texts all stay, also where their rows share an id or have none.
+    """
+    stay = exact_groups(docs, id_col, text_col).where("kept").select(F.xxhash64("id", "sha256").alias("_row_key"))
+    digest = F.sha2(normalised(F.col(text_col)), 256)
+    return texts.keep_rows(docs, stay, F.xxhash64(F.col(id_col).cast("long"), digest), id_col)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,27 +142,41 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
             .sortWithinPartitions("places", "bytes").mapInArrow(_links(max_bits), "a long, b long"))
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A hash that tells rows apart by id and text."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col))
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
                 max_bits: int = 2) -> DataFrame:
     """One row per document: ``id``, ``print`` and ``component``, the least id it reaches over linked fingerprints.
 
     Equal fingerprints are linked, too, so all texts without words form one
-    group. Only one id per distinct fingerprint enters the index. Rows without
-    an id take part and get the least id of their group, null if it has none.
+    group. Only one id per distinct fingerprint enters the index: ``first_id``,
+    the least. Rows without an id get the least id of their fingerprint's
+    group; a fingerprint that only such rows have is linked with no other, and
+    its component is null. ``row_key`` tells apart rows that share an id.
     """
-    rows = checkpointed(docs.select(F.col(id_col).cast("long").alias("id"), fingerprints(F.col(text_col), width).alias("print")))
+    rows = checkpointed(docs.select(F.col(id_col).cast("long").alias("id"), fingerprints(F.col(text_col), width).alias("print"),
+                                    row_key(id_col, text_col).alias("row_key")))
     distinct = checkpointed(rows.groupBy("print").agg(F.min("id").alias("first_id")))
     links = near_links(distinct.where("first_id is not null").select("print", F.col("first_id").alias("id")), max_bits)
     groups = checkpointed(distinct.join(connected_components(links), F.col("first_id") == F.col("node"), "left")
-                          .select("print", F.coalesce("component", "first_id").alias("component")))
-    return rows.join(groups, "print").select("id", "print", "component")
+                          .select("print", "first_id", F.coalesce("component", "first_id").alias("component")))
+    return rows.join(groups, "print").select("id", "print", "component", "first_id", "row_key")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
                      max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the least id; columns as given."""
+    """``docs`` with one document of each group of near-duplicates, the one with the least id; columns as given.
+
+    Where rows with different fingerprints share that id, or have no id, one
+    row of each fingerprint stays.
+    """
     groups = near_groups(docs, id_col, text_col, width, max_bits)
-    return texts.keep_ids(docs, groups.where(F.col("id").eqNullSafe(F.col("component"))).select("id"), id_col)
+    least = F.col("id").eqNullSafe(F.col("first_id")) & F.col("first_id").eqNullSafe(F.col("component"))
+    stay = groups.where(least).groupBy("print").agg(F.min("row_key").alias("_row_key")).select("_row_key")
+    return texts.keep_rows(docs, stay, row_key(id_col, text_col), id_col)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

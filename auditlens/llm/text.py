@@ -44,16 +44,16 @@ def bounded_sample(rows: DataFrame, key: str, most: int, seed: int = 7) -> DataF
     return rows.where(share < F.lit(int(1_000_000 * most / total) + 1)).limit(most + most // 4)
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is in the one column of ``ids``, each id once; columns as given.
+def keep_rows(docs: DataFrame, wanted: DataFrame, row_key: Column, id_col: str) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is in the column ``_row_key`` of ``wanted``; columns as given.
 
-    A null id matches a null one. The join and the removal of repeated ids
-    share one exchange of the documents.
+    ``row_key`` is a hash of a row's id and content, so rows that share an id,
+    or have none, are told apart by their texts. Rows alike in both count as
+    one. The join and the removal of repeated rows share one exchange of the
+    documents.
     """
-    column = ids.columns[0]
-    wanted = ids.select(F.col(column).alias("_wanted_id"))
-    found = docs.join(wanted, docs[key].eqNullSafe(wanted["_wanted_id"]), "left_semi")
-    return found.dropDuplicates([key])
+    keyed = docs.withColumn("_row_key", row_key)
+    return keyed.join(wanted, "_row_key", "left_semi").dropDuplicates(["_row_key", id_col]).drop("_row_key")
 
 
 def portions(rows: pa.RecordBatch | pa.Array, texts: pa.Array, most_bytes: int) -> Iterator:

@@ -60,6 +60,16 @@ def test_near_groups_of_odd_rows(spark):
     assert simhash.drop_near_copies(table(spark, [])).count() == 0
 
 
+def test_different_texts_stay_though_they_share_an_id_or_have_none(spark):
+    texts = [prose(i, 60) for i in range(300, 306)]
+    rows = [(i, t, "en", "a", 1) for i, t in zip([7, 7, None, None, None, 8], texts)]
+    copies = [(7, texts[0], "en", "a", 1), (9, texts[2], "en", "a", 1), (3, texts[5], "en", "a", 1)]
+    for drop in (exact_dedup.drop_exact_copies, simhash.drop_near_copies):
+        kept = drop(table(spark, rows + copies, extra=True)).collect()
+        assert sorted(r.text for r in kept) == sorted(texts), drop.__name__
+        assert {r.text: r.doc_id for r in kept}[texts[5]] == 3 and {r.text: r.doc_id for r in kept}[texts[2]] == 9
+
+
 def test_repeats_match_brute_force(spark):
     shared, length = prose(1, 60), 100
     texts = [prose(2, 50) + shared + prose(3, 50), shared[:250], "ab" * 300, prose(4, 90), prose(4, 89), None, "", "é" * 99, prose(5, 5)]
