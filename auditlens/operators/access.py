@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions import numeric, timecols
 from auditlens.functions import predicates as P
 from auditlens.operators import joins
+from auditlens.session import checkpointed
 
 DATABASE = "database"
 
@@ -69,26 +70,18 @@ def db_without_recent_auth(ev: DataFrame, lookback_s: int = 7200, bucket_s: int
     bucket; the latest login of all earlier buckets comes from a running
     maximum over the small per-(account, bucket) login table.
     """
-    step = F.lit(bucket_s * timecols.MICROS_PER_SECOND)
-    bucket = F.floor(F.unix_micros("timestamp_utc") / step)
-    logins = ev.where(P.successful_login()).select("user_id", "timestamp_utc", F.lit(True).alias("_login"),
-                                                   F.lit(None).cast("string").alias("event_id"),
-                                                   F.lit(None).cast("string").alias("action"),
-                                                   F.lit(None).cast("string").alias("resource"))
-    db = ev.where(F.col("source_type") == DATABASE).select("user_id", "timestamp_utc", F.lit(False).alias("_login"),
-                                                           "event_id", "action", "resource")
-    both = logins.unionByName(db).withColumn("_bucket", bucket)
+    bucket = F.floor(F.unix_micros("timestamp_utc") / F.lit(bucket_s * timecols.MICROS_PER_SECOND))
+    database = F.col("source_type") == DATABASE
+    login = P.successful_login() & F.col("user_id").isNotNull()
+    both = ev.where(database | login).select("event_id", "user_id", "timestamp_utc", "action", "resource", database.alias("_db"),
+                                             F.when(login, F.col("timestamp_utc")).alias("_login"), bucket.alias("_bucket"))
     w = (Window.partitionBy("user_id", "_bucket").orderBy(F.unix_micros("timestamp_utc"))
          .rangeBetween(Window.unboundedPreceding, 0))
-    in_bucket = both.withColumn("_last_in_bucket", F.max(F.when(F.col("_login"), F.col("timestamp_utc"))).over(w))
-    per_bucket = logins.groupBy("user_id", bucket.alias("_bucket")).agg(F.max("timestamp_utc").alias("_bucket_max"))
-    db_buckets = db.select("user_id", bucket.alias("_bucket")).distinct().withColumn(
-        "_bucket_max", F.lit(None).cast("timestamp"))
-    wb = Window.partitionBy("user_id").orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
-    earlier = (per_bucket.unionByName(db_buckets)
-               .withColumn("_earlier_max", F.max("_bucket_max").over(wb))
-               .groupBy("user_id", "_bucket").agg(F.max("_earlier_max").alias("_earlier_max")))
-    rows = in_bucket.where(~F.col("_login")).join(earlier, ["user_id", "_bucket"], "left")
+    in_bucket = both.withColumn("_last_in_bucket", F.max("_login").over(w))
+    wb = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (both.groupBy("user_id", "_bucket").agg(F.max("_login").alias("_bucket_max"))
+               .select("user_id", "_bucket", F.max("_bucket_max").over(wb).alias("_earlier_max")))
+    rows = in_bucket.where("_db").join(earlier, ["user_id", "_bucket"], "left")
     last_login = F.greatest("_last_in_bucket", "_earlier_max")
     limit = F.unix_micros("timestamp_utc") - F.lit(lookback_s * timecols.MICROS_PER_SECOND)
     return (rows.withColumn("last_login", last_login)
@@ -112,17 +105,38 @@ def daily_counts(ev: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
+def _with_baseline(daily: DataFrame, lookback: int) -> DataFrame:
+    """``daily`` with number and total of the account's previous ``lookback`` active days in ``_n`` and ``_sum``."""
+    w = Window.partitionBy("user_id").orderBy("day").rowsBetween(-lookback, -1)
+    return (daily.withColumn("_n", F.count(F.lit(1)).over(w))
+            .withColumn("_sum", F.coalesce(F.sum("events").over(w), F.lit(0)).cast("long")))
+
+
+def _spike(factor: int) -> Column:
+    return (F.col("_n") > 0) & (F.col("events") * F.col("_n") > F.lit(factor) * F.col("_sum"))
+
+
+def flagged_days(ev: DataFrame, lookback: int = 7, factor: int = 5) -> DataFrame:
+    """Account-days that ``db_without_auth`` or ``dormant_then_active`` reports: ``user_id, day, without_auth, spike``.
+
+    Both tests read one aggregation of the events.
+    """
+    daily = ev.groupBy("user_id", timecols.utc_date("timestamp_utc").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("source_type") == DATABASE).alias("_db"),
+        F.count_if(P.successful_login()).alias("_logins"))
+    return (_with_baseline(daily, lookback)
+            .select("user_id", "day", ((F.col("_db") > 0) & (F.col("_logins") == 0)).alias("without_auth"),
+                    _spike(factor).alias("spike"))
+            .where("without_auth or spike"))
+
+
 def dormant_then_active(ev: DataFrame, lookback: int = 7, factor: int = 5) -> DataFrame:
     """Days on which an account had more than ``factor`` times the mean of its previous ``lookback`` active days.
 
     The test is exact in integers, ``events * n > factor * sum``; a first active
     day never qualifies. The window runs over the per-day table, not raw events.
     """
-    daily = daily_counts(ev)
-    w = Window.partitionBy("user_id").orderBy("day").rowsBetween(-lookback, -1)
-    prev = (daily.withColumn("_n", F.count(F.lit(1)).over(w))
-            .withColumn("_sum", F.coalesce(F.sum("events").over(w), F.lit(0)).cast("long")))
-    spikes = prev.where((F.col("_n") > 0) & (F.col("events") * F.col("_n") > F.lit(factor) * F.col("_sum")))
+    spikes = _with_baseline(daily_counts(ev), lookback).where(_spike(factor))
     return (spikes.select("user_id", "day", "events",
                           numeric.rounded_ratio("_sum", "_n").alias("baseline_7d"),
                           numeric.rounded_ratio(F.col("events") * F.col("_n"), F.col("_sum")).alias("spike_ratio"))
@@ -154,8 +168,8 @@ def new_address_after_absence(ev: DataFrame, min_absence_days: int = 14,
 
     The events are reduced twice with partial aggregations - to active days
     per account and to the first use of each (account, address) pair - and
-    the few first uses that fall on return days are broadcast, after a row
-    count proves them small, to pick the matching events where they are read.
+    the few first uses that fall on return days are stored and broadcast, after
+    a row count proves them small, to pick the matching events where they are read.
     """
     acct = ev.where(F.col("user_id").isNotNull())
     days = acct.select("user_id", timecols.utc_date("timestamp_utc").alias("day")).distinct()
@@ -165,7 +179,7 @@ def new_address_after_absence(ev: DataFrame, min_absence_days: int = 14,
     first_use = (acct.where(F.col("user_ip").isNotNull())
                  .groupBy("user_id", "user_ip").agg(F.min("timestamp_utc").alias("timestamp_utc"))
                  .withColumn("day", timecols.utc_date("timestamp_utc")))
-    hits = first_use.join(back, ["user_id", "day"]).select("user_id", "user_ip", "timestamp_utc", "days_absent")
+    hits = checkpointed(first_use.join(back, ["user_id", "day"]).select("user_id", "user_ip", "timestamp_utc", "days_absent"))
     matched = acct.join(joins.bounded_broadcast(hits, max_broadcast_rows), ["user_id", "user_ip", "timestamp_utc"])
     return matched.select("event_id", "user_id", "user_ip", "timestamp_utc", "action", "resource", "days_absent")
 

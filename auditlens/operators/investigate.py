@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from auditlens.functions import ipaddr, jsonvals, numeric, timecols
 from auditlens.functions import predicates as P
 from auditlens.operators import access, accounts, exports, joins, logins, network, ordering
+from auditlens.session import checkpointed
 
 # Risk grade of each detection rule in the evidence table.
 RULE_RISK = {
@@ -29,9 +31,24 @@ RULE_RISK = {
 LARGE_EXPORT_ROWS = 1000
 
 
-def _evidence(rule: str, df: DataFrame, ts: str = "timestamp_utc") -> DataFrame:
-    return df.select(F.lit(rule).alias("rule"), F.lit(RULE_RISK[rule]).alias("risk"), "event_id", "user_id",
-                     F.col(ts).alias("timestamp_utc"))
+def _flagged_days(ev: DataFrame, wanted: set[str]) -> DataFrame:
+    """Account-days that rules on whole days flag: ``user_id, _day, _without_auth, _spike, _hours``.
+
+    ``_hours`` lists the hours whose exports belong to a recurring run.
+    """
+    none = {"_without_auth": F.lit(False), "_spike": F.lit(False), "_hour": F.lit(None).cast("int")}
+    parts = []
+    if wanted & {"db_without_auth", "dormant_spike"}:
+        days = access.flagged_days(ev)
+        parts.append(days.select("user_id", F.col("day").alias("_day"), F.col("without_auth").alias("_without_auth"),
+                                 F.col("spike").alias("_spike"), none["_hour"].alias("_hour")))
+    if "recurring_export" in wanted:
+        parts.append(exports.export_runs(ev).select(
+            "user_id", F.explode(F.sequence("first_day", "last_day")).alias("_day"), none["_without_auth"].alias("_without_auth"),
+            none["_spike"].alias("_spike"), F.col("hour_utc").cast("int").alias("_hour")))
+    return (reduce(DataFrame.unionByName, parts).groupBy("user_id", "_day")
+            .agg(F.bool_or("_without_auth").alias("_without_auth"), F.bool_or("_spike").alias("_spike"),
+                 F.collect_set("_hour").alias("_hours")))
 
 
 def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
@@ -40,71 +57,54 @@ def findings(ev: DataFrame, watchlist: DataFrame, rules=None) -> DataFrame:
     Group-level rules contribute the events of their flagged groups: the
     database events of each user-day without login, all events of each spike
     day, and the exports of each recurring run's hour and days. The flagged
-    user-days of both day rules form one small table; when its count is
-    proven small it is broadcast and the events are matched where they are
-    read, in one scan and without shuffling the event table. Beyond the bound
-    it is a shuffle join. ``rules`` limits the table to some rules (default:
-    all of ``RULE_RISK``).
+    user-days are computed once and stored. All rules but bursts and address
+    changes then label the events in a single scan, to which the flagged days
+    and the watchlist are broadcast when their counts are proven small; beyond
+    the bound they meet in shuffle joins. ``rules`` limits the table to some
+    rules (default: all of ``RULE_RISK``).
     """
     wanted = set(RULE_RISK) if rules is None else set(rules)
     unknown = wanted - set(RULE_RISK)
     if unknown:
         raise ValueError(f"unknown rules: {sorted(unknown)}")
-    parts = []
-    if "failed_login_burst" in wanted:
-        bursts = logins.failed_login_bursts(ev, keep=("user_id",))
-        parts.append(_evidence("failed_login_burst", bursts))
-    # Rules that test one event at a time share a single scan.
-    large = F.coalesce(jsonvals.has_key(exports.ROWS_EXPORTED)
-                       & (jsonvals.whole_number(exports.ROWS_EXPORTED) > LARGE_EXPORT_ROWS), F.lit(False))
-    row_rules = {
+    has_export = jsonvals.has_key(exports.ROWS_EXPORTED)
+    labels = {
         "off_hours_login": (F.col("action") == "LOGIN") & P.off_hours(),
         "weekend_activity": P.weekend() & P.human_account(),
         "leaver_activity": P.leaver_account(),
-        "large_export": large,
+        "large_export": has_export & (jsonvals.whole_number(exports.ROWS_EXPORTED) > LARGE_EXPORT_ROWS),
         "service_misuse": accounts.misuse_condition(),
         "no_ticket": exports.privileged_without_ticket_condition(),
+        "external_watchlist": F.col("_listed"),
+        "db_without_auth": F.col("_without_auth") & (F.col("source_type") == access.DATABASE),
+        "dormant_spike": F.col("_spike"),
+        "recurring_export": F.array_contains("_hours", F.col("hour_utc").cast("int")) & has_export,
     }
-    row_rules = {rule: cond for rule, cond in row_rules.items() if rule in wanted}
-    risk = F.element_at(F.create_map(*[F.lit(x) for kv in RULE_RISK.items() for x in kv]), F.col("rule"))
-    if row_rules:
-        labels = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in row_rules.items()])
-        flagged = ev.select("event_id", "user_id", "timestamp_utc", F.explode(F.array_compact(labels)).alias("rule"))
-        parts.append(flagged.select("rule", risk.alias("risk"), "event_id", "user_id", "timestamp_utc"))
+    labels = {rule: cond for rule, cond in labels.items() if rule in wanted}
+    columns = ["rule", "event_id", "user_id", "timestamp_utc"]
+    parts = []
+    if labels:
+        events = ev
+        if "external_watchlist" in wanted:
+            listed = checkpointed(network.listed_keys(watchlist)).withColumn("_listed", F.lit(True))
+            events = events.withColumn("_ip_key", network.listed_key()).join(joins.bounded_broadcast(listed), "_ip_key", "left")
+        if wanted & {"db_without_auth", "dormant_spike", "recurring_export"}:
+            days = joins.bounded_broadcast(checkpointed(_flagged_days(ev, wanted)))
+            events = events.withColumn("_day", timecols.utc_date("timestamp_utc")).join(days, ["user_id", "_day"], "left")
+        met = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in labels.items()])
+        parts.append(events.select("event_id", "user_id", "timestamp_utc", F.explode(F.array_compact(met)).alias("rule")))
+    if "failed_login_burst" in wanted:
+        parts.append(logins.failed_login_bursts(ev, keep=("user_id",)).withColumn("rule", F.lit("failed_login_burst")))
     if "rapid_ip_change" in wanted:
-        pairs = network.rapid_ip_changes(ev)
-        both = (pairs.select("user_id", F.col("event_id1").alias("event_id"), F.col("t1").alias("timestamp_utc"))
-                .unionByName(pairs.select("user_id", F.col("event_id2").alias("event_id"),
-                                          F.col("t2").alias("timestamp_utc")))
-                .dropDuplicates(["event_id"]))
-        parts.append(_evidence("rapid_ip_change", both))
-    if "external_watchlist" in wanted:
-        parts.append(_evidence("external_watchlist", network.watchlist_events(ev, watchlist)))
-    day = timecols.utc_date("timestamp_utc")
-    day_rules = []
-    if "db_without_auth" in wanted:
-        day_rules.append(access.db_without_auth(ev).select("user_id", "day", F.lit("db_without_auth").alias("rule")))
-    if "dormant_spike" in wanted:
-        day_rules.append(access.dormant_then_active(ev).select("user_id", "day", F.lit("dormant_spike").alias("rule")))
-    if day_rules:
-        flags = day_rules[0] if len(day_rules) == 1 else day_rules[0].unionByName(day_rules[1])
-        flags = flags.withColumnRenamed("day", "_day")
-        day_events = (ev.withColumn("_day", day).join(joins.bounded_broadcast(flags), ["user_id", "_day"])
-                      .where((F.col("rule") != "db_without_auth") | (F.col("source_type") == access.DATABASE)))
-        parts.append(day_events.select("rule", risk.alias("risk"), "event_id", "user_id", "timestamp_utc"))
-    if "recurring_export" in wanted:
-        runs = exports.export_runs(ev).select("user_id", F.col("hour_utc").alias("_hour"), "first_day", "last_day")
-        exp = exports.exports(ev).select("event_id", "user_id", "timestamp_utc", "hour_utc", "day")
-        run_events = exp.join(runs, (exp.user_id == runs.user_id) & (exp.hour_utc == runs._hour)
-                              & exp.day.between(runs.first_day, runs.last_day), "left_semi")
-        parts.append(_evidence("recurring_export", run_events))
+        event = lambda n: F.struct(F.col(f"event_id{n}").alias("event_id"), F.col(f"t{n}").alias("timestamp_utc"))
+        parts.append(network.rapid_ip_changes(ev).select("user_id", F.explode(F.array(event(1), event(2))).alias("e"))
+                     .select(F.lit("rapid_ip_change").alias("rule"), "user_id", "e.*").dropDuplicates(["event_id"]))
     if not parts:
         return ev.sparkSession.createDataFrame(
             [], "rule string, risk string, event_id string, user_id string, timestamp_utc timestamp")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    risk = F.element_at(F.create_map(*[F.lit(x) for kv in RULE_RISK.items() for x in kv]), F.col("rule"))
+    return (reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
+            .select("rule", risk.alias("risk"), "event_id", "user_id", "timestamp_utc"))
 
 
 def persons_of_interest(found: DataFrame, min_rules: int = 2) -> DataFrame:

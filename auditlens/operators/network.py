@@ -133,18 +133,24 @@ def watchlist_key(text="user_ip") -> "F.Column":
     return F.when(t.contains(":") & (ipaddr.ip_family(t) == "v6"), ipaddr.ip_key(t)).otherwise(t)
 
 
-def watchlist_events(ev: DataFrame, watchlist: DataFrame,
-                     max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Events whose address equals a listed one, compared as addresses (case and zero compression ignored).
+def listed_key(text="user_ip") -> "F.Column":
+    """``=`` plus the comparison key, and the empty text for a null address, which no listed address can produce.
 
-    Keys are ``=`` plus the comparison key, and the empty text for a null
-    address, which no listed address can produce. The key is never null, so
-    the join adds no null filter that would compute it a second time.
+    The key is never null, so a join on it adds no null filter that would compute it a second time.
     """
-    key = lambda c: F.coalesce(F.concat(F.lit("="), watchlist_key(c)), F.lit(""))
-    keys = watchlist.where(F.col("user_ip").isNotNull()).select(key("user_ip").alias("_ip_key")).distinct()
-    keyed = ev.withColumn("_ip_key", key("user_ip"))
-    return (keyed.join(joins.bounded_broadcast(keys, max_broadcast_rows), "_ip_key", "left_semi")
+    return F.coalesce(F.concat(F.lit("="), watchlist_key(text)), F.lit(""))
+
+
+def listed_keys(watchlist: DataFrame) -> DataFrame:
+    """The different keys of the listed addresses, as ``_ip_key``."""
+    return watchlist.where(F.col("user_ip").isNotNull()).select(listed_key().alias("_ip_key")).distinct()
+
+
+def watchlist_events(ev: DataFrame, watchlist: DataFrame,
+                     max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Events whose address equals a listed one, compared as addresses (case and zero compression ignored)."""
+    keyed = ev.withColumn("_ip_key", listed_key())
+    return (keyed.join(joins.bounded_broadcast(listed_keys(watchlist), max_broadcast_rows), "_ip_key", "left_semi")
             .select("event_id", "timestamp_utc", "user_id", "user_ip", "action", "result", "resource"))
 
 

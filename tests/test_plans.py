@@ -58,3 +58,24 @@ def test_small_networks_do_not_shuffle_events(spark):
     plan = plan_text(df)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_findings_read_the_events_a_few_times(spark):
+    plan = plan_text(jobs.findings(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("FileScan parquet") <= 4
+
+
+def test_burst_recounts_read_only_the_touched_dates(spark, tmp_path):
+    from auditlens.operators import ingest
+    from auditlens.sources import tables
+    from auditlens.streaming import alerts
+
+    ev = tables.audit_events(spark, os.path.join(data_root(), "sf0.001"))
+    path = str(tmp_path / "events")
+    ingest.write_events(ev, path)
+    failure = ev.where("action = 'LOGIN' AND result = 'FAILURE'").orderBy("timestamp_utc").limit(1)
+    stored = alerts.stored_around(ingest.read_stored(spark, path, with_date=True), failure, 4200)
+    plan = plan_text(stored)
+    assert "PartitionFilters: [" in plan and "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert stored.select("event_date").distinct().count() <= 2
+    assert alerts.touched_dates(ev.limit(0), 4200) == []
