@@ -37,12 +37,13 @@ def _runs(batches):
         first = np.zeros(len(ids), bool)
         first[starts] = True
         edge = np.zeros(len(starts), bool)
-        edge[0], edge[-1] = closed == 0, ends
+        edge[0] |= closed == 0  # the two may be one run
+        edge[-1] |= ends
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(np.repeat(ids[starts], size), pa.int64()),
              pa.array(np.repeat(size, size)), pa.array(first),
              pa.array(np.repeat(np.array(shas, object), size), pa.string()),
-             pa.array(np.full(len(ids), part, np.int32)), pa.array(np.repeat(edge | (ends and len(starts) == 1), size))],
+             pa.array(np.full(len(ids), part, np.int32)), pa.array(np.repeat(edge, size))],
             names=["id", "keep_id", "size", "first", "sha256", "part", "edge"])
 
     for batch in batches:

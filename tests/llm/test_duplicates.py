@@ -23,6 +23,21 @@ def test_exact_groups_match_brute_force(spark):
     assert exact_dedup.exact_groups(table(spark, [])).count() == 0
 
 
+def test_large_groups_are_whole_across_partitions_and_batches(spark):
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    docs = table(spark, [(i, "ab"[i >= 230], "en", "a", 1) for i in range(400)])
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = exact_dedup.exact_groups(docs).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = [(i, 0, 230, i == 0) for i in range(230)] + [(i, 230, 170, i == 230) for i in range(230, 400)]
+    assert sorted((r.id, r.keep_id, r.size, r.kept) for r in got) == want
+
+
 def test_links_match_all_pairs(spark):
     rng = random.Random(4)
     centre = rng.getrandbits(64)
