@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import dataclass, fields
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ CLASSES = 24
 MEMBERS = 24
 OWN = 320  # most frequent words that are a unit of their own
 SHARED = CLASSES * MEMBERS - OWN - 1  # units of all other words, by how they end
+TOGETHER = 500_000  # tokens that a task lays out side by side to learn from them
+PIECE = 256  # weights in a row of the table that averages them
 
 
 def words(text: str | None) -> list[str]:
@@ -90,7 +93,7 @@ class GatedModel:
     def step(self, unit: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state of each row, and the gates that led to it."""
         h = state.shape[1]
-        own, past = self.enter[unit], state @ self.carry
+        own, past = self.enter.take(unit, axis=0), state @ self.carry
         gates = sigmoid(own[:, :2 * h] + past[:, :2 * h])
         keep, reset = gates[:, :h], gates[:, h:]
         fresh = np.tanh(own[:, 2 * h:] + reset * past[:, 2 * h:])
@@ -106,8 +109,10 @@ class GatedModel:
             members[own] = states[own] @ self.to_member[g] + self.member_bias[g]
         found = []
         for logits in (classes, members):
-            logits = np.exp(logits - logits.max(axis=1, keepdims=True))
-            found.append(logits / logits.sum(axis=1, keepdims=True))
+            logits -= reduce(np.maximum, logits.T)[:, None]  # by column: several times as fast as along short rows
+            np.exp(logits, out=logits)
+            logits /= logits @ np.ones((logits.shape[1], 1), np.float32)
+            found.append(logits)
         return np.log(found[0][rows, group] * found[1][rows, member] + 1e-30), *found
 
 
@@ -116,26 +121,39 @@ def _groups(group: np.ndarray, order: np.ndarray) -> tuple[list[int], list[np.nd
     return names.tolist(), np.split(order, starts[1:])
 
 
-def fit_recurrent(stream: np.ndarray, hidden: int = 32, rows: int = 64, window: int = 32, passes: int = 3,
-                  rate: float = 0.01, seed: int = 3) -> GatedModel:
-    """Train on a stream of units, texts ending with unit 0, by back-propagation through windows of ``window`` steps.
+class Steps:
+    """Adam with clipped gradients, at a rate that falls to zero over ``most`` steps; changes the model in place."""
+
+    def __init__(self, model: GatedModel, rate: float, most: float = np.inf):
+        self.arrays, self.rate, self.most, self.count = model.arrays(), rate, most, 0
+        self.first, self.second = [np.zeros_like(p) for p in self.arrays], [np.zeros_like(p) for p in self.arrays]
+
+    def take(self, slopes: list[np.ndarray]) -> None:
+        self.count += 1
+        shrink = min(1.0, 1 / (np.sqrt(sum(float(np.vdot(s, s)) for s in slopes)) + 1e-9))
+        pace = self.rate * (1 - self.count / (self.most + 1)) / (1 - 0.9**self.count)
+        for p, g, m, v in zip(self.arrays, slopes, self.first, self.second):
+            g *= shrink
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            p -= pace * m / (np.sqrt(v / (1 - 0.99**self.count)) + 1e-8)
 
-    The stream is laid out in ``rows`` parallel rows. The state is carried from
-    window to window and cleared where a text ends.
+
+def learn(model: GatedModel, steps: Steps, stream: np.ndarray, rows: int, window: int = 32) -> None:
+    """Learn once from a stream of units, texts ending with unit 0, by back-propagation through windows of ``window`` steps.
+
+    The stream is laid out in ``rows`` parallel rows, the last one filled up
+    from its start. The state is carried from window to window and cleared
+    where a text ends.
     """
-    rng = np.random.default_rng(seed)
-    model = GatedModel.random(hidden, rng)
-    length = len(stream) // rows
-    units = np.concatenate([np.zeros((rows, 1), np.int64), stream[:length * rows].reshape(rows, length)], axis=1)
-    first, second = [np.zeros_like(p) for p in model.arrays()], [np.zeros_like(p) for p in model.arrays()]
-    starts = [s for _ in range(passes) for s in range(0, length, window)]
+    length, hidden = -(-len(stream) // rows), len(model.carry)
+    units = np.concatenate([np.zeros((rows, 1), np.int64), np.resize(stream, (rows, length))], axis=1)
     state = np.zeros((rows, hidden), np.float32)
-    for count, at in enumerate(starts, 1):
-        state = state * (at > 0)
+    for at in range(0, length, window):
         seen, wanted = units[:, at:min(at + window, length)].T, units[:, at + 1:at + window + 1].T
         saved, states = [], []
         for unit in seen:
-            before = state * (unit != 0)[:, None]
+            before = state * (unit != 0)[:, None].astype(np.float32)
             state, *gates = model.step(unit, before)
             saved.append((before, *gates))
             states.append(state)
@@ -151,26 +169,91 @@ def fit_recurrent(stream: np.ndarray, hidden: int = 32, rows: int = 64, window:
         back = classes @ model.to_class.T
         group = target // MEMBERS
         for g, own in zip(*_groups(group, np.argsort(group, kind="stable"))):
-            slopes[4][g], slopes[5][g] = flat[own].T @ members[own], members[own].sum(axis=0)
-            back[own] += members[own] @ model.to_member[g].T
+            part = members[own]
+            slopes[4][g], slopes[5][g] = flat[own].T @ part, part.sum(axis=0)
+            back[own] += part @ model.to_member[g].T
         back = back.reshape(len(seen), rows, hidden)
         later = np.zeros((rows, hidden), np.float32)
+        entered = np.empty((len(seen), rows, 3 * hidden), np.float32)
         for t in range(len(seen) - 1, -1, -1):
             before, keep, reset, fresh, past = saved[t]
             slope = back[t] + later
-            inner = slope * (1 - keep) * (1 - fresh**2)
-            gates = np.concatenate([slope * (before - fresh) * keep * (1 - keep), inner * past * reset * (1 - reset)], axis=1)
-            carried = np.concatenate([gates, inner * reset], axis=1)
-            np.add.at(slopes[0], seen[t], np.concatenate([gates, inner], axis=1))
+            inner = slope * (1 - keep) * (1 - fresh * fresh)
+            entered[t, :, :hidden] = slope * (before - fresh) * keep * (1 - keep)
+            entered[t, :, hidden:2 * hidden] = inner * past * reset * (1 - reset)
+            entered[t, :, 2 * hidden:] = inner
+            carried = entered[t].copy()
+            carried[:, 2 * hidden:] *= reset
             slopes[1] += before.T @ carried
-            later = (slope * keep + carried @ model.carry.T) * (seen[t] != 0)[:, None]
-        norm = np.sqrt(sum(float((s**2).sum()) for s in slopes))
-        pace = rate * (1 - count / (len(starts) + 1))
-        for p, g, m, v in zip(model.arrays(), slopes, first, second):  # Adam with clipped gradients
-            g *= min(1.0, 1 / (norm + 1e-9))
-            m += 0.1 * (g - m)
-            v += 0.01 * (g**2 - v)
-            p -= pace * (m / (1 - 0.9**count)) / (np.sqrt(v / (1 - 0.99**count)) + 1e-8)
+            later = (slope * keep + carried @ model.carry.T) * (seen[t] != 0)[:, None].astype(np.float32)
+        flat_seen = seen.reshape(-1)
+        order = np.argsort(flat_seen.astype(np.int16), kind="stable")
+        found, starts = np.unique(flat_seen[order], return_index=True)
+        slopes[0][found] = np.add.reduceat(entered.reshape(-1, 3 * hidden)[order], starts, axis=0)
+        steps.take(slopes)
+
+
+def fit_recurrent(stream: np.ndarray, hidden: int = 32, rows: int = 64, window: int = 32, passes: int = 3,
+                  rate: float = 0.01, seed: int = 3) -> GatedModel:
+    """A model trained from random weights by ``passes`` passes over a stream of units."""
+    model = GatedModel.random(hidden, np.random.default_rng(seed))
+    steps = Steps(model, rate, passes * -(-len(stream) // (rows * window)))
+    for _ in range(passes):
+        learn(model, steps, stream, rows, window)
+    return model
+
+
+def fit_on_all(model: GatedModel, train: DataFrame, units: Units, rounds: int = 3, rate: float = 0.004) -> GatedModel:
+    """``model`` trained further on every text of ``train`` (``id, text``), where the texts are.
+
+    Each round takes its share of the texts. Every task learns from its own
+    texts, starting from the weights of the round before; the new weights are
+    the tasks' mean, weighted by their tokens. Weights are averaged in pieces,
+    so what reaches the driver is one model, however many tasks there are.
+    """
+    for number in range(rounds):
+        pace = rate * (1 - number / rounds)
+
+        def learn_own(batches, start=model, pace=pace):
+            own = GatedModel(*(p.copy() for p in start.arrays()))
+            steps, held, size, total = Steps(own, pace), [], 0, 0
+
+            def learn_held():
+                learn(own, steps, np.concatenate(held), min(256, 1 + size // 2048))
+                held.clear()
+
+            for batch in batches:
+                for text in batch.column(0):
+                    held.append(np.array([units[w] for w in words(text.as_py())], np.int16))
+                    size += len(held[-1])
+                    if size >= TOGETHER:
+                        learn_held()
+                        size, total = 0, total + size
+            if held:
+                learn_held()
+            if total + size:
+                flat = np.concatenate([p.reshape(-1) for p in own.arrays()])
+                pieces = [flat[at:at + PIECE] for at in range(0, len(flat), PIECE)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([total + size] * len(pieces), pa.int64()),
+                                                  pa.array([p.tobytes() for p in pieces], pa.binary())], names=["piece", "n", "weights"])
+
+        def mean(batches):
+            sums, counts = {}, Counter()
+            for batch in batches:
+                for piece, n, weights in zip(*(c.to_pylist() for c in batch.columns)):
+                    sums[piece] = sums.get(piece, 0) + n * np.frombuffer(weights, np.float32).astype(np.float64)
+                    counts[piece] += n
+            yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array(counts.values(), pa.int64()),
+                                              pa.array([(sums[p] / counts[p]).astype(np.float32).tobytes() for p in sums], pa.binary())],
+                                             names=["piece", "n", "weights"])
+
+        share = train.where(F.pmod(F.xxhash64("id", F.lit(11)), F.lit(rounds)) == number).select("text")
+        kind = "piece int, n long, weights binary"
+        pieces = share.mapInArrow(learn_own, kind).repartition("piece").mapInArrow(mean, kind).collect()
+        if pieces:
+            flat = np.frombuffer(b"".join(bytes(r.weights) for r in sorted(pieces, key=lambda r: r.piece)), np.float32)
+            ends = np.cumsum([p.size for p in model.arrays()])
+            model = GatedModel(*(part.reshape(p.shape) for part, p in zip(np.split(flat, ends[:-1]), model.arrays())))
     return model
 
 
@@ -233,14 +316,15 @@ def unit_totals(counts: DataFrame, units: Units) -> dict[int, tuple[int, int]]:
     return {unit: (n, v) for unit, n, v in rows}  # a row per unit
 
 
-def score_texts(docs: DataFrame, train: DataFrame, known: int = 1_000_000, fit_on: int = 1200) -> DataFrame:
+def score_texts(docs: DataFrame, train: DataFrame, known: int = 1_000_000, start_on: int = 1200) -> DataFrame:
     """Log10-likelihood of each text of ``docs`` (``id, text``) under models of ``train`` (``id, text``).
 
     Returns ``id, n_tokens, n_known, train_tokens, base_score, score``.
     ``base_score`` uses smoothed frequencies of single words. ``score`` is the
     recurrent model's probability of each token's unit, given all before it,
     times the word's smoothed frequency inside its unit. All of ``train`` is
-    counted; the network is fitted on at most about ``fit_on`` of its texts.
+    counted, and the network learns from all of it; its first weights come from
+    about ``start_on`` of the texts.
     Counts of words that make up more than 1 / ``known`` of all tokens, fewer
     than ``known`` words, go to every task; the other words, none of which is
     frequent enough to fill a task, are joined with the table of counts. Null counts as an empty text, which is an end token.
@@ -263,9 +347,9 @@ def score_texts(docs: DataFrame, train: DataFrame, known: int = 1_000_000, fit_o
             rows = [[units[w] for w in words(t.as_py())] for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32()))], names=["units"])
 
-    sample = texts.bounded_sample(train, "id", fit_on).select("text").mapInArrow(to_units, "units array<int>")
+    sample = texts.bounded_sample(train, "id", start_on).select("text").mapInArrow(to_units, "units array<int>")
     stream = np.array([u for row in sample.toLocalIterator() for u in row.units], np.int64)
-    model = fit_recurrent(stream)
+    model = fit_on_all(fit_recurrent(stream), train, units)
 
     def score(batches):
         for batch in batches:

@@ -73,3 +73,10 @@ def test_language_model_scores(spark):
     own = next(r for r in got if r.id == 4)
     assert abs(own.base_score - want) < 1e-9 and own.train_tokens == n and own.n_tokens == own.n_known == 4
     assert all(r.score > r.base_score for r in got if r.id == 1079)
+
+
+def test_language_model_learns_from_all_texts(spark):
+    docs = spark.createDataFrame([(i, "north south east west " * 50) for i in range(5000)], "id long, text string")
+    found = recurrent.score_texts(docs, docs, 1_000_000, 10)  # first weights from ten texts
+    a_token = found.selectExpr("sum(score) / sum(n_tokens) as own", "sum(base_score) / sum(n_tokens) as base").first()
+    assert a_token.own > a_token.base, a_token
