@@ -155,14 +155,19 @@ def tokenised(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text")
     return docs.withColumn("_ids", encode(F.col(text_col), ranks))
 
 
-def digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The number of tokens of each text, and digests of its ids and of what they decode to."""
+def token_rows(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The token ids of each text, their number, and digests of the ids and of what they decode to."""
     found = tokenised(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text")), ranks, "_text")
-    return found.select("doc_id", F.size("_ids").cast("long").alias("n_tokens"),
+    return found.select("doc_id", F.col("_ids").alias("token_ids"), F.size("_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2(decode(F.col("_ids"), ranks), 256).alias("decoded_sha256"))
 
 
+def digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``token_rows`` without the ids themselves."""
+    return token_rows(docs, ranks, id_col, text_col).drop("token_ids")
+
+
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens as digests; the rank file is read from ``tokenizer_dir`` or ``$TOKENIZER_DIR``."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))

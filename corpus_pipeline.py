@@ -37,8 +37,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token count and digests of every row."""
-    return bpe.digests(docs, bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)))
+    """Token ids of every row to train on, with their number and digests to check them by."""
+    return bpe.token_rows(docs, bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)))
 
 
 STAGES = [("quality rules", quality_rules), ("exact duplicates", exact_duplicates), ("near duplicates", near_duplicates),

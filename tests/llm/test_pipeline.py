@@ -1,8 +1,12 @@
 """The corpus pipeline over small folders of documents made up for the tests."""
 
+import os
+
 import corpus_pipeline
 from text_rows import ODD, prose, table, tokenizer_dir
 
+from auditlens.llm import bpe
+
 
 def folder(spark, path, rows, labels):
     table(spark, rows, extra=True).write.parquet(str(path / "documents.parquet"))
@@ -32,6 +36,16 @@ def test_clean_documents_pass_once_and_copies_go(spark, tmp_path, monkeypatch):
     assert corpus_pipeline.run(spark, data_dir).count() == len(left["source mix"])
 
 
+def test_last_stage_stores_the_tokens(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir())
+    docs = table(spark, ODD)
+    found = corpus_pipeline.tokens(spark, docs, "")
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir(), bpe.RANK_FILE))
+    rows = found.select("n_tokens", "token_ids", bpe.decode(found.token_ids, ranks).alias("text")).collect()
+    assert sorted(bytes(r.text).decode() for r in rows) == sorted(r[1] or "" for r in ODD)
+    assert all(len(r.token_ids) == r.n_tokens for r in rows)
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir())
     assert corpus_pipeline.run(spark, folder(spark, tmp_path, [], [])).count() == 0
