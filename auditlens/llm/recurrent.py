@@ -16,10 +16,7 @@ from auditlens.llm import text as texts
 from auditlens.session import checkpointed
 
 END = ""  # the token that ends every text; no word is empty
-CLASSES = 24
-MEMBERS = 24
-OWN = 320  # most frequent words that are a unit of their own
-SHARED = CLASSES * MEMBERS - OWN - 1  # units of all other words, by how they end
+LEAST_SIDE = 24  # least number of classes of units, and of members in each
 TOGETHER = 500_000  # tokens that a task lays out side by side to learn from them
 PIECE = 256  # weights in a row of the table that averages them
 
@@ -30,22 +27,31 @@ def words(text: str | None) -> list[str]:
     return [*b" ".join(data).decode("utf-8", "surrogatepass").split(" "), END] if data else [END]
 
 
+def side_for(distinct: int) -> int:
+    """Classes, and members of each, for a vocabulary: half as many units as the square root of its words."""
+    return max(LEAST_SIDE, round((distinct**0.5 / 2) ** 0.5))
+
+
 class Units(dict):
-    """The unit of every word: its own for frequent words, else one chosen by its last letters."""
+    """The unit of every word: its own for frequent words, else one chosen by its last letters.
+
+    There are ``side`` classes of ``side`` units; five in nine are words of their own.
+    """
 
-    def __init__(self, frequent: list[str]):
-        super().__init__({w: i + 1 for i, w in enumerate(frequent[:OWN])})
+    def __init__(self, frequent: list[str], side: int = LEAST_SIDE):
+        self.side, self.own = side, side * side * 5 // 9
+        super().__init__({w: i + 1 for i, w in enumerate(frequent[:self.own])})
         self[END] = 0
-        self.own = len(self)
 
     def __missing__(self, word: str) -> int:
-        unit = 1 + OWN + zlib.crc32(word.rstrip(".,;:!?")[-3:].encode("utf-8", "surrogatepass")) % SHARED
+        ending = zlib.crc32(word.rstrip(".,;:!?")[-3:].encode("utf-8", "surrogatepass"))
+        unit = 1 + self.own + ending % (self.side * self.side - self.own - 1)
         if len(self) < 500_000:
             self[word] = unit
         return unit
 
     def __reduce__(self):
-        return Units, ([w for w, u in sorted(self.items(), key=lambda x: x[1]) if 0 < u <= OWN],)
+        return Units, ([w for w, u in sorted(self.items(), key=lambda x: x[1]) if 0 < u <= self.own], self.side)
 
 
 class Codes(dict):
@@ -82,10 +88,9 @@ class GatedModel:
     member_bias: np.ndarray
 
     @classmethod
-    def random(cls, hidden: int, rng: np.random.Generator) -> GatedModel:
-        shapes = [(CLASSES * MEMBERS, 3 * hidden), (hidden, 3 * hidden), (hidden, CLASSES), (CLASSES,),
-                  (CLASSES, hidden, MEMBERS), (CLASSES, MEMBERS)]
-        return cls(*(rng.normal(0, 0.1, s).astype(np.float32) * (len(s) > 1 and s != (CLASSES, MEMBERS)) for s in shapes))
+    def random(cls, hidden: int, side: int, rng: np.random.Generator) -> GatedModel:
+        shapes = [(side * side, 3 * hidden), (hidden, 3 * hidden), (hidden, side), (side,), (side, hidden, side), (side, side)]
+        return cls(*(rng.normal(0, 0.1, s).astype(np.float32) * (len(s) > 1 and s != (side, side)) for s in shapes))
 
     def arrays(self) -> list[np.ndarray]:
         return [getattr(self, f.name) for f in fields(self)]
@@ -101,9 +106,10 @@ class GatedModel:
 
     def log_softmax(self, states: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, ...]:
         """Natural log of the probability of each row's unit, and the probabilities of classes and members."""
-        rows, group, member = np.arange(len(unit)), unit // MEMBERS, unit % MEMBERS
+        side = len(self.class_bias)
+        rows, group, member = np.arange(len(unit)), unit // side, unit % side
         classes = states @ self.to_class + self.class_bias
-        members = np.empty((len(unit), MEMBERS), np.float32)
+        members = np.empty((len(unit), side), np.float32)
         order = np.argsort(group, kind="stable")
         for g, own in zip(*_groups(group, order)):
             members[own] = states[own] @ self.to_member[g] + self.member_bias[g]
@@ -146,7 +152,7 @@ def learn(model: GatedModel, steps: Steps, stream: np.ndarray, rows: int, window
     from its start. The state is carried from window to window and cleared
     where a text ends.
     """
-    length, hidden = -(-len(stream) // rows), len(model.carry)
+    length, hidden, side = -(-len(stream) // rows), len(model.carry), len(model.class_bias)
     units = np.concatenate([np.zeros((rows, 1), np.int64), np.resize(stream, (rows, length))], axis=1)
     state = np.zeros((rows, hidden), np.float32)
     for at in range(0, length, window):
@@ -160,14 +166,14 @@ def learn(model: GatedModel, steps: Steps, stream: np.ndarray, rows: int, window
         flat, target = np.concatenate(states), wanted.reshape(-1)
         _, classes, members = model.log_softmax(flat, target)
         each = np.arange(len(target))
-        classes[each, target // MEMBERS] -= 1
-        members[each, target % MEMBERS] -= 1
+        classes[each, target // side] -= 1
+        members[each, target % side] -= 1
         classes /= len(target)
         members /= len(target)
         slopes = [np.zeros_like(p) for p in model.arrays()]
         slopes[2], slopes[3] = flat.T @ classes, classes.sum(axis=0)
         back = classes @ model.to_class.T
-        group = target // MEMBERS
+        group = target // side
         for g, own in zip(*_groups(group, np.argsort(group, kind="stable"))):
             part = members[own]
             slopes[4][g], slopes[5][g] = flat[own].T @ part, part.sum(axis=0)
@@ -187,16 +193,16 @@ def learn(model: GatedModel, steps: Steps, stream: np.ndarray, rows: int, window
             slopes[1] += before.T @ carried
             later = (slope * keep + carried @ model.carry.T) * (seen[t] != 0)[:, None].astype(np.float32)
         flat_seen = seen.reshape(-1)
-        order = np.argsort(flat_seen.astype(np.int16), kind="stable")
+        order = np.argsort(flat_seen, kind="stable")
         found, starts = np.unique(flat_seen[order], return_index=True)
         slopes[0][found] = np.add.reduceat(entered.reshape(-1, 3 * hidden)[order], starts, axis=0)
         steps.take(slopes)
 
 
-def fit_recurrent(stream: np.ndarray, hidden: int = 32, rows: int = 64, window: int = 32, passes: int = 3,
+def fit_recurrent(stream: np.ndarray, side: int = LEAST_SIDE, hidden: int = 32, rows: int = 64, window: int = 32, passes: int = 3,
                   rate: float = 0.01, seed: int = 3) -> GatedModel:
     """A model trained from random weights by ``passes`` passes over a stream of units."""
-    model = GatedModel.random(hidden, np.random.default_rng(seed))
+    model = GatedModel.random(hidden, side, np.random.default_rng(seed))
     steps = Steps(model, rate, passes * -(-len(stream) // (rows * window)))
     for _ in range(passes):
         learn(model, steps, stream, rows, window)
@@ -224,7 +230,7 @@ def fit_on_all(model: GatedModel, train: DataFrame, units: Units, rounds: int =
 
             for batch in batches:
                 for text in batch.column(0):
-                    held.append(np.array([units[w] for w in words(text.as_py())], np.int16))
+                    held.append(np.array([units[w] for w in words(text.as_py())], np.int32))
                     size += len(held[-1])
                     if size >= TOGETHER:
                         learn_held()
@@ -308,7 +314,7 @@ def unit_totals(counts: DataFrame, units: Units) -> dict[int, tuple[int, int]]:
     def add(batches):
         for batch in batches:
             unit = np.array([units[w] for w in batch.column(0).to_pylist()], np.int64)
-            n = np.bincount(unit, batch.column(1).to_numpy(), CLASSES * MEMBERS).astype(np.int64)
+            n = np.bincount(unit, batch.column(1).to_numpy(), units.side**2).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n), pa.array(np.bincount(unit, minlength=len(n)))],
                                              names=["unit", "n", "v"])
 
@@ -333,14 +339,14 @@ def score_texts(docs: DataFrame, train: DataFrame, known: int = 1_000_000, start
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = counts.where(F.col("n") * known > F.lit(total)).collect()  # fewer than ``known`` rows
     common.sort(key=lambda r: (-r.n, r.word))
-    units = Units([r.word for r in common if r.word != END])
+    units = Units([r.word for r in common if r.word != END], side_for(distinct))
     codes = Codes({r.word: i for i, r in enumerate(common)}, units)
-    scale = np.full(CLASSES * MEMBERS, np.log10(0.5))
+    scale = np.full(units.side**2, np.log10(0.5))
     for unit, (n, v) in unit_totals(counts, units).items():
         scale[unit] = np.log10(n + 0.5 * (v + 1))
-    unit_of = np.array([*(units[r.word] for r in common), *range(CLASSES * MEMBERS)], np.int64)
-    base_of = np.array([*(np.log10(r.n + 0.5) for r in common), *[0.0] * CLASSES * MEMBERS])
-    within_of = np.where(unit_of <= OWN, 0.0, base_of - scale[unit_of])  # a word with its own unit is certain there
+    unit_of = np.array([*(units[r.word] for r in common), *range(units.side**2)], np.int64)
+    base_of = np.array([*(np.log10(r.n + 0.5) for r in common), *[0.0] * units.side**2])
+    within_of = np.where(unit_of <= units.own, 0.0, base_of - scale[unit_of])  # a word with its own unit is certain there
 
     def to_units(batches):
         for batch in batches:
@@ -349,7 +355,7 @@ def score_texts(docs: DataFrame, train: DataFrame, known: int = 1_000_000, start
 
     sample = texts.bounded_sample(train, "id", start_on).select("text").mapInArrow(to_units, "units array<int>")
     stream = np.array([u for row in sample.toLocalIterator() for u in row.units], np.int64)
-    model = fit_on_all(fit_recurrent(stream), train, units)
+    model = fit_on_all(fit_recurrent(stream, units.side), train, units)
 
     def score(batches):
         for batch in batches:

@@ -1,4 +1,5 @@
 import math
+import pickle
 
 import numpy as np
 from text_rows import ODD, prose, table
@@ -80,3 +81,12 @@ def test_language_model_learns_from_all_texts(spark):
     found = recurrent.score_texts(docs, docs, 1_000_000, 10)  # first weights from ten texts
     a_token = found.selectExpr("sum(score) / sum(n_tokens) as own", "sum(base_score) / sum(n_tokens) as base").first()
     assert a_token.own > a_token.base, a_token
+
+
+def test_units_grow_with_the_vocabulary():
+    frequent = [f"w{i}" for i in range(5000)]
+    small, large = (recurrent.Units(frequent, recurrent.side_for(n)) for n in (10_000, 100_000_000))
+    assert small.own == 320 and large.own > 2500 and len({large[w] for w in frequent[:2500]}) == 2500
+    assert max(large[w] for w in frequent) < large.side**2
+    again = pickle.loads(pickle.dumps(large))
+    assert [again[w] for w in frequent] == [large[w] for w in frequent]
