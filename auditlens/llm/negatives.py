@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
@@ -177,6 +177,22 @@ def search(leaves: DataFrame, queries: Queries, most: int) -> DataFrame:
     return (leaves.mapInArrow(look, "query long, score long, vec_id long").withColumn("place", place).where(F.col("place") <= most))
 
 
+def narrowed(leaves: DataFrame, queries: Queries, most: int) -> Queries:
+    """``queries`` that leave out scores below the last place they reach among some of the rows.
+
+    A random share of the leaves is searched first, one in the square root of
+    the number of trees. So few rows of the others can still win that the trees
+    return about that many rows for each query, not ``most`` from every tree.
+    """
+    trees = leaves.rdd.getNumPartitions()
+    share = max(2, round(trees ** 0.5))
+    some = leaves.where(F.pmod(F.xxhash64("ids"), F.lit(share)) == 0).coalesce(-(-trees // share))
+    last = search(some, queries, most).where(F.col("place") == most).toArrow()
+    least = queries.least.copy()
+    least[last["query"].to_numpy()] = last["score"].to_numpy()
+    return replace(queries, least=least)
+
+
 def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int = 3, least: int = 50, most: int = 95,
                    scale: int = 256) -> DataFrame:
     """Hard negatives for each of the ``anchors`` and each of its positives.
@@ -217,12 +233,12 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
         ids, labels = own["vec_id"].to_numpy(), own["label"].to_numpy()
         asked = matrix(own["embedding"].chunk(0), width, scale)
         wide = np.full(len(ids), np.inf)
-        found = search(leaves, Queries(ids, labels, asked, -wide, wide, True), positives).toArrow()
+        found = search(leaves, narrowed(leaves, Queries(ids, labels, asked, -wide, wide, True), positives), positives).toArrow()
         query, score, positive = (found[c].to_numpy() for c in ("query", "score", "vec_id"))
         window = Queries(ids[query], labels[query], asked[query], np.ceil(score * least / 100), np.floor(score * most / 100), False)
         pairs = spark.createDataFrame(pa.table({"query": np.arange(len(query)), "anchor_id": ids[query], "positive_id": positive,
                                                 "positive_score": score}))
-        (search(leaves, window, negatives).join(F.broadcast(pairs), "query")
+        (search(leaves, narrowed(leaves, window, negatives), negatives).join(F.broadcast(pairs), "query")
          .select("anchor_id", "positive_id", F.col("place").cast("int").alias("rank"), F.col("vec_id").alias("negative_id"),
                  "positive_score", F.col("score").alias("negative_score"))
          .write.mode("append").parquet(folder))
