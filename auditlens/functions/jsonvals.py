@@ -24,9 +24,16 @@ def _c(c) -> Column:
 
 
 def single(text) -> Column:
-    """The text if it is exactly one JSON value, else null: readers stop after the first value and ignore the rest."""
+    """The text if it is exactly one JSON value, else null.
+
+    Readers stop after the first value and ignore the rest. So the text is read
+    as the only element of an array, and again with one more element behind it:
+    text that closes the array itself fails to count one and then two.
+    """
     t = _c(text)
-    return F.when(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, t)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    return F.when(alone & followed, t)
 
 
 def json_path(key: str) -> str:
@@ -66,7 +73,7 @@ def whole_number_or_null(key: str, details="details") -> Column:
 
 def string_value(key: str, details="details") -> Column:
     """The key's value when it is a JSON string, else null."""
-    v = F.try_parse_json(_c(details))
+    v = F.try_parse_json(single(details))
     member = F.try_variant_get(v, json_path(key), "variant")
     return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(v, json_path(key), "string"))
 
@@ -91,4 +98,4 @@ def variant_json_type(value: Column) -> Column:
 
 def members(details="details") -> Column:
     """Top-level members as ``map<string, variant>``; null unless the text is a JSON object."""
-    return F.try_parse_json(_c(details)).try_cast("map<string,variant>")
+    return F.try_parse_json(single(details)).try_cast("map<string,variant>")

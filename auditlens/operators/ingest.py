@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.functions import ipaddr, timecols, timeparse
+from auditlens.functions import ipaddr, jsonvals, timecols, timeparse
 from auditlens.sources.tables import EVENT_COLUMNS, RECORD_FIELDS
 
 # Fields a record cannot lack, in the order they are checked.
@@ -154,7 +154,7 @@ def to_log_lines(ev: DataFrame, job: str = "regaudit-loader") -> DataFrame:
     ``details`` is nested as JSON (not quoted text) when it parses, and kept
     as a JSON string otherwise; null members are written as JSON null.
     """
-    parsed = F.try_parse_json("details")
+    parsed = F.try_parse_json(jsonvals.single("details"))
     as_text = F.variant_get(F.parse_json(F.to_json(F.array(F.col("details")))), "$[0]", "variant")
     details = F.when(parsed.isNotNull() | F.col("details").isNull(), parsed).otherwise(as_text)
     record = F.struct(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from auditlens.functions import ipaddr, numeric, timeparse
-from auditlens.operators import access, accounts, exports, ingest, investigate, logins, logs, network, profile
+from auditlens.functions import ipaddr, jsonvals, numeric, timeparse
+from auditlens.operators import access, accounts, exports, ingest, investigate, logins, logs, network, profile, trail
 from auditlens.plans import dashboard
 from auditlens.sources.tables import EVENT_SCHEMA, LOG_SCHEMA, RAW_SCHEMA
 
@@ -387,3 +388,31 @@ def test_trailing_counts_at_any_step(spark):
         want = {t: n for t in range(0, 20_000, step) if (n := sum(t - length < x <= t for x in seconds))}
         got = {int(r.t.timestamp()): r.entries for r in logs.trailing_counts(entries, length, step).collect()}
         assert got == want
+
+
+# Made-up text behind a complete object, which JSON readers would ignore.
+LEFTOVERS = ["]", "}", "] x", " x", ',"w":2', "]]", ",0] x", "}]", '"', ",", " {}"]
+
+
+def test_text_behind_an_object_is_no_json(spark, tmp_path):
+    record = {"event_id": "E1", "timestamp_raw": "x", "timestamp_utc": "2026-03-12T10:00:00Z", "timezone": "UTC", "source_system": "DC-CORE-01",
+              "source_type": "authentication", "user_id": "u", "action": "LOGIN", "result": "FAILURE", "details": {"rows_affected": 500}}
+    good = json.dumps(record)
+    when = dt.datetime(2026, 3, 12, 10, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([("DC-CORE-01", "authentication", "j", when, 1, good + rest) for rest in ["", "  ", *LEFTOVERS]], LOG_SCHEMA)
+    assert logs.extract_fields(lines).where("not parse_error").count() == 2
+    assert logs.where_fields(lines).count() == logs.where_number(lines).count() == 2
+    assert {r.result: r.entries for r in logs.login_outcome_series(lines).collect()} == {"FAILURE": 2, None: len(LEFTOVERS)}
+    assert trail.restore_events(lines, str(tmp_path / "restored")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "restored" / "rejected")).count() == len(LEFTOVERS)
+
+    details = '{"rows_exported": 5, "ticket_id": "T1"}'
+    base = {"timestamp_utc": when, "hour_utc": 10, "dow_utc": 4}
+    events = spark.createDataFrame([tuple({**base, "event_id": f"E{i}", "details": details + rest}.get(f.name, "s") for f in EVENT_SCHEMA.fields)
+                                    for i, rest in enumerate(["", *LEFTOVERS])], EVENT_SCHEMA)
+    assert {r.event_id for r in exports.flatten_details(events).where("ticket_id = 'T1' or rows_exported = 5").collect()} == {"E0"}
+    assert {r.key_name: r.events for r in profile.details_key_census(events).collect()} == {"rows_exported": 1, "ticket_id": 1}
+    for r in ingest.to_log_lines(events).collect():
+        own = json.loads(r.line)
+        assert own["details"] == (json.loads(details) if own["event_id"] == "E0" else details + ["", *LEFTOVERS][int(own["event_id"][1:])])
+    assert spark.range(1).select(jsonvals.single(F.lit("[1, 2]"))).first()[0] == "[1, 2]"
