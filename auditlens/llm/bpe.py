@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections import defaultdict
 from functools import cache
 from itertools import chain
 
@@ -38,7 +37,8 @@ class Merges:
     """The merges of a rank table: which token two neighbouring tokens become."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.byte = [ranks[bytes([b])] for b in range(256)]
+        self.byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.of_bytes = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)], np.int32)
         self.of_pair = {ranks[t[:i]] << 32 | ranks[t[i:]]: rank for t, rank in ranks.items()
                         for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
 
@@ -52,20 +52,20 @@ class Merges:
         pair of lower rank, that pair comes first, as it would if each piece
         were encoded alone.
         """
-        of_pair, byte = self.of_pair, self.byte
-        tokens: list[int] = []
-        ends = []
-        for piece in pieces:
-            tokens.extend(map(byte.__getitem__, piece))
-            tokens.append(-1)
-            ends.append(len(tokens))
+        of_pair = self.of_pair
+        joined = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
+        ends = np.cumsum([len(piece) + 1 for piece in pieces])
+        first = self.byte[joined]
+        first[ends - 1] = -1
+        tokens: list[int] = first.tolist()
         after = list(range(1, len(tokens) + 1))
         before = list(range(-1, len(tokens) - 1))
-        index: dict[int, list[int]] = defaultdict(list)
-        due = [of_pair.get(a << 32 | b, -1) for a, b in zip(tokens, tokens[1:])] + [-1]
-        for at, rank in enumerate(due):
-            if rank >= 0:
-                index[rank].append(at)
+        pairs = np.append(self.of_bytes[256 * joined[:-1].astype(np.int32) + joined[1:]], -1)
+        pairs[(first < 0) | np.append(first[1:] < 0, True)] = -1
+        due: list[int] = pairs.tolist()
+        order = np.argsort(pairs, kind="stable")
+        found, starts = np.unique(pairs[order], return_index=True)
+        index = {rank: own.tolist() for rank, own in zip(found.tolist(), np.split(order, starts[1:])) if rank >= 0}
         ranks = list(index)
         heapq.heapify(ranks)
         while ranks:
@@ -78,29 +78,34 @@ class Merges:
                 tokens[at], tokens[gone], due[gone] = rank, -2, -1
                 right = after[at] = after[gone]
                 before[right] = at
+                lower = False
                 new = due[at] = of_pair.get(rank << 32 | tokens[right], -1)
-                lowest = rank
                 if new >= 0:
-                    if new not in index:
+                    if new in index:
+                        index[new].append(at)
+                    else:
+                        index[new] = [at]
                         heapq.heappush(ranks, new)
-                    index[new].append(at)
-                    lowest = min(lowest, new)
+                    lower = new < rank
                 left = before[at]
                 if left >= 0:
                     new = due[left] = of_pair.get(tokens[left] << 32 | rank, -1)
                     if new >= 0:
-                        if new not in index:
+                        if new in index:
+                            index[new].append(left)
+                        else:
+                            index[new] = [left]
                             heapq.heappush(ranks, new)
-                        index[new].append(left)
-                        lowest = min(lowest, new)
-                if lowest < rank:
+                        lower = lower or new < rank
+                if lower:
                     if rank not in index:
+                        index[rank] = []
                         heapq.heappush(ranks, rank)
                     index[rank].extend(places[n + 1:])
                     break
         left_over = np.array(tokens, np.int32)
         kept = left_over >= 0
-        stops = 4 * np.cumsum(kept)[np.array(ends, np.int64) - 1]
+        stops = 4 * np.cumsum(kept)[ends - 1]
         packed = left_over[kept].tobytes()
         return [packed[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
 
@@ -126,9 +131,12 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
         ids, ends = [], [0]
         for part in texts.portions(column, column, TOGETHER):
             pieces = [split(t.as_py() or "") for t in part]
-            if len(known) > REMEMBERED:
+            now = set(chain.from_iterable(pieces))
+            if len(known) > REMEMBERED:  # pieces that keep occurring stay
+                common = {p: known[p] for p in now & known.keys()}
                 known.clear()
-            new = list(set(chain.from_iterable(pieces)) - known.keys())
+                known.update(common)
+            new = list(now - known.keys())
             known.update(zip(new, merges.encode([p.encode("utf-8", "surrogatepass") for p in new])))
             for own in pieces:
                 ids.append(b"".join(map(known.__getitem__, own)))
