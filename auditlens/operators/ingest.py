@@ -9,10 +9,15 @@ nothing, and a rerun after an interrupted load adds exactly what is missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import os
+import uuid
+
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions import ipaddr, jsonvals, timecols, timeparse
+from auditlens.operators import idindex
+from auditlens.session import checkpointed
 from auditlens.sources.tables import EVENT_COLUMNS, RECORD_FIELDS
 
 # Fields a record cannot lack, in the order they are checked.
@@ -43,8 +48,12 @@ def rejection_reason(df: DataFrame) -> DataFrame:
 
 def reject_invalid_records(raw: DataFrame) -> DataFrame:
     """Raw records failing validation, each with its first failing reason (every copy judged alone)."""
-    return (rejection_reason(raw).where(F.col("reason").isNotNull())
-            .select("batch_file", "record_no", "event_id", "reason"))
+    return rejects_of_checked(rejection_reason(raw))
+
+
+def rejects_of_checked(checked: DataFrame) -> DataFrame:
+    """As :func:`reject_invalid_records`, for records that have their ``reason``."""
+    return checked.where(F.col("reason").isNotNull()).select("batch_file", "record_no", "event_id", "reason")
 
 
 class InvalidRecords(ValueError):
@@ -61,13 +70,18 @@ def validate_events(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def first_valid_records(raw: DataFrame) -> DataFrame:
-    """The first valid record per ``event_id`` in input order, plus how many valid copies the id had.
+    """The first valid record per ``event_id`` in input order, plus how many valid copies the id had."""
+    return first_of_checked(rejection_reason(raw))
+
+
+def first_of_checked(checked: DataFrame) -> DataFrame:
+    """As :func:`first_valid_records`, for records that have their ``reason``.
 
     ``min`` over a struct led by (batch_file, record_no) picks the earliest
     record; it aggregates partially in every task, so a much-repeated id is
     never gathered in one place.
     """
-    valid = rejection_reason(raw).where(F.col("reason").isNull())
+    valid = checked.where(F.col("reason").isNull())
     record = F.struct("batch_file", "record_no", *[c for c in RECORD_FIELDS if c != "event_id"])
     firsts = valid.groupBy("event_id").agg(F.min(record).alias("_r"), F.count(F.lit(1)).alias("_copies"))
     return firsts.select("event_id", "_copies", *[F.col(f"_r.{c}").alias(c) for c in
@@ -180,13 +194,16 @@ def write_log_streams(logs: DataFrame, path: str, mode: str = "append") -> None:
 def write_events(events: DataFrame, path: str, if_empty: bool = False) -> bool:
     """Append stored events, partitioned by UTC date so time-scoped reads prune folders.
 
+    Rows are dealt to tasks by date first, so a date gets one file, or several
+    of a good size if it is large.
+
     With ``if_empty`` nothing is written when ``path`` already holds a row;
     returns whether rows were written.
     """
     spark = events.sparkSession
     if if_empty and table_exists(spark, path) and not read_stored(spark, path).isEmpty():
         return False
-    (events.withColumn("event_date", timecols.utc_date("timestamp_utc"))
+    (events.withColumn("event_date", timecols.utc_date("timestamp_utc")).hint("rebalance", F.col("event_date"))
      .write.mode("append").partitionBy("event_date").parquet(path))
     return True
 
@@ -225,20 +242,58 @@ def load_report(raw: DataFrame, ev: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def load_batch(raw: DataFrame, stored: DataFrame, target_path: str, quarantine_path: str,
-               if_empty: bool = False) -> Row | None:
+               if_empty: bool = False, index_path: str | None = None) -> Row | None:
     """Load a raw batch: quarantine rejects, append new events to ``target_path``, report the counts.
 
-    ``stored`` must include what ``target_path`` already holds. The report is
-    computed before writing. Rejects are written per ``batch_file`` with
-    dynamic partition overwrite, so a rerun replaces rather than repeats them;
-    new events are found by anti-join against ``stored``, so a rerun - also
-    after an interrupted run - appends only what is missing. With
-    ``if_empty`` the load is skipped (returning None) when ``stored`` holds any
-    row, for one-time initial loads.
+    ``stored`` must include what ``target_path`` already holds. The batch is
+    read and checked once; everything else works on the checked records. The
+    report has the columns of :func:`load_reconciliation` and is counted while
+    the rows are written. Rejects are written per ``batch_file`` with dynamic
+    partition overwrite, so a rerun replaces rather than repeats them; new
+    events are found by anti-join against ``stored``, so a rerun - also after an
+    interrupted run - appends only what is missing. With ``if_empty`` the load
+    is skipped (returning None) when ``stored`` holds any row, for one-time
+    initial loads.
+
+    ``index_path`` names an index of the ids in ``stored`` (see
+    :mod:`auditlens.operators.idindex`). The load then reads that instead of
+    the stored ids, and adds its own. It is made from ``stored`` if it doesn't exist.
     """
     if if_empty and not stored.isEmpty():
         return None
-    report = load_reconciliation(raw, stored).first()
-    reject_invalid_records(raw).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_file").parquet(quarantine_path)
-    write_events(new_events(raw, stored), target_path)
-    return report
+    before = stored.count()
+    received = Observation("received")
+    checked = checkpointed(rejection_reason(raw).observe(
+        received, F.count(F.lit(1)).alias("records_read"), F.count_if(F.col("reason").isNotNull()).alias("records_rejected")))
+    rejects_of_checked(checked).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_file").parquet(quarantine_path)
+    result = add_new_events(checked, stored, target_path, index_path, uuid.uuid4().hex)
+    read = {"records_read": 0, "records_rejected": 0} if checked.isEmpty() else received.get  # Spark observes no empty table
+    return Row(**read, **result, rows_stored=before + result["rows_added"])
+
+
+def add_new_events(checked: DataFrame, stored: DataFrame, target_path: str, index_path: str | None = None, load: str = "") -> dict[str, int]:
+    """Append the events of checked records whose ids are not stored yet; returns how many ids came to what.
+
+    With an index, its folders tell which ids are stored. A ``load`` that begins
+    for the second time was interrupted, so it may have stored events and not
+    their ids: the stored events themselves are asked then.
+    """
+    firsts = first_of_checked(checked)
+    ids, again = firsts.select("event_id"), False
+    if index_path is None:
+        found = already_stored(ids, stored)
+    else:
+        spark = checked.sparkSession
+        if not table_exists(spark, os.path.join(index_path, "ids")):
+            idindex.add_ids(stored, index_path)
+        ids, again = checkpointed(ids), not idindex.begin(spark, index_path, load)
+        found = already_stored(ids, stored) if again else idindex.known_ids(ids, index_path)
+    result = Observation("result")
+    is_new = F.col("_stored").isNull()
+    told = checkpointed(firsts.join(found.withColumn("_stored", F.lit(True)), "event_id", "left").observe(
+        result, F.sum(F.col("_copies") - 1).alias("records_repeated"), F.count_if(~is_new).alias("records_already_stored"),
+        F.count_if(is_new).alias("rows_added")))
+    write_events(to_stored_rows(told.where(is_new)), target_path)
+    if index_path is not None:
+        idindex.add_ids(told if again else told.where(is_new), index_path)
+    return {"records_repeated": 0, "records_already_stored": 0, "rows_added": 0} if told.isEmpty() else result.get

@@ -79,3 +79,33 @@ def test_burst_recounts_read_only_the_touched_dates(spark, tmp_path):
     assert "PartitionFilters: [" in plan and "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert stored.select("event_date").distinct().count() <= 2
     assert alerts.touched_dates(ev.limit(0), 4200) == []
+
+
+def test_a_load_reads_only_the_index_folders_of_its_ids(spark, tmp_path):
+    from auditlens.operators import idindex
+
+    path = str(tmp_path / "index")
+    idindex.add_ids(spark.range(0, 3_000_000, 25).selectExpr("format_string('EVT-%011d', id) AS event_id"), path)
+    # Made-up ids: new ones in order, a late one from far back, and repeats of both kinds.
+    ids = spark.createDataFrame([(f"EVT-{n:011d}",) for n in [2_999_975, 2_999_976, 3_000_025, 50, 51]], "event_id string")
+    found = idindex.known_ids(ids, path)
+    assert {r.event_id for r in found.collect()} == {"EVT-00002999975", "EVT-00000000050"}
+    assert len(idindex.folders_of(ids)) == 3
+    filters = plan_text(found).split("PartitionFilters: [")[1].split("]")[0]
+    assert "folder#" in filters and f"IN ({','.join(map(str, idindex.folders_of(ids)))})" in filters
+
+
+def test_a_load_reads_the_batch_once_and_writes_few_files_per_date(spark, tmp_path):
+    from auditlens.operators import ingest
+    from auditlens.sources import tables
+
+    folder = os.path.join(data_root(), "sf0.01")
+    raw = tables.audit_raw(spark, folder).repartition(16)
+    reads = spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(raw.rdd.map(lambda r: (reads.add(1), r)[1]), raw.schema)  # counts the rows as they are read
+    target = tmp_path / "events"
+    report = ingest.load_batch(counted, tables.audit_events(spark, folder), str(target), str(tmp_path / "rejected"))
+    assert reads.value == report.records_read == raw.count()
+    assert report.asDict() == ingest.load_reconciliation(raw, tables.audit_events(spark, folder)).first().asDict()
+    dates = list(target.glob("event_date=*"))
+    assert len(dates) > 10 and all(len(list(d.glob("*.parquet"))) <= 2 for d in dates)
