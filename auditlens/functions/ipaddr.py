@@ -161,16 +161,3 @@ def is_external(text="user_ip", networks=DEFAULT_INTERNAL_NETWORKS) -> Column:
     """Non-null and not internal: other IPv4, every IPv6 and non-address text."""
     t = _c(text)
     return t.isNotNull() & ~in_ipv4_networks(t, networks)
-
-
-def cidr_parts(cidr) -> tuple[Column, Column, Column]:
-    """(family, prefix length, network prefix bits) of CIDR text; nulls when invalid."""
-    c = _c(cidr)
-    addr = F.substring_index(c, "/", 1)
-    length_text = F.when(c.contains("/"), F.substring_index(c, "/", -1))
-    fam = ip_family(addr)
-    max_len = F.when(fam == "v4", F.lit(32)).when(fam == "v6", F.lit(128))
-    length = F.when(c.contains("/"), F.when(length_text.rlike(r"^[0-9]{1,3}\z"), length_text.cast("int"))).otherwise(max_len)
-    valid = fam.isNotNull() & (length <= max_len) & (length >= 0)
-    bits = ip_bits(addr)
-    return (F.when(valid, fam), F.when(valid, length), F.when(valid, F.substring(bits, 1, length)))

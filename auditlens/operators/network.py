@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions import ipaddr, timecols
@@ -154,39 +154,95 @@ def watchlist_events(ev: DataFrame, watchlist: DataFrame,
             .select("event_id", "timestamp_utc", "user_id", "user_ip", "action", "result", "resource"))
 
 
+def parsed_networks(ranges: DataFrame, net: Column) -> DataFrame:
+    """``family, prefix_len, prefix`` (binary digits) of each valid network in ``cidr``, and ``net``."""
+    text = F.substring_index("cidr", "/", -1)
+    length = F.when(~F.col("cidr").contains("/"), F.lit("")).when(text.rlike(r"^[0-9]{1,3}\z"), text)
+    # The address is parsed once per row inside a one-element generator.
+    parsed = F.inline(F.array(F.struct(ipaddr.ip_bits(F.substring_index("cidr", "/", 1)).alias("bits"))))
+    width = F.length("bits")
+    return (ranges.select(net.alias("net"), length.alias("length"), parsed)
+            .select("net", "bits", F.when(width == 32, "v4").when(width == 128, "v6").alias("family"),
+                    F.when(F.col("length") == "", width).otherwise(F.expr("try_cast(length AS int)")).alias("prefix_len"))
+            .where(F.col("prefix_len") <= width)
+            .select("family", "prefix_len", F.substring("bits", F.lit(1), F.col("prefix_len")).alias("prefix"), "net"))
+
+
 def prepared_ranges(ranges: DataFrame) -> DataFrame:
     """One row per valid network, that of the lowest CIDR text: family, prefix length, prefix bits and label."""
-    fam, length, prefix = ipaddr.cidr_parts("cidr")
-    net = F.struct("cidr", "category", "location")
-    return (ranges.select(fam.alias("family"), length.alias("prefix_len"), prefix.alias("prefix"), net.alias("net"))
-            .where(F.col("family").isNotNull() & F.col("prefix_len").isNotNull())
+    return (parsed_networks(ranges, F.struct("cidr", "category", "location"))
             .groupBy("family", "prefix_len", "prefix").agg(F.min("net").alias("net")))
 
 
-def _containing_networks(ev: DataFrame, prepared: DataFrame, small: bool) -> tuple[DataFrame, list]:
-    """Add one column per prefix length with ``net`` of the network of that length that holds the address.
+def prefix_lengths(networks: DataFrame) -> dict[str, list[int]]:
+    """The prefix lengths that occur in each family, longest first."""
+    pairs = sorted(((r.prefix_len, r.family) for r in networks.select("prefix_len", "family").distinct().collect()), reverse=True)
+    return {family: [length for length, f in pairs if f == family] for family in ("v4", "v6")}
+
+
+def _join_lengths(rows: DataFrame, networks: DataFrame, family: str, lengths: list[int], small: bool) -> tuple[DataFrame, list]:
+    """Join ``rows`` to the networks of ``family`` once for each of the prefix ``lengths``, on an address's leading bits.
 
-    ``prepared`` has one row per network. Returns the events and the columns,
-    longest prefix first. Events are joined once per prefix length that occurs
-    (at most 162), on the address's leading bits; ``small`` networks are broadcast.
+    The address is ``_v4`` (a number) or ``_v6`` (binary digits). Returns the
+    rows and, longest prefix first, the columns with ``net`` of the network of each length.
     """
-    networks = checkpointed(prepared)
-    lengths = sorted(((r.prefix_len, r.family) for r in networks.select("prefix_len", "family").distinct().collect()), reverse=True)
-    # The address is parsed once per row inside a one-element generator.
-    parsed = F.inline(F.array(F.struct(
-        ipaddr.ipv4_number("user_ip").alias("_v4"), F.when(F.col("user_ip").contains(":"), ipaddr.ip_bits("user_ip")).alias("_v6"))))
-    labelled, found = ev.select("*", parsed), []
-    for length, family in lengths:
-        own = networks.where((F.col("family") == family) & (F.col("prefix_len") == length))
+    own = networks.where(F.col("family") == family)
+    found = []
+    for length in lengths:
         if family == "v4":
             key, bits = F.shiftright("_v4", 32 - length), F.coalesce(F.conv("prefix", 2, 10).cast("long"), F.lit(0).cast("long"))
         else:
             key, bits = F.substring("_v6", 1, length), F.col("prefix")
         name = f"_{family}_{length}"
-        own = own.select(bits.alias(f"{name}_key"), F.col("net").alias(name))
-        labelled = labelled.join(F.broadcast(own) if small else own, key == F.col(f"{name}_key"), "left").drop(f"{name}_key")
+        part = own.where(F.col("prefix_len") == length).select(bits.alias(f"{name}_key"), F.col("net").alias(name))
+        rows = rows.join(F.broadcast(part) if small else part, key == F.col(f"{name}_key"), "left").drop(f"{name}_key")
         found.append(F.col(name))
-    return labelled, found
+    return rows, found
+
+
+def ipv4_ranges(networks: DataFrame, lengths: list[int], small: bool = True) -> DataFrame:
+    """The IPv4 networks cut into ranges of addresses that don't overlap: ``_block, _first, _last, _nets``.
+
+    Every range lies in one block of addresses with the same leading 16 bits
+    and carries the networks that hold it, longest prefix first. ``networks``
+    has one row per network, with ``family, prefix_len, prefix, net``, and
+    ``lengths`` are the prefix lengths that occur, longest first.
+    """
+    low = F.conv(F.rpad("prefix", 32, "0"), 2, 10).cast("long")
+    size = F.expr("shiftleft(1L, 32 - prefix_len)")
+    spans = networks.where("family = 'v4'").select(low.alias("low"), (low + size - 1).alias("high"))
+    start = F.shiftleft("_block", 16)
+    inside = spans.select("low", "high", F.explode(F.sequence(F.shiftright("low", 16), F.shiftright("high", 16))).alias("_block"))
+    edges = inside.select("_block", F.explode(F.array(F.greatest("low", start), F.least(F.col("high"), start + 65535) + 1)).alias("_v4"))
+    edges = edges.where(F.col("_v4") < start + 65536).distinct()
+    following = F.lead("_v4").over(Window.partitionBy("_block").orderBy("_v4"))
+    cut = edges.withColumn("_last", F.coalesce(following, start + 65536) - 1)
+    held, found = _join_lengths(cut, networks, "v4", lengths, small)
+    return held.select("_block", F.col("_v4").alias("_first"), "_last", F.array_compact(F.array(*found)).alias("_nets")).where(F.size("_nets") > 0)
+
+
+def _containing_networks(ev: DataFrame, prepared: DataFrame, small: bool) -> DataFrame:
+    """Add ``_nets``: ``net`` of every network that holds the event's address, longest prefix first; null or empty if none.
+
+    ``prepared`` has one row per network; ``small`` ones are broadcast. IPv4
+    addresses take one join, however many prefix lengths there are: their 16
+    leading bits lead to the few ranges they can be in. IPv6 addresses are
+    joined once per prefix length that occurs.
+    """
+    networks = checkpointed(prepared)
+    lengths = prefix_lengths(networks)
+    # The address is parsed once per row inside a one-element generator.
+    parsed = F.inline(F.array(F.struct(
+        ipaddr.ipv4_number("user_ip").alias("_v4"), F.when(F.col("user_ip").contains(":"), ipaddr.ip_bits("user_ip")).alias("_v6"))))
+    labelled, longer = _join_lengths(ev.select("*", parsed), networks, "v6", lengths["v6"], small)
+    nothing = F.lit(None).cast(f"array<{prepared.schema['net'].dataType.simpleString()}>")
+    longer = F.array_compact(F.array(*longer)) if longer else nothing
+    if not lengths["v4"]:
+        return labelled.withColumn("_nets", longer)
+    ranges = checkpointed(ipv4_ranges(networks, lengths["v4"], small))
+    held = (F.shiftright("_v4", 16) == F.col("_block")) & F.col("_v4").between(F.col("_first"), F.col("_last"))
+    labelled = labelled.join(F.broadcast(ranges) if small else ranges, held, "left")
+    return labelled.withColumn("_nets", F.coalesce("_nets", longer))
 
 
 def with_network(ev: DataFrame, ranges: DataFrame, max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -196,9 +252,8 @@ def with_network(ev: DataFrame, ranges: DataFrame, max_broadcast_rows: int = joi
     CIDR text, and text that is not a network matches nothing. The networks
     are broadcast where their number allows it.
     """
-    labelled, found = _containing_networks(ev, prepared_ranges(ranges), joins.fits(ranges, max_broadcast_rows))
-    nothing = F.lit(None).cast("struct<cidr:string,category:string,location:string>")
-    labelled = labelled.withColumn("_net", F.coalesce(*found, nothing))
+    labelled = _containing_networks(ev, prepared_ranges(ranges), joins.fits(ranges, max_broadcast_rows))
+    labelled = labelled.withColumn("_net", F.get("_nets", F.lit(0)))
     return labelled.select(*ev.columns, "_net.cidr", "_net.category", "_net.location")
 
 
@@ -216,18 +271,14 @@ def network_at_event_time(ev: DataFrame, assignments: DataFrame,
     the lower CIDR text. A network carries all of its periods, latest first, so
     an event meets each network once however often it was assigned anew.
     """
-    fam, length, prefix = ipaddr.cidr_parts("cidr")
     # Ascending order of the negated start puts the latest assignment first.
     period = F.struct((-F.unix_date("valid_from")).alias("_latest_first"), "cidr", "valid_from", "valid_to", "category", "location")
-    prepared = (assignments.select(fam.alias("family"), length.alias("prefix_len"), prefix.alias("prefix"), period.alias("_period"))
-                .where(F.col("family").isNotNull() & F.col("prefix_len").isNotNull())
-                .groupBy("family", "prefix_len", "prefix").agg(F.sort_array(F.collect_set("_period")).alias("net")))
+    prepared = (parsed_networks(assignments, period)
+                .groupBy("family", "prefix_len", "prefix").agg(F.sort_array(F.collect_set("net")).alias("net")))
     dated = ev.select("event_id", "user_ip", timecols.utc_date("timestamp_utc").alias("_day"))
-    labelled, found = _containing_networks(dated, prepared, joins.fits(assignments, max_broadcast_rows))
+    labelled = _containing_networks(dated, prepared, joins.fits(assignments, max_broadcast_rows))
     valid = lambda p: (p.valid_from <= F.col("_day")) & (p.valid_to.isNull() | (p.valid_to >= F.col("_day")))
-    current = [F.get(F.filter(periods, valid), 0) for periods in found]
-    nothing = F.lit(None).cast("struct<_latest_first:int,cidr:string,valid_from:date,valid_to:date,category:string,location:string>")
-    return labelled.withColumn("_net", F.coalesce(*current, nothing)).select(
+    return labelled.withColumn("_net", F.get(F.filter(F.flatten("_nets"), valid), F.lit(0))).select(
         "event_id", "user_ip", "_net.cidr", "_net.valid_from", "_net.category", "_net.location")
 
 

@@ -416,3 +416,20 @@ def test_text_behind_an_object_is_no_json(spark, tmp_path):
         own = json.loads(r.line)
         assert own["details"] == (json.loads(details) if own["event_id"] == "E0" else details + ["", *LEFTOVERS][int(own["event_id"][1:])])
     assert spark.range(1).select(jsonvals.single(F.lit("[1, 2]"))).first()[0] == "[1, 2]"
+
+
+def test_ranges_do_not_overlap_and_carry_all_their_networks(spark):
+    import ipaddress
+    import random
+
+    rng = random.Random(8)
+    nets = {ipaddress.ip_network((rng.choice([10 << 24, 10 << 24 | 5 << 16, rng.getrandbits(32)]) | rng.getrandbits(9), n), strict=False)
+            for n in [0, 3, 8, 12, 15, 16, 17, 24, 25, 30, 31, 32] for _ in range(6)}
+    known = spark.createDataFrame([(str(n), "c", None) for n in nets], "cidr string, category string, location string")
+    prepared = network.prepared_ranges(known)
+    cut = network.ipv4_ranges(prepared, network.prefix_lengths(prepared)["v4"])
+    ranges = sorted((r._first, r._last, r._block, [n.cidr for n in r._nets]) for r in cut.collect())
+    assert ranges[0][0] == 0 and ranges[-1][1] == 2 ** 32 - 1 and all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
+    for first, last, block, held in rng.sample(ranges, 300) + [r for r in ranges if len(r[3]) > 2]:
+        own = sorted((n for n in nets if int(n[0]) <= first <= int(n[-1])), key=lambda n: -n.prefixlen)
+        assert held == [str(n) for n in own] and all(last <= int(n[-1]) for n in own) and first >> 16 == last >> 16 == block
