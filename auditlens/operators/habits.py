@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions import timecols
+from auditlens.session import checkpointed
 
 # What an event tells about who caused it.
 TRAITS = ("user_ip", "source_system", "action", "resource", "hour_utc")
@@ -31,13 +32,15 @@ def unlike_own_habits(past: DataFrame, recent: DataFrame, smoothing: float = 5.0
     value counts more the longer the account's past is, and an account without
     a past scores 0. Events without an account are
     left out. Everything is counted before it is joined, so a busy account
-    weighs no more than its different values.
+    weighs no more than its different values. How usual a value is overall is
+    stored before it is joined: adaptive execution may then split the join at a
+    value that most account-days have.
     """
     day = timecols.utc_date("timestamp_utc").alias("day")
     seen = trait_counts(recent.where(F.col("user_id").isNotNull()).select("user_id", day, *TRAITS), ["user_id", "day"])
     own = trait_counts(past.where(F.col("user_id").isNotNull()), ["user_id"])
     total = own.where(F.col("trait") == TRAITS[0]).groupBy("user_id").agg(F.sum("n").alias("own_total"))
-    usual = own.groupBy("trait", "value").agg(F.sum("n").alias("all_n"))
+    usual = checkpointed(own.groupBy("trait", "value").agg(F.sum("n").alias("all_n")))
     all_total = total.agg(F.coalesce(F.sum("own_total"), F.lit(0))).scalar()
     tables = [(own.withColumnRenamed("n", "own_n"), ["user_id", "trait", "value"]), (usual, ["trait", "value"]), (total, ["user_id"])]
     joined = reduce(lambda df, other: df.join(other[0], other[1], "left"), tables, seen)

@@ -11,8 +11,6 @@ from auditlens.plans import jobs
 
 from audit_tables import data_root
 
-# The heavy-hitter sketch runs Arrow batches through pandas on purpose.
-PYTHON_ALLOWED = {"heavy_hitter_ips"}
 # Iterative jobs checkpoint between rounds; their plans read checkpointed data.
 SKIP = {"shared_ip_account_groups"}
 
@@ -32,8 +30,8 @@ def test_no_python_or_cartesian(spark, name):
     plan = plan_text(df)
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    if name not in PYTHON_ALLOWED:
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
+    # The heavy-hitter sketch runs in Python, but once: its merged summaries are stored before they are used.
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark):

@@ -129,3 +129,26 @@ def test_breach_after_burst_on_hot_address_is_exact(spark, skewed):
     assert want and any(r[1] != "bystander" for r in want)
     got = logins.burst_then_breach(ev)
     assert norm_rows(spark_rows(got)) == norm_rows(want)
+
+
+def test_values_that_most_accounts_share_can_be_split(spark, tmp_path):
+    """Nearly all account-days have the same few systems and hours; the join on them must stay open to splitting."""
+    from auditlens.operators import habits
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    events = (spark.range(0, 60_000, 1, 8).selectExpr(
+        "concat('u', id % 15000) AS user_id", "concat('10.0.', id % 250, '.', id % 199) AS user_ip", "'S' AS source_system", "'LOGIN' AS action",
+        "cast(null AS string) AS resource", "9 AS hour_utc", "timestamp_seconds(1772000000 + 86400 * (id % 2)) AS timestamp_utc"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        scored = habits.unlike_own_habits(events, events)
+        scored.collect()
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan
