@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions import ipaddr, jsonvals, timecols
@@ -21,6 +21,9 @@ from auditlens.operators import exports, logins, logs as logsearch, network
 MARCH_START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 APRIL_START = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
+# Rows of the panels that show only the first ones.
+TOP_USERS, TOP_MOVEMENTS = 15, 25
+
 
 def scope(ev: DataFrame, start=MARCH_START, end=APRIL_START, systems=None) -> DataFrame:
     """Events with ``start <= timestamp_utc <= end`` from the selected systems.
@@ -95,7 +98,7 @@ WHERE timestamp_utc BETWEEN TIMESTAMPTZ '2026-03-01 00:00:00+00' AND TIMESTAMPTZ
 """
 
 
-def top_users(scoped: DataFrame, limit: int = 15) -> DataFrame:
+def top_users(scoped: DataFrame, limit: int = TOP_USERS) -> DataFrame:
     """The busiest accounts in scope; ties by account name."""
     return (scoped.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
             .orderBy(F.desc("events"), "user_id").limit(limit))
@@ -108,9 +111,13 @@ GROUP BY user_id ORDER BY events DESC, user_id LIMIT 15
 """
 
 
+def _off_hours_login() -> Column:
+    return (F.col("action") == "LOGIN") & P.off_hours()
+
+
 def off_hours_panel(scoped: DataFrame) -> DataFrame:
     """Login attempts outside business hours, any result."""
-    return (scoped.where((F.col("action") == "LOGIN") & P.off_hours())
+    return (scoped.where(_off_hours_login())
             .select("event_id", "timestamp_utc", "user_id", "user_ip", "source_system", "action", "result"))
 
 
@@ -121,11 +128,14 @@ WHERE timestamp_utc BETWEEN TIMESTAMPTZ '2026-03-01 00:00:00+00' AND TIMESTAMPTZ
 """
 
 
-def top_data_movements(scoped: DataFrame, limit: int = 25) -> DataFrame:
+def _moves_rows() -> Column:
+    return jsonvals.has_key(exports.ROWS_EXPORTED) | jsonvals.has_key(exports.ROWS_AFFECTED)
+
+
+def top_data_movements(scoped: DataFrame, limit: int = TOP_MOVEMENTS) -> DataFrame:
     """Largest exports or row-changing operations: ``rows_exported``, else ``rows_affected``."""
-    has = jsonvals.has_key(exports.ROWS_EXPORTED) | jsonvals.has_key(exports.ROWS_AFFECTED)
     rows = F.coalesce(jsonvals.whole_number(exports.ROWS_EXPORTED), jsonvals.whole_number(exports.ROWS_AFFECTED))
-    return (scoped.where(has).withColumn("rows", rows)
+    return (scoped.where(_moves_rows()).withColumn("rows", rows)
             .orderBy(F.desc_nulls_last("rows"), "event_id").limit(limit)
             .select("event_id", "timestamp_utc", "user_id", "source_system", "action", "resource", "rows"))
 
@@ -192,13 +202,31 @@ def panels(ev: DataFrame, logs: DataFrame, start=MARCH_START, end=APRIL_START, s
 
 
 def dashboard_snapshot(ev: DataFrame, logs: DataFrame, start=MARCH_START, end=APRIL_START, systems=None) -> DataFrame:
-    """Row counts of every dashboard dataset for one scope, as one small DataFrame."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
-             for name, df in panels(ev, logs, start, end, systems).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row counts of every dashboard dataset for one scope, as one small DataFrame.
+
+    The events are read once: each names the groups and rows that it adds to
+    the panels, and those are counted together.
+    """
+    system, one = F.col("source_system"), F.lit(1).cast("long")
+    hour = timecols.floor_to_seconds("timestamp_utc", 3600).cast("string")
+    address = F.coalesce(F.concat(F.lit("="), "user_ip"), F.lit(""))  # a null address is a group of its own
+    # Panel, condition, what it groups by (none: a row per event), and its most rows.
+    kinds = [("source_share", F.lit(True), system, None), ("hourly_volume", F.lit(True), F.concat(hour, system), None),
+             ("top_users", F.lit(True), F.col("user_id"), TOP_USERS), ("off_hours_panel", _off_hours_login(), None, None),
+             ("top_data_movements", _moves_rows(), None, TOP_MOVEMENTS), ("external_ip_panel", ipaddr.is_external(), None, None),
+             ("failed_login_panel", P.failed_login(), address, None)]
+    adds = F.array_compact(F.array(*[
+        F.when(condition, F.struct(F.lit(name).alias("dataset"), F.lit(None).cast("string").alias("key") if key is None else key.alias("key")))
+        for name, condition, key, _ in kinds]))
+    groups = scope(ev, start, end, systems).select(F.inline(adds)).groupBy("dataset", "key").agg(F.count(F.lit(1)).alias("events"))
+    by_event = F.col("dataset").isin([name for name, _, key, _ in kinds if key is None])
+    counted = groups.groupBy("dataset").agg(F.sum(F.when(by_event, F.col("events")).otherwise(one)).alias("n"))
+    names = ev.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dataset"), F.lit(most).cast("long").alias("most")) for name, _, _, most in kinds])))
+    rows = names.join(counted, "dataset", "left").select("dataset", F.least(F.coalesce("n", F.lit(0).cast("long")), "most").alias("rows"))
+    shown = logsearch.latest_logs(logs, start=start, end=end).agg(F.lit("latest_logs").alias("dataset"), F.count(F.lit(1)).alias("rows"))
+    results = ev.sparkSession.range(1).select(F.lit("result_breakdown").alias("dataset"), one.alias("rows"))  # always one row
+    return rows.unionByName(results).unionByName(shown)
 
 
 def refresh_dashboard(ev: DataFrame, logs: DataFrame, out_dir: str, start=MARCH_START, end=APRIL_START,

@@ -107,3 +107,8 @@ def test_a_load_reads_the_batch_once_and_writes_few_files_per_date(spark, tmp_pa
     assert report.asDict() == ingest.load_reconciliation(raw, tables.audit_events(spark, folder)).first().asDict()
     dates = list(target.glob("event_date=*"))
     assert len(dates) > 10 and all(len(list(d.glob("*.parquet"))) <= 2 for d in dates)
+
+
+def test_the_snapshot_reads_the_events_once(spark):
+    plan = plan_text(jobs.dashboard_snapshot(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("FileScan parquet") == 2  # events and log lines
