@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlens.functions import jsonvals
+from auditlens.functions import jsonvals, timeparse
 from auditlens.operators import ingest
 from auditlens.sources.tables import RECORD_FIELDS
 
+# The fields that copies of one event should agree in.
+CONTENT = [c for c in RECORD_FIELDS if c != "event_id"]
+
 # Event ids are "EVT-" and a running number.
 EVENT_NUMBER_PATTERN = r"^EVT-([0-9]{1,18})\z"
 # Numbers are compared within blocks of the first width, blocks within blocks of the second, and so on. An
@@ -55,6 +58,34 @@ FROM p WHERE following > n + 1
 """
 
 
+def conflicting_records(ev: DataFrame, raw: DataFrame) -> DataFrame:
+    """Events that arrived more than once with different content: a sign of tampering or of faulty resending.
+
+    Stored events and received records, valid or not, count alike; rows without
+    an id are left out. Returns ``event_id``, ``copies``, ``versions`` (different
+    contents), ``fields`` (those that disagree, sorted) and ``stored`` (whether the
+    event table has it). Times compare as instants where a load would accept
+    them, null ``details`` as ``{}``, all else as exact text; null disagrees with any text.
+
+    A digest of each row tells which ids disagree at all, so only their rows
+    are compared field by field.
+    """
+    def told(rows: DataFrame, time: Column, stored: bool) -> DataFrame:
+        text = {c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in CONTENT}
+        instant = F.concat(F.lit("@"), F.unix_micros(time).cast("string"))
+        text |= {"timestamp_utc": F.coalesce(instant, text["timestamp_utc"]), "details": F.coalesce("details", F.lit("{}"))}
+        return rows.where("event_id is not null").select("event_id", F.lit(stored).alias("stored"), *[c.alias(name) for name, c in text.items()])
+
+    received = F.when(timeparse.is_iso_instant("timestamp_utc"), timeparse.iso_instant("timestamp_utc"))
+    rows = told(ev, F.col("timestamp_utc"), True).unionByName(told(raw, received, False))
+    digest = F.xxhash64(*CONTENT)
+    suspects = rows.groupBy("event_id").agg(F.min(digest).alias("least"), F.max(digest).alias("most")).where("least <> most").select("event_id")
+    differs = [F.when(F.min(c) != F.max(c), F.lit(c)) for c in sorted(CONTENT)]
+    return rows.join(suspects, "event_id", "left_semi").groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.countDistinct(*CONTENT).alias("versions"), F.array_compact(F.array(*differs)).alias("fields"),
+        F.bool_or("stored").alias("stored"))
+
+
 def records_of_lines(logs: DataFrame) -> DataFrame:
     """The record each log line holds, every member as text, with ``reason`` where it is no valid record.
 

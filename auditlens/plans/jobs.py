@@ -193,6 +193,9 @@ def load_reconciliation(spark, data_dir): return ingest.load_reconciliation(_raw
 def audit_trail_gaps(spark, data_dir): return trail.audit_trail_gaps(_ev(spark, data_dir), _raw(spark, data_dir))
 
 
+def conflicting_records(spark, data_dir): return trail.conflicting_records(_ev(spark, data_dir), _raw(spark, data_dir))
+
+
 def restore_events_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the event table from the log streams in a fresh folder, unreadable lines beside it, and return it."""
     shared_root(spark)
