@@ -52,6 +52,8 @@ class Merges:
         pair of lower rank, that pair comes first, as it would if each piece
         were encoded alone.
         """
+        if not pieces:
+            return []
         of_pair = self.of_pair
         joined = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
         ends = np.cumsum([len(piece) + 1 for piece in pieces])
