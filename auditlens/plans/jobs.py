@@ -14,8 +14,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.operators import (access, accounts, exports, incidents as grouping, ingest, investigate, logins, logs, network, packets, profile,
-                                 reviews, sessions, sketches, trail)
+from auditlens.operators import (access, accounts, cases, daily, exports, incidents as grouping, ingest, investigate, leavers, logins, logs,
+                                 network, packets, profile, reviews, seals, sessions, sketches, trail)
 from auditlens.plans import dashboard
 from auditlens.session import prepare_session, scratch_path, shared_root
 from auditlens.sources import tables as T
@@ -211,6 +211,42 @@ def load_audit_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_stored(spark, events)
 
 
+def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the stored events per day, load the raw batch, bring the days it added to up to date, and return the summary."""
+    shared_root(spark)
+    folder = scratch_path(spark, "daily-summary")
+    summary, added = os.path.join(folder, "summary"), os.path.join(folder, "events")
+    stored = _ev(spark, data_dir)
+    daily.refresh_summary(stored, summary)
+    ingest.load_batch(_raw(spark, data_dir), stored, added, os.path.join(folder, "rejected"))
+    daily.refresh_summary(stored.unionByName(ingest.read_stored(spark, added)), summary)
+    return daily.read_summary(spark, summary)
+
+
+def seal_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal the stored events, check them once against the written seals, and return the seals."""
+    shared_root(spark)
+    path = scratch_path(spark, "seals")
+    seals.write_seals(_ev(spark, data_dir), path)
+    written = spark.read.parquet(path)
+    changed = seals.first_changed_day(_ev(spark, data_dir), written)
+    if changed:
+        raise RuntimeError(f"events of {changed} changed while they were sealed")
+    return written
+
+
+def case_access_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write who used which case file, in folders by case, and return it."""
+    shared_root(spark)
+    path = scratch_path(spark, "case-history")
+    cases.write_history(cases.case_access_history(_ev(spark, data_dir), T.staff_directory(spark, data_dir)), path)
+    return cases.read_history(spark, path)
+
+
+def accounts_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    return leavers.accounts_to_close(T.staff_directory(spark, data_dir), T.staff_teams(spark, data_dir), _ev(spark, data_dir))
+
+
 def publish_log_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored events as log streams and return the written entries."""
     shared_root(spark)

@@ -22,6 +22,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from auditlens.functions import jsonvals
+from auditlens.session import scratch_path, shared_root
+
 S = T.StringType()
 
 EVENT_SCHEMA = T.StructType([
@@ -140,30 +143,84 @@ def read_event_files(spark: SparkSession, path: str, lines: bool = False) -> Dat
     Fields are read as text with a declared schema (a nested ``details`` object
     is kept as its JSON text); unknown fields are dropped. Each record carries
     its file name and position so that "first record wins" is well defined.
-    An array file cannot be split, so JSON Lines is the format for large feeds.
+    A large file of either kind is read by several tasks; see :func:`records_of_arrays`.
     """
     from pyspark.sql import functions as F
 
-    reader = spark.read.schema(RECORD_SCHEMA)
-    if not lines:
-        reader = reader.option("multiLine", True)
-    df = reader.json(path)
-    placed = df.select("*", F.col("_metadata.file_name").alias("batch_file"), F.col("_metadata.file_block_start").alias("_block"))
-    return number_records(placed)
+    place = [F.col("_metadata.file_name").alias("batch_file"), F.col("_metadata.file_block_start").alias("_block")]
+    if lines:
+        return number_records(spark.read.schema(RECORD_SCHEMA).json(path).select("*", *place))
+    return number_records(records_of_arrays(spark.read.text(path).select("value", *place)), "_order")
+
+
+# Text in quotes, escaped quotes included.
+QUOTED_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+PIECES_TOGETHER = 65_536  # pieces of a file that are numbered in one go
+
+
+def records_of_arrays(text: DataFrame) -> DataFrame:
+    """The records of JSON array files, given their lines (``value, batch_file, _block``) as they were read.
 
+    JSON text has no line break inside quotes, so each line tells by itself how
+    many braces it opens and closes. Their running sum, first inside each split
+    and then over the splits of a file, shows the lines on which no record is
+    open; the file is cut there. Records on one line stay together. A piece
+    that is no valid JSON gives one record without any field. The pieces are
+    written as JSON Lines below the session's checkpoint folder and read from
+    there, so that nested ``details`` keep their exact text.
+
+    Returns the record fields, ``batch_file``, and ``_block`` and ``_order``, which tell the place in the file.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
 
-def number_records(df: DataFrame) -> DataFrame:
+    split = ["batch_file", "_block"]
+    bare = F.regexp_replace("value", QUOTED_PATTERN, "")
+    braces = lambda brace: F.length(bare) - F.length(F.replace(bare, F.lit(brace), F.lit("")))
+    inside = Window.partitionBy(*split).orderBy("_pos")
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    own = (text.withColumn("_pos", F.monotonically_increasing_id()).withColumn("_opened", braces("{") - braces("}"))
+           .withColumn("_open", F.coalesce(F.sum("_opened").over(before(inside)), F.lit(0))))
+
+    # A few rows per split: how many of its lines start with so many braces open, counted from the split's start.
+    levels = own.groupBy(*split, "_open").agg(F.count(F.lit(1)).alias("_lines"), F.sum("_opened").alias("_opened"))
+    splits = Window.partitionBy("batch_file").orderBy("_block")
+    opened = levels.groupBy(*split).agg(F.sum("_opened").alias("_opened"), F.collect_list(F.struct("_open", "_lines")).alias("_levels"))
+    opened = opened.withColumn("_open_before", F.coalesce(F.sum("_opened").over(before(splits)), F.lit(0)))
+    cuts = F.aggregate("_levels", F.lit(0).cast("long"),
+                       lambda n, x: n + F.when(x["_open"] + F.col("_open_before") <= 0, x["_lines"]).otherwise(0))
+    starts = (opened.withColumn("_cuts", cuts)
+              .select(*split, "_open_before", F.coalesce(F.sum("_cuts").over(before(splits)), F.lit(0)).alias("_cuts_before")))
+
+    is_cut = (F.col("_open") + F.col("_open_before") <= 0).cast("long")
+    piece = F.col("_cuts_before") + F.sum(is_cut).over(inside)
+    pieces = (own.join(starts, split).withColumn("_piece", piece).groupBy("batch_file", "_piece")
+              .agg(F.sort_array(F.collect_list(F.struct("_block", "_pos", "value"))).alias("_lines")))
+    bare_text = F.ltrim(F.rtrim(F.array_join(F.col("_lines.value"), " "), F.lit(" \t,]")), F.lit(" \t,["))
+    records = F.coalesce(jsonvals.single(F.concat(F.lit("["), F.col("_text"), F.lit("]"))), F.lit("[{}]"))
+    line = F.concat(F.rtrim(F.to_json(F.struct("batch_file", "_piece")), F.lit("}")), F.lit(',"_records":'), records, F.lit("}"))
+    shared_root(text.sparkSession)
+    folder = scratch_path(text.sparkSession, "json-lines")
+    pieces.select("batch_file", "_piece", bare_text.alias("_text")).where("_text <> ''").select(line).write.text(folder)
+    schema = T.StructType([T.StructField("batch_file", S), T.StructField("_piece", T.LongType()), T.StructField("_records", T.ArrayType(RECORD_SCHEMA))])
+    return (text.sparkSession.read.schema(schema).json(folder).select("batch_file", "_piece", F.posexplode("_records").alias("_at", "_record"))
+            .select("_record.*", "batch_file", F.floor(F.col("_piece") / PIECES_TOGETHER).alias("_block"),
+                    F.struct("_piece", "_at").alias("_order")))
+
+
+def number_records(df: DataFrame, order: str | None = None) -> DataFrame:
     """Number the records of each ``batch_file`` from 0 in file order, given the start ``_block`` of each one's split.
 
-    Call it on rows as they were read. Records are numbered inside their
-    split, and a split starts where the counts of the earlier ones end, so a
-    large file stays spread over many tasks.
+    Call it on rows as they were read, or name the column that tells their
+    ``order`` inside a split. Records are numbered inside their split, and a
+    split starts where the counts of the earlier ones end, so a large file
+    stays spread over many tasks.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     # Ids rise within a task, and a split is read by one task.
-    read = df.withColumn("_pos", F.monotonically_increasing_id())
+    read = df.withColumn("_pos", F.col(order) if order else F.monotonically_increasing_id())
     inside = F.row_number().over(Window.partitionBy("batch_file", "_block").orderBy("_pos")) - 1
     earlier = Window.partitionBy("batch_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = df.groupBy("batch_file", "_block").agg(F.count(F.lit(1)).alias("_n")).select(

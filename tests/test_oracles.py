@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from auditlens.operators import access, accounts, exports, investigate, logins, logs, network, profile, reviews, trail
+from auditlens.operators import access, accounts, cases, exports, investigate, leavers, logins, logs, network, profile, reviews, trail
 from auditlens.plans import dashboard, jobs
 
 from audit_tables import duck, norm_rows, spark_rows
@@ -73,6 +73,8 @@ CASES = [
     ("account_review", reviews.ACCOUNT_REVIEW_SQL),
     ("team_outliers", reviews.TEAM_OUTLIERS_SQL),
     ("audit_trail_gaps", trail.AUDIT_TRAIL_GAPS_SQL),
+    ("accounts_to_close", leavers.ACCOUNTS_TO_CLOSE_SQL),
+    ("case_access_history", cases.CASE_ACCESS_HISTORY_SQL),
 ]
 
 
