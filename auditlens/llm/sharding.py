@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlens.llm import text as texts
+from auditlens.operators.ingest import table_exists
 from auditlens.session import checkpointed, scratch_path, shared_root
 
 SLOTS = 8192
@@ -49,14 +50,22 @@ def stored_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.schema("virtual_slot int, shard int").parquet(os.path.join(path, f"version={version}"))
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest slot map below ``path``, 0 if there is none."""
+    if not table_exists(spark, path):
+        return 0
+    return spark.read.parquet(path).agg(F.max("version")).first()[0]
+
+
 def assign_shards(docs: DataFrame, map_path: str, shards: int = 16, slots: int = SLOTS, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Put every row into one of ``shards`` shards of near equal bytes.
 
     Returns ``id, size, text_crc32, virtual_slot, shard, slot``; ``slot`` numbers the
     records of a shard from 0 without gaps. The first version of the map deals
-    the virtual slots out in turn; the second, which is used, moves slots until
-    the shards' bytes are level. Both are stored below ``map_path``. A null text
+    the virtual slots out in turn. Each call edits the latest version below
+    ``map_path``, moving slots until the shards' bytes are level, and stores the
+    result as the next; so a table that has grown moves few records. A null text
     has no bytes, and every record counts one byte more than its text. Rows that
     repeat an id share its virtual slot.
     """
@@ -66,13 +75,21 @@ def assign_shards(docs: DataFrame, map_path: str, shards: int = 16, slots: int =
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.pmod(F.xxhash64(F.col(id_col), F.lit(3)), F.lit(slots)).cast("int").alias("virtual_slot"),
         F.spark_partition_id().alias("part")))
+    before = latest_version(spark, map_path)
+    if before:
+        shard_of = dict(stored_map(spark, map_path, before).collect())  # one row per slot
+        if len(shard_of) != slots:
+            raise ValueError(f"the map at {map_path} has {len(shard_of)} slots, not {slots}")
+        dealt = [shard_of[slot] if shard_of[slot] < shards else slot % shards for slot in range(slots)]
+    else:
+        dealt = [slot % shards for slot in range(slots)]
+        store_map(spark, map_path, 1, dealt)
     size_of = [0] * slots
     for slot, size in rows.groupBy("virtual_slot").agg(F.sum("size")).toLocalIterator():  # one row per slot
         size_of[slot] = size
-    dealt = [slot % shards for slot in range(slots)]
-    store_map(spark, map_path, 1, dealt)
-    store_map(spark, map_path, 2, rebalanced(dealt, size_of, shards))
-    placed = rows.join(F.broadcast(stored_map(spark, map_path, 2)), "virtual_slot")
+    version = max(before, 1) + 1
+    store_map(spark, map_path, version, rebalanced(dealt, size_of, shards))
+    placed = rows.join(F.broadcast(stored_map(spark, map_path, version)), "virtual_slot")
 
     # Records are numbered inside (shard, part of the input), and each such piece starts where the one before ends.
     pieces = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))
