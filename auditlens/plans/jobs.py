@@ -15,7 +15,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.operators import (access, accounts, cases, daily, exports, incidents as grouping, ingest, investigate, leavers, logins, logs,
-                                 network, packets, profile, reviews, seals, sessions, sketches, trail)
+                                 network, packets, profile, recovery, reviews, rhythm, seals, sessions, sketches, trail)
 from auditlens.plans import dashboard
 from auditlens.session import prepare_session, scratch_path, shared_root
 from auditlens.sources import tables as T
@@ -45,6 +45,8 @@ def events_by_source(spark, data_dir): return profile.events_by_source(_ev(spark
 def time_range(spark, data_dir): return profile.time_range(_ev(spark, data_dir))
 def distinct_users(spark, data_dir): return profile.distinct_users(_ev(spark, data_dir))
 def failure_rate_by_source(spark, data_dir): return profile.failure_rate_by_source(_ev(spark, data_dir))
+def expected_volume(spark, data_dir): return rhythm.expected_volume(_ev(spark, data_dir))
+def recover_event_times(spark, data_dir): return recovery.recover_event_times(_ev(spark, data_dir))
 def hour_weekday_heatmap(spark, data_dir): return profile.hour_weekday_heatmap(_ev(spark, data_dir))
 def user_hour_heatmap(spark, data_dir): return profile.user_hour_heatmap(_ev(spark, data_dir))
 def timezone_census(spark, data_dir): return profile.timezone_census(_ev(spark, data_dir))
