@@ -15,7 +15,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.operators import (access, accounts, cases, daily, exports, incidents as grouping, ingest, investigate, leavers, logins, logs,
-                                 network, packets, profile, recovery, reviews, rhythm, seals, sessions, sketches, trail)
+                                 network, packets, profile, recovery, reviews, rhythm, seals, sessions, sketches, spread, trail)
 from auditlens.plans import dashboard
 from auditlens.session import prepare_session, scratch_path, shared_root
 from auditlens.sources import tables as T
@@ -97,6 +97,10 @@ def network_at_event_time(spark, data_dir):
     return network.network_at_event_time(_ev(spark, data_dir), T.ip_assignments(spark, data_dir))
 
 
+def intrusion_spread(spark, data_dir):
+    return spread.intrusion_spread(_ev(spark, data_dir), T.ip_ranges(spark, data_dir))
+
+
 def classify_ips(spark, data_dir):
     return network.classify_ips(_ev(spark, data_dir), T.ip_ranges(spark, data_dir))
 
