@@ -23,8 +23,11 @@ def expected_volume(ev: DataFrame) -> DataFrame:
     """
     hourly = ev.groupBy("source_system", timecols.floor_to_seconds("timestamp_utc", 3600).alias("hour")).agg(F.count(F.lit(1)).alias("events"))
     day = timecols.utc_date("hour")
-    span = hourly.agg(F.min(day).alias("_first"), F.date_sub(F.max(day), TEST_DAYS - 1).alias("_test"), F.max(day).alias("_last"))
-    systems = hourly.join(F.broadcast(span), day < F.col("_test")).select("source_system", "_first", "_test", "_last").distinct()
+    last = hourly.agg(F.max(day)).scalar()
+    span = F.struct(hourly.agg(F.min(day)).scalar().alias("first"), F.date_sub(last, TEST_DAYS - 1).alias("test"), last.alias("last"))
+    systems = (hourly.withColumn("_span", span).where(day < F.col("_span.test"))
+               .select("source_system", F.col("_span.first").alias("_first"), F.col("_span.test").alias("_test"), F.col("_span.last").alias("_last"))
+               .distinct())
     hours = (systems.select("source_system", "_test", F.explode(F.sequence("_first", "_last")).alias("_day"))
              .select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_clock"))
              .withColumn("hour", F.timestamp_seconds(F.unix_date("_day").cast("long") * 86_400 + F.col("_clock") * 3600)))
