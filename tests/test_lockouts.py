@@ -46,3 +46,15 @@ def test_list_follows_late_logins_and_restarts(spark, tmp_path):
     store(rows[260:], "new")
     assert follow() == plain_list(rows)
     assert follow() == plain_list(rows)
+
+
+def test_accounts_never_on_the_list_give_no_row(spark, tmp_path):
+    made_up = [("calm", 10, "SUCCESS"), ("attacked", 10, "SUCCESS"), ("attacked", 20, "FAILURE")]
+    columns = {"user_id": F.col("user_id"), "result": F.col("result"), "action": F.lit("LOGIN"), "timestamp_utc": F.timestamp_seconds("at")}
+    table, out = str(tmp_path / "events"), str(tmp_path / "out")
+    for rows, written in ((made_up, ["attacked"]), ([("attacked", 30, "SUCCESS"), ("calm", 40, "SUCCESS")], ["attacked", "attacked"])):
+        df = spark.createDataFrame(rows, "user_id string, at long, result string")
+        df.select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA]).write.mode("append").parquet(table)
+        lockouts.start_open_failures(spark, [table], out, str(tmp_path / "progress"), available_now=True).awaitTermination()
+        assert [r.user_id for r in spark.read.parquet(out).collect()] == written
+    assert lockouts.read_open_failures(spark, out).count() == 0
