@@ -47,25 +47,29 @@ def review_packets(ev: DataFrame, secret: bytes, size: int = 10_000, bucket_s: i
     """
     if size < 1:
         raise ValueError("size must be positive")
-    kind = (F.when(P.service_account(), "service").when(P.leaver_account(), "leaver").otherwise("other"))
-    scope = F.when(F.col("user_ip").isNotNull(), F.when(ipaddr.is_external("user_ip"), "external").otherwise("internal"))
     bucket = F.floor(F.unix_micros("timestamp_utc") / F.lit(bucket_s * timecols.MICROS_PER_SECOND))
-    shared = ev.select(
-        "event_id", "timestamp_utc", "source_system", "source_type", keyed_token("user_id", secret).alias("user_token"),
-        kind.alias("user_kind"), keyed_token("user_ip", secret).alias("ip_token"), scope.alias("ip_scope"), "action",
+    needed = ev.select(
+        "event_id", "timestamp_utc", "source_system", "source_type", "user_id", "user_ip", "action",
         general_resource().alias("resource"), "result",
         jsonvals.whole_number(exports.ROWS_EXPORTED).alias("rows_exported"), bucket.alias("_bucket"))
-    numbered = ordering.number_rows(shared, "_bucket", ["timestamp_utc", "event_id"], "_n")
+    numbered = ordering.number_rows(needed, "_bucket", ["timestamp_utc", "event_id"], "_n")
     position = F.col("_n") - 1
     within = F.pmod(position, F.lit(size))
-    return (numbered.withColumn("seq", (within + 1).cast("long"))
-            .withColumn("packet_no", ((position - within) / F.lit(size) + 1).cast("long")).select(*PACKET_COLUMNS))
+    packed = (numbered.withColumn("seq", (within + 1).cast("long"))
+              .withColumn("packet_no", ((position - within) / F.lit(size) + 1).cast("long")).drop("_bucket", "_n"))
+    kind = (F.when(P.service_account(), "service").when(P.leaver_account(), "leaver").otherwise("other"))
+    scope = F.when(F.col("user_ip").isNotNull(), F.when(ipaddr.is_external("user_ip"), "external").otherwise("internal"))
+    # Tokens are long and hardly compress, so rows get theirs where their packet is, after the last shuffle.
+    return packed.repartition("packet_no").withColumns({
+        "user_token": keyed_token("user_id", secret), "user_kind": kind,
+        "ip_token": keyed_token("user_ip", secret), "ip_scope": scope}).select(*PACKET_COLUMNS)
 
 
 def write_packets(packets: DataFrame, path: str) -> None:
-    """Write each packet to a folder of its own, ``packet_no=N``, as one file of JSON lines in ``seq`` order."""
+    """Write each packet to a folder of its own, ``packet_no=N``, as one gzip file of JSON lines in ``seq`` order."""
     (packets.repartition("packet_no").sortWithinPartitions("packet_no", "seq")
-     .write.partitionBy("packet_no").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
+     .write.partitionBy("packet_no").option("compression", "gzip")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
 
 
 def read_packets(spark, path: str) -> DataFrame:

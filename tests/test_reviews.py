@@ -36,6 +36,12 @@ def test_packets_hold_every_event_once_in_order(spark, request, folder):
             assert g.resource == "/".join("*" if p.isascii() and p.isdigit() else p for p in parts)
 
 
+def test_tokens_are_made_after_the_last_shuffle(spark, sf0001):
+    made = packets.review_packets(T.audit_events(spark, sf0001), b"made up for this test")
+    made_there, below = made._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression", 1)
+    assert "sha2(" in made_there and "sha2(" not in below
+
+
 def test_published_events_can_be_restored(spark, sf0001):
     ev = T.audit_events(spark, sf0001)
     lines = ingest.to_log_lines(ev)
