@@ -22,8 +22,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Bytes of text whose pieces are encoded together, and pieces whose ids a task remembers for later texts.
+# Bytes of text that are split together, new pieces that are encoded together, and pieces whose ids a task remembers for later texts.
 TOGETHER = 3_000_000
+NEW_TOGETHER = 50_000
 REMEMBERED = 250_000
 
 
@@ -118,6 +119,29 @@ def _merges(ranks: tuple[tuple[bytes, int], ...]) -> Merges:
     return Merges(dict(ranks))
 
 
+def _encoded(part: pa.Array, merges: Merges, known: dict[str, bytes]) -> pa.Array:
+    """Token ids of some texts; ``known`` holds the ids of pieces met before and takes in the new ones."""
+    split = regex.compile(PIECES).findall
+    pieces = [split(t.as_py() or "") for t in part]
+    now = set(chain.from_iterable(pieces))
+    if len(known) > REMEMBERED:  # pieces that keep occurring stay
+        common = {p: known[p] for p in now & known.keys()}
+        known.clear()
+        known.update(common)
+    new = list(now - known.keys())
+    for at in range(0, len(new), NEW_TOGETHER):
+        some = new[at:at + NEW_TOGETHER]
+        known.update(zip(some, merges.encode([p.encode("utf-8", "surrogatepass") for p in some])))
+    ids = [b"".join(map(known.__getitem__, own)) for own in pieces]
+    ends = np.cumsum([0, *(len(own) // 4 for own in ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _decoded(ids: pa.Array, table: dict[int, bytes]) -> pa.Array:
+    return pa.array([b"".join(map(table.__getitem__, own.values.to_numpy().tolist())) if own.is_valid else None
+                     for own in ids], pa.binary())
+
+
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids of each whole text as ``array<int>``; special tokens are ordinary text, null counts as empty.
 
@@ -129,21 +153,8 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @arrow_udf("array<int>")
     def compute(column: pa.Array) -> pa.Array:
-        merges, split = _merges(table), regex.compile(PIECES).findall
-        ids, ends = [], [0]
-        for part in texts.portions(column, column, TOGETHER):
-            pieces = [split(t.as_py() or "") for t in part]
-            now = set(chain.from_iterable(pieces))
-            if len(known) > REMEMBERED:  # pieces that keep occurring stay
-                common = {p: known[p] for p in now & known.keys()}
-                known.clear()
-                known.update(common)
-            new = list(now - known.keys())
-            known.update(zip(new, merges.encode([p.encode("utf-8", "surrogatepass") for p in new])))
-            for own in pieces:
-                ids.append(b"".join(map(known.__getitem__, own)))
-                ends.append(ends[-1] + len(ids[-1]) // 4)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        parts = [_encoded(part, _merges(table), known) for part in texts.portions(column, column, TOGETHER)]
+        return pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
 
     return compute.asNondeterministic()(text)  # computed once though used often
 
@@ -154,8 +165,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @arrow_udf("binary")
     def compute(column: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(table.__getitem__, own.values.to_numpy().tolist())) if own.is_valid else None
-                         for own in column], pa.binary())
+        return _decoded(column, table)
 
     return compute(ids)
 
@@ -165,12 +175,31 @@ def tokenised(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text")
     return docs.withColumn("_ids", encode(F.col(text_col), ranks))
 
 
+def round_trips(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, the token ids of each text in ``_ids``, and the bytes that these decode to in ``_back``.
+
+    One worker encodes and decodes, and hands on a few texts at a time, so a
+    task never holds the ids of a whole batch of long texts.
+    """
+    table = tuple(ranks.items())
+
+    def compute(batches):
+        merges, known, tokens = _merges(table), {}, {rank: token for token, rank in table}
+        for batch in batches:
+            for part in texts.portions(batch, batch.column(1), TOGETHER):
+                ids = _encoded(part.column(1), merges, known)
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, _decoded(ids, tokens)], names=["doc_id", "_ids", "_back"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, text_col).mapInArrow(compute, f"doc_id {kind}, _ids array<int>, _back binary")
+
+
 def token_rows(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of each text, their number, and digests of the ids and of what they decode to."""
-    found = tokenised(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text")), ranks, "_text")
-    return found.select("doc_id", F.col("_ids").alias("token_ids"), F.size("_ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2(decode(F.col("_ids"), ranks), 256).alias("decoded_sha256"))
+    return round_trips(docs, ranks, id_col, text_col).select(
+        "doc_id", F.col("_ids").alias("token_ids"), F.size("_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("_back", 256).alias("decoded_sha256"))
 
 
 def digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
