@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import dataclass, fields
-from functools import reduce
+from heapq import heapreplace
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,13 @@ END = ""  # the token that ends every text; no word is empty
 LEAST_SIDE = 24  # least number of classes of units, and of members in each
 TOGETHER = 500_000  # tokens that a task lays out side by side to learn from them
 PIECE = 256  # weights in a row of the table that averages them
+PLAIN = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()  # bytes with A-Z in lower case and ASCII white space as spaces
 
 
 def words(text: str | None) -> list[str]:
     """Words with A-Z in lower case, then the end token."""
-    data = (text or "").encode("utf-8", "surrogatepass").lower().split()  # bytes split at ASCII white space only
-    return [*b" ".join(data).decode("utf-8", "surrogatepass").split(" "), END] if data else [END]
+    plain = (text or "").encode("utf-8", "surrogatepass").translate(PLAIN).decode("utf-8", "surrogatepass")
+    return [*filter(None, plain.split(" ")), END]
 
 
 def side_for(distinct: int) -> int:
@@ -69,7 +70,21 @@ class Codes(dict):
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
+
+
+def by_class(unit: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+    """The order of units by class, their classes and members in that order, and where each class that occurs stands in it."""
+    group = (unit // side).astype(np.int16)
+    order = np.argsort(group, kind="stable")
+    group, unit = group[order], unit[order]
+    edges = np.searchsorted(group, np.arange(side + 1)).tolist()
+    return order, group, unit % side, [(g, slice(a, b)) for g, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
 
 
 @dataclass
@@ -77,7 +92,9 @@ class GatedModel:
     """Gated recurrent network over units, with an output softmax factored into classes and their members.
 
     ``enter`` has the gates' input for each unit, ``carry`` the weights of the
-    state, each with update gate, reset gate and candidate side by side.
+    state, each with update gate, reset gate and candidate side by side. States
+    and gates have a column for each text, so that every operation runs along
+    long rows.
     """
 
     enter: np.ndarray
@@ -96,35 +113,51 @@ class GatedModel:
         return [getattr(self, f.name) for f in fields(self)]
 
     def step(self, unit: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state of each row, and the gates that led to it."""
-        h = state.shape[1]
-        own, past = self.enter.take(unit, axis=0), state @ self.carry
-        gates = sigmoid(own[:, :2 * h] + past[:, :2 * h])
-        keep, reset = gates[:, :h], gates[:, h:]
-        fresh = np.tanh(own[:, 2 * h:] + reset * past[:, 2 * h:])
-        return keep * state + (1 - keep) * fresh, keep, reset, fresh, past[:, 2 * h:]
-
-    def log_softmax(self, states: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Natural log of the probability of each row's unit, and the probabilities of classes and members."""
+        """The next state of each column, and the gates that led to it."""
+        h = len(state)
+        own, past = self.enter.take(unit, axis=0).T, self.carry.T @ state
+        gates = sigmoid(own[:2 * h] + past[:2 * h])
+        keep, reset = gates[:h], gates[h:]
+        fresh = reset * past[2 * h:]
+        fresh += own[2 * h:]
+        np.tanh(fresh, out=fresh)
+        after = state - fresh
+        after *= keep
+        after += fresh
+        return after, keep, reset, fresh, past[2 * h:]
+
+    def predict(self, states: np.ndarray, unit: np.ndarray) -> Predicted:
+        """How likely each column's unit is."""
         side = len(self.class_bias)
-        rows, group, member = np.arange(len(unit)), unit // side, unit % side
-        classes = states @ self.to_class + self.class_bias
-        members = np.empty((len(unit), side), np.float32)
-        order = np.argsort(group, kind="stable")
-        for g, own in zip(*_groups(group, order)):
-            members[own] = states[own] @ self.to_member[g] + self.member_bias[g]
-        found = []
+        order, group, member, own = by_class(unit, side)
+        states = states.take(order, axis=1, mode="clip")
+        classes, members = self.to_class.T @ states, np.empty((side, len(unit)), np.float32)
+        classes += self.class_bias[:, None]
+        for g, part in own:
+            members[:, part] = self.to_member[g].T @ states[:, part] + self.member_bias[g][:, None]
         for logits in (classes, members):
-            logits -= reduce(np.maximum, logits.T)[:, None]  # by column: several times as fast as along short rows
+            logits -= logits.max(axis=0)
             np.exp(logits, out=logits)
-            logits /= logits @ np.ones((logits.shape[1], 1), np.float32)
-            found.append(logits)
-        return np.log(found[0][rows, group] * found[1][rows, member] + 1e-30), *found
+            logits *= 1 / logits.sum(axis=0)
+        return Predicted(order, own, group, member, states, classes, members)
+
 
+@dataclass
+class Predicted:
+    """Probabilities of classes and members, with a column for each unit asked for, in ``order`` of their classes."""
+
+    order: np.ndarray
+    own: list[tuple[int, slice]]  # the columns of each class
+    group: np.ndarray
+    member: np.ndarray
+    states: np.ndarray
+    classes: np.ndarray
+    members: np.ndarray
 
-def _groups(group: np.ndarray, order: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
-    names, starts = np.unique(group[order], return_index=True)
-    return names.tolist(), np.split(order, starts[1:])
+    def log(self) -> np.ndarray:
+        """Natural log of each unit's probability."""
+        each = np.arange(len(self.order))
+        return np.log(self.classes[self.group, each] * self.members[self.member, each] + 1e-30)
 
 
 class Steps:
@@ -152,50 +185,54 @@ def learn(model: GatedModel, steps: Steps, stream: np.ndarray, rows: int, window
     from its start. The state is carried from window to window and cleared
     where a text ends.
     """
-    length, hidden, side = -(-len(stream) // rows), len(model.carry), len(model.class_bias)
+    length, h, side = -(-len(stream) // rows), len(model.carry), len(model.class_bias)
     units = np.concatenate([np.zeros((rows, 1), np.int64), np.resize(stream, (rows, length))], axis=1)
-    state = np.zeros((rows, hidden), np.float32)
+    state = np.zeros((h, rows), np.float32)
     for at in range(0, length, window):
-        seen, wanted = units[:, at:min(at + window, length)].T, units[:, at + 1:at + window + 1].T
-        saved, states = [], []
-        for unit in seen:
-            before = state * (unit != 0)[:, None].astype(np.float32)
+        seen, wanted = (np.ascontiguousarray(units[:, i:min(i + window, length + i - at)].T) for i in (at, at + 1))
+        running = (seen != 0).astype(np.float32)
+        saved, states = [], np.empty((h, *seen.shape), np.float32)
+        for t, unit in enumerate(seen):
+            before = state * running[t]
             state, *gates = model.step(unit, before)
             saved.append((before, *gates))
-            states.append(state)
-        flat, target = np.concatenate(states), wanted.reshape(-1)
-        _, classes, members = model.log_softmax(flat, target)
-        each = np.arange(len(target))
-        classes[each, target // side] -= 1
-        members[each, target % side] -= 1
-        classes /= len(target)
-        members /= len(target)
+            states[:, t] = state
+        found = model.predict(states.reshape(h, -1), wanted.reshape(-1))
+        each = np.arange(wanted.size)
+        found.classes[found.group, each] -= 1
+        found.members[found.member, each] -= 1
+        found.classes /= wanted.size
+        found.members /= wanted.size
         slopes = [np.zeros_like(p) for p in model.arrays()]
-        slopes[2], slopes[3] = flat.T @ classes, classes.sum(axis=0)
-        back = classes @ model.to_class.T
-        group = target // side
-        for g, own in zip(*_groups(group, np.argsort(group, kind="stable"))):
-            part = members[own]
-            slopes[4][g], slopes[5][g] = flat[own].T @ part, part.sum(axis=0)
-            back[own] += part @ model.to_member[g].T
-        back = back.reshape(len(seen), rows, hidden)
-        later = np.zeros((rows, hidden), np.float32)
-        entered = np.empty((len(seen), rows, 3 * hidden), np.float32)
+        slopes[2], slopes[3] = found.states @ found.classes.T, found.classes.sum(axis=1)
+        back = model.to_class @ found.classes
+        for g, own in found.own:
+            part = found.members[:, own]
+            slopes[4][g], slopes[5][g] = found.states[:, own] @ part.T, part.sum(axis=1)
+            back[:, own] += model.to_member[g] @ part
+        place = np.empty_like(found.order)
+        place[found.order] = each
+        back = back.take(place, axis=1, mode="clip").reshape(states.shape)
+        later = np.zeros((h, rows), np.float32)
+        entered = np.empty((3 * h, *seen.shape), np.float32)
         for t in range(len(seen) - 1, -1, -1):
             before, keep, reset, fresh, past = saved[t]
-            slope = back[t] + later
-            inner = slope * (1 - keep) * (1 - fresh * fresh)
-            entered[t, :, :hidden] = slope * (before - fresh) * keep * (1 - keep)
-            entered[t, :, hidden:2 * hidden] = inner * past * reset * (1 - reset)
-            entered[t, :, 2 * hidden:] = inner
-            carried = entered[t].copy()
-            carried[:, 2 * hidden:] *= reset
-            slopes[1] += before.T @ carried
-            later = (slope * keep + carried @ model.carry.T) * (seen[t] != 0)[:, None].astype(np.float32)
-        flat_seen = seen.reshape(-1)
-        order = np.argsort(flat_seen, kind="stable")
-        found, starts = np.unique(flat_seen[order], return_index=True)
-        slopes[0][found] = np.add.reduceat(entered.reshape(-1, 3 * hidden)[order], starts, axis=0)
+            slope = back[:, t] + later
+            kept = slope * keep
+            slope -= kept
+            inner = slope * (1 - fresh * fresh)
+            own = np.concatenate([slope * (before - fresh) * keep, inner * past * reset * (1 - reset), inner])
+            entered[:, t] = own
+            own[2 * h:] *= reset
+            slopes[1] += before @ own.T
+            later = model.carry @ own
+            later += kept
+            later *= running[t]
+        order, _, member, classes = by_class(seen.reshape(-1), side)
+        entered, is_member = entered.reshape(3 * h, -1).take(order, axis=1, mode="clip"), np.zeros((side, seen.size), np.float32)
+        is_member[member, each] = 1
+        for g, own in classes:  # a product with ones and zeros sums the columns of each unit
+            slopes[0][g * side:(g + 1) * side] = is_member[:, own] @ entered[:, own].T
         steps.take(slopes)
 
 
@@ -230,7 +267,7 @@ def fit_on_all(model: GatedModel, train: DataFrame, units: Units, rounds: int =
 
             for batch in batches:
                 for text in batch.column(0):
-                    held.append(np.array([units[w] for w in words(text.as_py())], np.int32))
+                    held.append(np.array([*map(units.__getitem__, words(text.as_py()))], np.int32))
                     size += len(held[-1])
                     if size >= TOGETHER:
                         learn_held()
@@ -263,37 +300,34 @@ def fit_on_all(model: GatedModel, train: DataFrame, units: Units, rounds: int =
     return model
 
 
-def log_likelihood(model: GatedModel, units: list[np.ndarray], together: int = 1024, window: int = 64) -> np.ndarray:
-    """Natural log-likelihood of each whole sequence of units.
+def log_likelihood(model: GatedModel, units: list[np.ndarray], together: int = 256, window: int = 32) -> np.ndarray:
+    """Natural log-likelihood of each whole sequence of units, which ends with unit 0.
 
-    Texts of similar length run side by side. The state is carried from window
-    to window, and texts leave when they end.
+    The texts stand one behind another in up to ``together`` columns of similar
+    length. The state is carried from window to window and cleared where a text
+    ends.
     """
-    total = np.zeros(len(units))
-    order = np.argsort([-len(u) for u in units], kind="stable")
-    for start in range(0, len(order), together):
-        own = order[start:start + together]
-        lengths = np.array([len(units[i]) for i in own])
-        state = np.zeros((len(own), model.carry.shape[0]), np.float32)
-        last = np.zeros(len(own), np.int64)
-        for at in range(0, int(lengths[0]), window):
-            live = int((lengths > at).sum())
-            part = np.zeros((live, window + 1), np.int64)
-            part[:, 0] = last[:live]
-            for row, i in enumerate(own[:live]):
-                piece = units[i][at:at + window]
-                part[row, 1:len(piece) + 1] = piece
-            states, wanted, owner = [], [], []
-            for t in range(min(window, int(lengths[0]) - at)):
-                active = int((lengths > at + t).sum())
-                state = model.step(part[:active, t], state[:active])[0]
-                states.append(state)
-                wanted.append(part[:active, t + 1])
-                owner.append(np.arange(active))
-            value = model.log_softmax(np.concatenate(states), np.concatenate(wanted))[0]
-            total[own[:live]] += np.bincount(np.concatenate(owner), value, live)
-            last = part[:, -1]
-    return total
+    sizes = np.array([len(u) for u in units])
+    columns = int(min(together, sizes.sum() // sizes.max()))
+    ends, behind = [(0, c) for c in range(columns)], [[] for _ in range(columns)]
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        end, c = ends[0]
+        heapreplace(ends, (end + int(sizes[i]), c))
+        behind[c].append(i)
+    length, h = max(ends)[0], len(model.carry)
+    laid, owner = np.zeros((columns, length + 1), np.int32), np.full((columns, length), len(units), np.int32)
+    for c, own in enumerate(behind):
+        end = int(sizes[own].sum())
+        laid[c, 1:end + 1], owner[c, :end] = np.concatenate([units[i] for i in own]), np.repeat(own, sizes[own])
+    total, state = np.zeros(len(units) + 1), np.zeros((h, columns), np.float32)  # the last sum is that of the places left over
+    for at in range(0, length, window):
+        part = np.ascontiguousarray(laid[:, at:at + window + 1].T)
+        states = np.empty((h, len(part) - 1, columns), np.float32)
+        for t, unit in enumerate(part[:-1]):
+            state = states[:, t] = model.step(unit, state * (unit != 0))[0]
+        found = model.predict(states.reshape(h, -1), part[1:].reshape(-1))
+        total += np.bincount(owner[:, at:at + window].T.reshape(-1)[found.order], found.log(), len(total))
+    return total[:-1]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:

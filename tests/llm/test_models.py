@@ -90,3 +90,27 @@ def test_units_grow_with_the_vocabulary():
     assert max(large[w] for w in frequent) < large.side**2
     again = pickle.loads(pickle.dumps(large))
     assert [again[w] for w in frequent] == [large[w] for w in frequent]
+
+
+def test_network_scores_match_a_plain_version():
+    rng = np.random.default_rng(5)
+    model = recurrent.GatedModel.random(6, 4, rng)
+    texts = [np.append(rng.integers(1, 16, n), 0) for n in (0, 3, 150, 40, 1, 90, 7)]
+
+    def share(logits, chosen):
+        return math.log(math.exp(logits[chosen]) / sum(map(math.exp, logits)))
+
+    want = []
+    for text in texts:
+        state, before, total = np.zeros(6), 0, 0.0
+        for unit in text:
+            own, past = np.split(model.enter[before], 3), np.split(state @ model.carry, 3)
+            keep, reset = (1 / (1 + np.exp(-own[i] - past[i])) for i in (0, 1))
+            state = keep * state + (1 - keep) * np.tanh(own[2] + reset * past[2])
+            group, member = divmod(int(unit), 4)
+            total += share(state @ model.to_class + model.class_bias, group)
+            total += share(state @ model.to_member[group] + model.member_bias[group], member)
+            before = unit
+        want.append(total)
+    for together in (1, 2, 256):
+        assert np.allclose(recurrent.log_likelihood(model, texts, together), want, rtol=1e-4)
