@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -156,11 +157,45 @@ def once_only(docs: DataFrame, length: int) -> DataFrame:
     return counted.where("single and not contested").select("key", "first", "last").unionByName(single)
 
 
+def word_runs(text: str | None) -> np.ndarray:
+    """Hashes of runs of 32 words, the least one of every 50 words in a row; none for a text of fewer words.
+
+    Texts that have 50 words in a row in common have one of these runs in
+    common, whatever white space stands between the words.
+    """
+    run = np.array([*map(crc32, _bytes(text).tobytes().split())], np.uint64)
+    if len(run) < 50:
+        return run[:0].view(np.int64)
+    for k in (1, 2, 4, 8, 16):
+        run = run[:-k] * np.uint64(BASE) + run[k:]
+        run = (run ^ (run >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    for k in (1, 2, 4, 8, 3):  # the least of 19 neighbours
+        run = np.minimum(run[:-k], run[k:])
+    return np.unique(run).view(np.int64)
+
+
+def shared_runs(docs: DataFrame) -> DataFrame:
+    """How many of a text's ``word_runs`` stand in another text, too: ``key, n_shared_runs``, for texts that have any."""
+    def scan(batches):
+        for batch in batches:
+            runs = [word_runs(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *runs])),
+                                              pa.array(np.repeat(batch.column(0).to_numpy(), [len(r) for r in runs]))], names=["run", "key"])
+
+    same = Window.partitionBy("run")
+    return (docs.select("key", "text").mapInArrow(scan, "run long, key long")
+            .select("key", (F.min("key").over(same) < F.max("key").over(same)).alias("shared")).where("shared")
+            .groupBy("key").agg(F.count(F.lit(1)).alias("n_shared_runs")))
+
+
 def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each text without the bytes that lie in a ``length``-byte string which also starts elsewhere in the collection.
 
-    Returns ``id, n_bytes, spans, kept``: ``spans`` has start and end of each
-    removed run of bytes, ``kept`` the remaining bytes. Strings never cross
+    Returns ``id, n_bytes, spans, kept, n_shared_runs``: ``spans`` has start and
+    end of each removed run of bytes, ``kept`` the remaining bytes.
+    ``n_shared_runs`` also tells of shorter passages, which are not removed: it
+    is above zero for every text that has 50 words in a row in common with
+    another, and zero if it has no 32 in common. Strings never cross
     texts, are judged on the texts as given, and may overlap; all copies of a
     string go. Null counts as empty, and a text shorter than ``length`` is kept
     whole. Strings are told apart by 64-bit hashes.
@@ -183,16 +218,18 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
                 kept.append(data[~gone].tobytes())
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span),
-                                              pa.array(kept, pa.binary())], names=["id", "n_bytes", "spans", "kept"])
+                                              pa.array(kept, pa.binary()), batch.column(3)],
+                                             names=["id", "n_bytes", "spans", "kept", "n_shared_runs"])
 
     kind = keyed.schema["id"].dataType.simpleString()
-    return (keyed.join(once, "key", "left").select("id", "text", "once")
-            .mapInArrow(cut, f"id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"))
+    return (keyed.join(once, "key", "left").join(shared_runs(keyed), "key", "left")
+            .select("id", "text", "once", F.coalesce("n_shared_runs", F.lit(0)).cast("long").alias("n_shared_runs"))
+            .mapInArrow(cut, f"id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, n_shared_runs long"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with what goes when repeated strings of 400 bytes are removed, and a digest of what stays."""
+    """Every document with what goes when repeated strings of 400 bytes are removed, a digest of what stays, and its shared runs of words."""
     found = without_repeats(texts.documents(spark, data_dir))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
-                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "n_shared_runs")

@@ -99,3 +99,12 @@ def test_repeats_match_brute_force(spark):
     for i, b in enumerate(data):
         gone = {k for j in range(len(b) - length + 1) if count[b[j:j + length]] > 1 for k in range(j, j + length)}
         assert got[i] == bytes(c for k, c in enumerate(b) if k not in gone)
+
+
+def test_shared_passages_of_fifty_words_show_though_they_are_short(spark):
+    passage = [f"w{i}" for i in range(50)]  # far fewer than 400 bytes
+    texts = [prose(i, 40) + " " + " \n".join(passage) + " " + prose(50 + i, i) for i in range(6)]
+    texts += [prose(70, 60) + " " + " ".join(passage[:31]) + " " + prose(71, 60), prose(72, 200), prose(73, 49), prose(73, 49), None, None, ""]
+    found = repeats.without_repeats(table(spark, [(i, t, None, None, None) for i, t in enumerate(texts)], extra=True)).collect()
+    assert [r.id for r in sorted(found) if r.n_shared_runs > 0] == [*range(6)]
+    assert all(r.spans == [] for r in found if r.id < 6)
