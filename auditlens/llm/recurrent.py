@@ -9,6 +9,7 @@ from heapq import heapreplace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +20,25 @@ END = ""  # the token that ends every text; no word is empty
 LEAST_SIDE = 24  # least number of classes of units, and of members in each
 TOGETHER = 500_000  # tokens that a task lays out side by side to learn from them
 PIECE = 256  # weights in a row of the table that averages them
-PLAIN = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()  # bytes with A-Z in lower case and ASCII white space as spaces
+PORTION = 32_000_000  # bytes of text that a task splits into tokens at a time
+
+
+def tokens(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts, one text behind another, and how many each text has; null counts as empty."""
+    bare = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(column, "")))
+    ended = pc.if_else(pc.equal(bare, ""), bare, pc.binary_join_element_wise(bare, "", " "))  # the empty rest behind the last space is the end
+    split = pc.ascii_split_whitespace(ended)
+    return split.flatten(), pc.list_value_length(split).to_numpy()
 
 
 def words(text: str | None) -> list[str]:
     """Words with A-Z in lower case, then the end token."""
-    plain = (text or "").encode("utf-8", "surrogatepass").translate(PLAIN).decode("utf-8", "surrogatepass")
-    return [*filter(None, plain.split(" ")), END]
+    return tokens(pa.array([text], pa.string()))[0].to_pylist()
+
+
+def in_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Lists of the given sizes, filled with ``values`` in order."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
 
 def side_for(distinct: int) -> int:
@@ -55,18 +68,24 @@ class Units(dict):
         return Units, ([w for w, u in sorted(self.items(), key=lambda x: x[1]) if 0 < u <= self.own], self.side)
 
 
-class Codes(dict):
-    """Numbers for look-up tables: a common word's place in the list of them, else the list's length plus the word's unit."""
+class Codes:
+    """Numbers for look-up tables: a common word's place in the list of them, else the list's length plus the word's unit.
 
-    def __init__(self, common: dict[str, int], units: Units):
-        super().__init__(common)
-        self.common, self.units = common, units
+    ``unit`` is the table of units.
+    """
 
-    def __missing__(self, word: str) -> int:
-        return len(self.common) + self.units[word]
+    def __init__(self, common: list[str], units: Units):
+        self.common, self.units = pa.array(common, pa.string()), units
+        self.unit = np.array([*(units[w] for w in common), *range(units.side**2)], np.int32)
 
-    def __reduce__(self):
-        return Codes, (self.common, self.units)
+    def of(self, found: pa.Array) -> np.ndarray:
+        """The number of each token; every different uncommon word is looked up once."""
+        places = pc.index_in(found, value_set=self.common)
+        other = found.filter(places.is_null()).dictionary_encode()
+        code = places.fill_null(-1).to_numpy().copy()
+        unit = np.array([self.units[w] for w in other.dictionary.to_numpy(zero_copy_only=False)], np.int32)
+        code[code < 0] = len(self.common) + unit[other.indices.to_numpy()]
+        return code
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -116,7 +135,9 @@ class GatedModel:
         """The next state of each column, and the gates that led to it."""
         h = len(state)
         own, past = self.enter.take(unit, axis=0).T, self.carry.T @ state
-        gates = sigmoid(own[:2 * h] + past[:2 * h])
+        gates = past[:2 * h]
+        gates += own[:2 * h]
+        sigmoid(gates)
         keep, reset = gates[:h], gates[h:]
         fresh = reset * past[2 * h:]
         fresh += own[2 * h:]
@@ -246,7 +267,7 @@ def fit_recurrent(stream: np.ndarray, side: int = LEAST_SIDE, hidden: int = 32,
     return model
 
 
-def fit_on_all(model: GatedModel, train: DataFrame, units: Units, rounds: int = 3, rate: float = 0.004) -> GatedModel:
+def fit_on_all(model: GatedModel, train: DataFrame, codes: Codes, rounds: int = 3, rate: float = 0.004) -> GatedModel:
     """``model`` trained further on every text of ``train`` (``id, text``), where the texts are.
 
     Each round takes its share of the texts. Every task learns from its own
@@ -266,12 +287,14 @@ def fit_on_all(model: GatedModel, train: DataFrame, units: Units, rounds: int =
                 held.clear()
 
             for batch in batches:
-                for text in batch.column(0):
-                    held.append(np.array([*map(units.__getitem__, words(text.as_py()))], np.int32))
-                    size += len(held[-1])
-                    if size >= TOGETHER:
-                        learn_held()
-                        size, total = 0, total + size
+                for part in texts.portions(batch.column(0), batch.column(0), PORTION):
+                    found, sizes = tokens(part)
+                    for text in np.split(codes.unit[codes.of(found)], np.cumsum(sizes)[:-1]):
+                        held.append(text)
+                        size += len(text)
+                        if size >= TOGETHER:
+                            learn_held()
+                            size, total = 0, total + size
             if held:
                 learn_held()
             if total + size:
@@ -334,11 +357,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """How often each token occurs in all of ``docs`` (``text``): ``word, n``; batches are counted before the exchange."""
     def count(batches):
         for batch in batches:
-            found = Counter()
-            for text in batch.column(0):
-                found.update(words(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
-                                             names=["word", "n"])
+            for part in texts.portions(batch.column(0), batch.column(0), PORTION):
+                yield pa.RecordBatch.from_arrays(tokens(part)[0].value_counts().flatten(), names=["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -347,7 +367,7 @@ def unit_totals(counts: DataFrame, units: Units) -> dict[int, tuple[int, int]]:
     """For each unit the occurrences and the number of its words, over the whole vocabulary."""
     def add(batches):
         for batch in batches:
-            unit = np.array([units[w] for w in batch.column(0).to_pylist()], np.int64)
+            unit = np.array([units[w] for w in batch.column(0).to_numpy(zero_copy_only=False)], np.int64)
             n = np.bincount(unit, batch.column(1).to_numpy(), units.side**2).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n), pa.array(np.bincount(unit, minlength=len(n)))],
                                              names=["unit", "n", "v"])
@@ -374,40 +394,34 @@ def score_texts(docs: DataFrame, train: DataFrame, known: int = 1_000_000, start
     common = counts.where(F.col("n") * known > F.lit(total)).collect()  # fewer than ``known`` rows
     common.sort(key=lambda r: (-r.n, r.word))
     units = Units([r.word for r in common if r.word != END], side_for(distinct))
-    codes = Codes({r.word: i for i, r in enumerate(common)}, units)
+    codes = Codes([r.word for r in common], units)
     scale = np.full(units.side**2, np.log10(0.5))
     for unit, (n, v) in unit_totals(counts, units).items():
         scale[unit] = np.log10(n + 0.5 * (v + 1))
-    unit_of = np.array([*(units[r.word] for r in common), *range(units.side**2)], np.int64)
     base_of = np.array([*(np.log10(r.n + 0.5) for r in common), *[0.0] * units.side**2])
-    within_of = np.where(unit_of <= units.own, 0.0, base_of - scale[unit_of])  # a word with its own unit is certain there
+    within_of = np.where(codes.unit <= units.own, 0.0, base_of - scale[codes.unit])  # a word with its own unit is certain there
 
     def to_units(batches):
         for batch in batches:
-            rows = [[units[w] for w in words(t.as_py())] for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32()))], names=["units"])
+            found, sizes = tokens(batch.column(0))
+            yield pa.RecordBatch.from_arrays([in_lists(codes.unit[codes.of(found)], sizes)], names=["units"])
 
     sample = texts.bounded_sample(train, "id", start_on).select("text").mapInArrow(to_units, "units array<int>")
     stream = np.array([u for row in sample.toLocalIterator() for u in row.units], np.int64)
-    model = fit_on_all(fit_recurrent(stream, units.side), train, units)
+    model = fit_on_all(fit_recurrent(stream, units.side), train, codes)
 
     def score(batches):
         for batch in batches:
-            for part in texts.portions(batch, batch.column(1), 8_000_000):
-                own, rare, seen, base, within = [], [], [], [], []
-                for text in part.column(1):
-                    tokens = words(text.as_py())
-                    code = np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens))
-                    unknown = np.flatnonzero(code >= len(common)).tolist()
-                    own.append(unit_of[code])
-                    rare.append([tokens[i] for i in unknown])
-                    seen.append(len(tokens) - len(unknown))
-                    base.append(base_of[code].sum())
-                    within.append(within_of[code].sum())
-                value = log_likelihood(model, own) / np.log(10)
+            for part in texts.portions(batch, batch.column(1), PORTION):
+                found, sizes = tokens(part.column(1))
+                code, starts = codes.of(found), np.cumsum(sizes) - sizes
+                is_rare = code >= len(common)
+                n_rare = np.add.reduceat(is_rare, starts, dtype=np.int64)
+                rare = in_lists(found.filter(pa.array(is_rare)), n_rare)
+                base, within = (np.add.reduceat(table[code], starts) for table in (base_of, within_of))
+                value = log_likelihood(model, np.split(codes.unit[code], starts[1:])) / np.log(10)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(u) for u in own], pa.int64()), pa.array(seen, pa.int64()),
-                     pa.array(base, pa.float64()), pa.array(value + np.array(within), pa.float64()), pa.array(rare, pa.list_(pa.string()))],
+                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(sizes - n_rare), pa.array(base), pa.array(value + within), rare],
                     names=["id", "n_tokens", "seen", "base", "value", "rare"])
 
     scored = checkpointed(docs.select("id", "text").mapInArrow(

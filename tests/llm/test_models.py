@@ -1,7 +1,9 @@
 import math
 import pickle
+import re
 
 import numpy as np
+import pyarrow as pa
 from text_rows import ODD, prose, table
 
 from auditlens.llm import language, quality, recurrent, toxicity
@@ -83,6 +85,17 @@ def test_language_model_learns_from_all_texts(spark):
     assert a_token.own > a_token.base, a_token
 
 
+def test_tokens_and_their_units():
+    column = ["Two  words", None, "", " \t\n", "\x0b\x0cÉtude\x1cX\x85 naïve\r\n", "x" * 70_000, "a a b. "]
+    want = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [""] for t in column]
+    found, sizes = recurrent.tokens(pa.array(column).slice(1))
+    assert found.to_pylist() == sum(want[1:], []) and sizes.tolist() == [*map(len, want[1:])]
+    units = recurrent.Units(["a", "naïve"])
+    codes = recurrent.Codes(["a", "", "two"], units)
+    assert codes.unit[codes.of(found)].tolist() == [units[w] for w in found.to_pylist()]
+    assert codes.of(pa.array(["two", "", "b."])).tolist() == [2, 1, 3 + units["b."]] and len(codes.of(found.slice(0, 0))) == 0
+
+
 def test_units_grow_with_the_vocabulary():
     frequent = [f"w{i}" for i in range(5000)]
     small, large = (recurrent.Units(frequent, recurrent.side_for(n)) for n in (10_000, 100_000_000))
